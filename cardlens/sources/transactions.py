@@ -61,11 +61,16 @@ def _typed(df: DataFrame, name: str, spark_type: str) -> Column:
     return c.cast(spark_type)
 
 
+def typed_columns(df: DataFrame) -> list[Column]:
+    """The ten transaction columns of ``df`` as expressions in their working types."""
+    require_columns(df, TRANSACTION_COLUMNS)
+    return [_typed(df, n, t).alias(n) for n, t in TRANSACTION_SCHEMA]
+
+
 def typed_transactions(df: DataFrame) -> DataFrame:
     """The ten columns of a transaction DataFrame in their working types; NaN amounts become
     NULL, nothing else changes and no row is dropped."""
-    require_columns(df, TRANSACTION_COLUMNS)
-    return df.select(*[_typed(df, n, t).alias(n) for n, t in TRANSACTION_SCHEMA])
+    return df.select(*typed_columns(df))
 
 
 def load_transactions(spark: SparkSession, path: str) -> DataFrame:
