@@ -18,7 +18,7 @@ from cardlens.config import DEFAULT_CONFIG, SegmentationConfig
 from cardlens.functions.columns import finite_or_zero, safe_ratio, whole_days_between
 from cardlens.operators.quantiles import DEFAULT_HOT_THRESHOLD, exact_quantiles
 
-AMT = F.col("transaction_amount_kzt")
+AMOUNT = "transaction_amount_kzt"
 KEY = "card_id"
 
 
@@ -29,9 +29,9 @@ def _keyed(clean: DataFrame) -> DataFrame:
 
 def amount_aggs() -> list[Column]:
     return [
-        F.sum(AMT).alias("total_amount"),
-        F.avg(AMT).alias("avg_amount"),
-        F.stddev_samp(AMT).alias("_std"),
+        F.sum(AMOUNT).alias("total_amount"),
+        F.avg(AMOUNT).alias("avg_amount"),
+        F.stddev_samp(AMOUNT).alias("_std"),
         F.count(F.lit(1)).alias("_count"),
         F.min("transaction_timestamp").alias("first_transaction"),
         F.max("transaction_timestamp").alias("last_transaction"),
@@ -76,7 +76,7 @@ def group_aggs(config: SegmentationConfig = DEFAULT_CONFIG, groups=None) -> list
     for g, p in _group_predicates(config).items():
         if groups is not None and g not in groups:
             continue
-        out.append(F.sum(F.when(p, AMT)).alias(f"_{g}_amount"))
+        out.append(F.sum(F.when(p, F.col(AMOUNT))).alias(f"_{g}_amount"))
         out.append(F.count(F.when(p, F.col("transaction_id"))).alias(f"_{g}_count"))
     return out
 
