@@ -55,7 +55,7 @@ def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, duck_df: pd.DataFrame, key=None, rel=1e-9):
+def assert_same_rows(spark_df, duck_df: pd.DataFrame, key=None, rel=1e-9, abs_=1e-9):
     cols = list(spark_df.columns)
     missing = [c for c in cols if c not in duck_df.columns]
     assert not missing, f"reference lacks columns {missing}"
@@ -71,4 +71,4 @@ def assert_same_rows(spark_df, duck_df: pd.DataFrame, key=None, rel=1e-9):
         right.sort(key=_sort_key)
     for a, b in zip(left, right):
         for c, x, y in zip(cols, a, b):
-            assert _close(x, y, rel), f"column {c}: spark {x!r} vs reference {y!r} in {a} / {b}"
+            assert _close(x, y, rel, abs_), f"column {c}: spark {x!r} vs reference {y!r} in {a} / {b}"

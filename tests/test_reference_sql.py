@@ -56,9 +56,18 @@ CASES = [
 ]
 
 
+# These round means to cents. Two engines add the same doubles in a different order, so a
+# mean that sits on a half cent can round either way; allow one cent there and nowhere else.
+ROUNDED_TO_CENTS = {"cluster_profiles", "cluster_chart_data", "cluster_distribution"}
+
+
+def _tolerance(name):
+    return 0.0100001 if name in ROUNDED_TO_CENTS else 1e-9
+
+
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, job, sql, key):
-    assert_same_rows(job(spark, sf001), duck(sf001, sql), key)
+    assert_same_rows(job(spark, sf001), duck(sf001, sql), key, abs_=_tolerance(name))
 
 
 ODD_CASES = [c for c in CASES if c[0] in {
@@ -69,4 +78,4 @@ ODD_CASES = [c for c in CASES if c[0] in {
 
 @pytest.mark.parametrize("name,job,sql,key", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql, key):
-    assert_same_rows(job(spark, odd_dir), duck(odd_dir, sql), key)
+    assert_same_rows(job(spark, odd_dir), duck(odd_dir, sql), key, abs_=_tolerance(name))
