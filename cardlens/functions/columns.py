@@ -3,6 +3,7 @@ stay inside whole-stage code generation; none is a Python UDF."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -28,6 +29,21 @@ _TIMESTAMP_SHAPES: tuple[str, ...] = (
 )
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_double(v: float) -> str:
+    """A double constant as SQL text that parses back to the same value."""
+    v = float(v)
+    if math.isnan(v):
+        return "double('NaN')"
+    if math.isinf(v):
+        return "double('Infinity')" if v > 0 else "double('-Infinity')"
+    return f"({v!r}D)"
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlens.functions.columns import sql_double, sql_name
+
 KEY = "card_id"
 
 
@@ -31,19 +33,34 @@ KEY = "card_id"
 # Assignment
 
 
-def squared_distance(features, centroid) -> Column:
-    total = None
+def squared_distance_sql(features, centroid) -> str:
+    """Squared Euclidean distance to a fixed point, as one SQL expression."""
+    terms = []
     for f, c in zip(features, centroid):
-        d = F.col(f) - F.lit(float(c))
-        total = d * d if total is None else total + d * d
-    return total
+        d = f"({sql_name(f)} - {sql_double(c)})"
+        terms.append(f"{d} * {d}")
+    return " + ".join(terms)
 
 
-def nearest(features, centroids) -> Column:
-    """struct(d, c): the lowest squared distance and its cluster; the lower cluster wins ties."""
-    cands = [F.struct(squared_distance(features, c).alias("d"), F.lit(i).alias("c"))
+def nearest_sql(features, centroids) -> str:
+    """SQL of struct(d, c): the lowest squared distance and its cluster; the lower cluster wins
+    ties (structs compare field by field)."""
+    cands = [f"named_struct('d', {squared_distance_sql(features, c)}, 'c', {i})"
              for i, c in enumerate(centroids)]
-    return F.array_min(F.array(*cands))
+    return f"array_min(array({', '.join(cands)}))"
+
+
+def squared_distance(features, centroid) -> Column:
+    return F.expr(squared_distance_sql(features, centroid))
+
+
+def nearest(features, centroids) -> Column:
+    """struct(d, c): the lowest squared distance and its cluster; the lower cluster wins ties.
+
+    The expression is written as SQL text and parsed once by Spark: building it from Column
+    objects costs one JVM round trip per node, seconds for a model of ten clusters.
+    """
+    return F.expr(nearest_sql(features, centroids))
 
 
 def assign_clusters(X: DataFrame, features, centroids, keep=(KEY,)) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.config import DEFAULT_CONFIG, PROFILE_FEATURES, SegmentationConfig
-from cardlens.functions.columns import decimal_text, round_half_even
+from cardlens.functions.columns import decimal_text, round_half_even, sql_double, sql_name
 from cardlens.operators.clustering import KMeansFit, nearest
 from cardlens.operators.preparation import MatrixParams
 from cardlens.operators.quantiles import (
@@ -101,18 +101,20 @@ def models_table(spark, models: list[SegmentModel], trained_at=None) -> DataFram
 
 
 def z_columns(model: SegmentModel) -> dict[str, Column]:
-    """The model's standardized feature expressions over a card-feature table."""
+    """The model's standardized feature expressions over a card-feature table: weight (when
+    the model weights first), clip, missing to 0, then centre and scale. Written as SQL text so
+    that building them costs one JVM call per feature."""
     p = model.params
     out = {}
     for f in p.features:
-        x = F.col(f).cast("double")
+        x = f"CAST({sql_name(f)} AS DOUBLE)"
         if p.weights_first:
-            x = x * F.lit(float(p.weights[f]))
-        lo, hi = F.lit(float(p.clip_lo[f])), F.lit(float(p.clip_hi[f]))
-        v = F.least(F.greatest(x, lo), hi)
-        v = F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
+            x = f"({x} * {sql_double(p.weights[f])})"
+        v = f"least(greatest({x}, {sql_double(p.clip_lo[f])}), {sql_double(p.clip_hi[f])})"
+        v = f"nanvl(coalesce({v}, 0D), 0D)"
         s = p.scale[f]
-        out[f] = (v - F.lit(float(p.center[f]))) / F.lit(float(s)) if s else F.lit(0.0)
+        expr = f"({v} - {sql_double(p.center[f])}) / {sql_double(s)}" if s else "0D"
+        out[f] = F.expr(expr)
     return out
 
 
