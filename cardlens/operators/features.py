@@ -56,14 +56,27 @@ def currency_aggs(config: SegmentationConfig = DEFAULT_CONFIG) -> list[Column]:
             for c in config.currencies]
 
 
+WEEKDAYS = range(7)  # day_of_week values, Monday 0 .. Sunday 6
+
+
 def time_aggs() -> list[Column]:
+    # The preferred day is the argmax of seven algebraic day counts rather than ``mode``: a
+    # holistic mode next to the distinct counts forces the whole aggregate onto the slower
+    # object-hash path.
     return [
         F.avg("hour").alias("avg_hour"),
         F.avg("is_weekend").alias("weekend_ratio"),
-        F.mode("day_of_week", deterministic=True).alias("_preferred_day"),
+        *[F.count_if(F.col("day_of_week") == F.lit(d)).alias(f"_day{d}") for d in WEEKDAYS],
     ]
 
 
+def preferred_day_column() -> Column:
+    """The day with the highest count; on a tie the lowest day (its negation is largest)."""
+    best = F.array_max(F.array(*[
+        F.struct(F.col(f"_day{d}").alias("n"), F.lit(-d).alias("neg_day")) for d in WEEKDAYS]))
+    return F.when(best["n"] > 0, -best["neg_day"]).cast("double").alias("preferred_day")
+
+
 def _group_predicates(config: SegmentationConfig) -> dict[str, Column]:
     preds = {g: F.col("merchant_mcc").isin(list(codes)) for g, codes in config.categories.items()}
     preds.update({g: F.col("transaction_type") == F.lit(code) for g, code in config.types.items()})
@@ -180,8 +193,7 @@ def time_habits(clean: DataFrame) -> DataFrame:
 
 def preferred_day(clean: DataFrame) -> DataFrame:
     """The weekday with most clean rows of the card; the lowest day wins a tie."""
-    return card_aggregate(clean, time_aggs()[2:]).select(
-        KEY, F.col("_preferred_day").cast("double").alias("preferred_day"))
+    return card_aggregate(clean, time_aggs()[2:]).select(KEY, preferred_day_column())
 
 
 def category_spend(clean: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -230,7 +242,7 @@ def client_features(clean: DataFrame, config: SegmentationConfig = DEFAULT_CONFI
         "first_transaction", "last_transaction",
         *diversity_columns(), "has_foreign_txn", currency_column(config),
         F.col("avg_hour").cast("double"), F.col("weekend_ratio").cast("double"),
-        F.col("_preferred_day").cast("double").alias("preferred_day"),
+        preferred_day_column(),
         *group_columns(config),
     )
     return base.select("*", *share_columns(config), *rate_columns())
