@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlens.config import TIER_EDGES, TIER_NAMES
 from cardlens.functions.columns import whole_days_between
+from cardlens.session import cut_lineage
 
 # The id lists that sampling produces are broadcast only up to this many rows; a larger cap
 # switches to a shuffled join.
@@ -100,11 +101,15 @@ def tier_sizes(tiers: DataFrame) -> dict:
 
 def stratified_sample(tiers: DataFrame, cap: int = 25_000, seed: int = 42) -> DataFrame:
     """Equal quotas of cap // 4 cards per activity tier, drawn without replacement."""
+    return _stratified(cut_lineage(tiers.select("card_id", "activity_tier")), cap, seed)
+
+
+def _stratified(tiers: DataFrame, cap: int, seed: int) -> DataFrame:
+    # ``tiers`` is materialised: the sizes, the candidate counts and the draw all read it.
     quota = cap // len(TIER_NAMES)
     sizes = tier_sizes(tiers)
     quotas = {t: quota for t in TIER_NAMES}
-    return smallest_by_hash(tiers.select("card_id", "activity_tier"), "activity_tier", quotas,
-                            sizes, seed)
+    return smallest_by_hash(tiers, "activity_tier", quotas, sizes, seed)
 
 
 def _ids_join(df: DataFrame, ids: DataFrame, how: str, n_ids: int) -> DataFrame:
@@ -119,23 +124,33 @@ def sample_top_up(tiers: DataFrame, cap: int = 25_000, seed: int = 42) -> DataFr
 
     Columns: card_id, activity_tier, drawn_by ('quota' or 'top_up').
     """
-    drawn = stratified_sample(tiers, cap, seed).withColumn("drawn_by", F.lit("quota"))
+    return _top_up(cut_lineage(tiers.select("card_id", "activity_tier")), cap, seed)
+
+
+def _top_up(tiers: DataFrame, cap: int, seed: int) -> DataFrame:
+    # The per-card tier table is read several times, so it comes in materialised; so is the
+    # quota draw (at most ``cap`` rows), which is counted, anti-joined and returned.
+    drawn = cut_lineage(_stratified(tiers, cap, seed).withColumn("drawn_by", F.lit("quota")))
     n_drawn = drawn.count()
     remaining = cap - n_drawn
     if remaining <= 0:
         return drawn
-    undrawn = _ids_join(tiers.select("card_id", "activity_tier"), drawn, "left_anti", n_drawn)
+    undrawn = _ids_join(tiers, drawn, "left_anti", n_drawn)
     n_undrawn = undrawn.count()
     extra = smallest_by_hash(undrawn, None, {None: remaining}, {None: n_undrawn}, seed + 1)
     return drawn.unionByName(extra.withColumn("drawn_by", F.lit("top_up")))
 
 
 def restrict_to_sample(clean: DataFrame, cap: int = 25_000, seed: int = 42) -> DataFrame:
-    """Every clean row when there are at most ``cap`` cards, else the rows of sampled cards."""
+    """Every clean row when there are at most ``cap`` cards, else the rows of sampled cards.
+
+    One pass over the transactions builds the per-card tier table, which is materialised and
+    gives the card count; the sample is drawn from it and semi-joined back.
+    """
     keyed = clean.where(F.col("card_id").isNotNull())
-    n_cards = keyed.select("card_id").distinct().count()
+    tiers = cut_lineage(activity_tier(client_activity(clean)).select("card_id", "activity_tier"))
+    n_cards = tiers.count()
     if n_cards <= cap:
         return clean
-    tiers = activity_tier(client_activity(clean))
-    sample = sample_top_up(tiers, cap, seed)
+    sample = _top_up(tiers, cap, seed)
     return _ids_join(keyed, sample, "left_semi", cap)

@@ -322,15 +322,27 @@ def segment_label_counts(assigned: DataFrame, lookup) -> DataFrame:
                          (F.col("clients") / total).cast("double").alias("share"))
 
 
-def compare_model_assignments(scores: DataFrame) -> DataFrame:
+def compare_model_assignments(cf: DataFrame, models: list[SegmentModel]) -> DataFrame:
     """Cards per (cluster under model a, cluster under model b) for every pair a < b.
 
-    ``scores`` is the long assignment (model_id, card_id, cluster); the pairing is an equi-join
-    on card_id, partitioned by card, with one row per card and model on each side.
+    Every model's cluster is computed in one projection over the card table, so each card row
+    carries all its assignments and emits one (a, b) pair per pair of models: the number of
+    pairs grows with the number of models, never with the cards. No join, and the shuffle moves
+    only the partial counts.
     """
-    a = scores.select(F.col("model_id").alias("model_a"), KEY, F.col("cluster").alias("cluster_a"))
-    b = scores.select(F.col("model_id").alias("model_b"), KEY, F.col("cluster").alias("cluster_b"))
-    return (a.join(b, KEY).where(F.col("model_a") < F.col("model_b"))
+    ordered = sorted(models, key=lambda m: m.model_id)
+    staged = with_z_columns(cf, ordered, (KEY,))
+    clusters = staged.select(*[_nearest_expr(m)["c"].cast("int").alias(f"_c{m.model_id}")
+                               for m in ordered])
+    pairs = [F.struct(F.lit(a.model_id).cast("bigint").alias("model_a"),
+                      F.lit(b.model_id).cast("bigint").alias("model_b"),
+                      F.col(f"_c{a.model_id}").alias("cluster_a"),
+                      F.col(f"_c{b.model_id}").alias("cluster_b"))
+             for i, a in enumerate(ordered) for b in ordered[i + 1:]]
+    schema = "model_a bigint, model_b bigint, cluster_a int, cluster_b int, cards bigint"
+    if not pairs:
+        return cf.sparkSession.createDataFrame([], schema)
+    return (clusters.select(F.inline(F.array(*pairs)))
             .groupBy("model_a", "model_b", "cluster_a", "cluster_b")
             .agg(F.count(F.lit(1)).alias("cards")))
 

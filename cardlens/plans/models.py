@@ -255,7 +255,7 @@ def segment_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_model_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     cards, models = _cards_and_models(spark, data_dir)
-    return segments.compare_model_assignments(segments.score_cards(cards, models))
+    return segments.compare_model_assignments(cards, models)
 
 
 def tier_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
