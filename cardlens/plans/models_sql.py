@@ -171,3 +171,75 @@ DESCRIBE_SEGMENTS = f"""WITH {LABELS}
 SELECT s.model_id, s.card_id, s.cluster, l.cluster_label,
        {_DESC_CASE.replace('cluster_label', 'l.cluster_label', 1)} AS segment_description
 FROM scores s JOIN labels l USING (model_id, cluster)"""
+
+
+# Model matrix: weights, 1st/99th percentile clipping (linear interpolation), non-finite to 0,
+# then z-scores with the population deviation; a constant column becomes 0.
+_Q_LO, _Q_HI = 0.01, 0.99
+
+MATRIX = CARDS + """,
+w AS (SELECT card_id, """ + ", ".join(f"{f} * {w} AS {f}" for f, w in FEATURE_WEIGHTS.items()) + """
+      FROM cards),
+q AS (SELECT """ + ", ".join(
+    f"quantile_cont({f}, {_Q_LO}) AS lo_{f}, quantile_cont({f}, {_Q_HI}) AS hi_{f}"
+    for f in _MODEL) + """ FROM w),
+clipped AS (SELECT card_id, """ + ", ".join(
+    f"CASE WHEN {f} > hi_{f} THEN hi_{f} WHEN {f} < lo_{f} THEN lo_{f} ELSE {f} END AS {f}"
+    for f in _MODEL) + """ FROM w, q),
+finite AS (SELECT card_id, """ + ", ".join(
+    f"CASE WHEN isfinite({f}) THEN {f} ELSE 0.0 END AS {f}" for f in _MODEL) + """
+      FROM clipped),
+st AS (SELECT """ + ", ".join(
+    f"avg({f}) AS m_{f}, stddev_pop({f}) AS s_{f}, min({f}) = max({f}) AS k_{f}"
+    for f in _MODEL) + """ FROM finite),
+matrix AS (SELECT card_id, """ + ", ".join(
+    f"CASE WHEN k_{f} THEN 0.0 ELSE ({f} - m_{f}) / s_{f} END AS {f}" for f in _MODEL) + """
+      FROM finite, st)"""
+
+WINSORIZE_FEATURES = f"WITH {MATRIX} SELECT * FROM clipped"
+
+SANITIZE_NONFINITE = f"WITH {MATRIX} SELECT * FROM finite"
+
+MODEL_MATRIX = f"WITH {MATRIX} SELECT * FROM matrix"
+
+WEIGHTED_MODEL_MATRIX = f"WITH {MATRIX} SELECT card_id, " + ", ".join(
+    f"{f} * {w} AS {f}" for f, w in FEATURE_WEIGHTS.items()) + " FROM matrix"
+
+# Exact Euclidean silhouette of each stored model's assignment: every pair of cards (a card
+# with itself adds 0 to its own cluster's sum and is left out of the count of others).
+SILHOUETTES = SCORES + """,
+zf AS (SELECT m.model_id, x.card_id, x.feature,
+              CASE WHEN m.scale = 0 THEN 0.0
+                   ELSE (least(greatest(x.x, m.clip_lo), m.clip_hi) - m.center) / m.scale END AS z
+       FROM x JOIN segment_models m USING (feature)),
+pair AS (SELECT a.model_id, a.card_id AS i, b.card_id AS j,
+                sqrt(sum((a.z - b.z) * (a.z - b.z))) AS dist
+         FROM zf a JOIN zf b ON a.model_id = b.model_id AND a.feature = b.feature
+         GROUP BY ALL),
+per AS (SELECT p.model_id, p.i, si.cluster AS ci, sj.cluster AS cj,
+               sum(p.dist) AS dsum, count(*) AS n
+        FROM pair p
+        JOIN scores si ON si.model_id = p.model_id AND si.card_id = p.i
+        JOIN scores sj ON sj.model_id = p.model_id AND sj.card_id = p.j
+        GROUP BY ALL),
+card AS (SELECT model_id, i,
+                max(CASE WHEN ci = cj THEN n END) AS own_n,
+                max(CASE WHEN ci = cj THEN dsum END) AS own_sum,
+                min(CASE WHEN ci <> cj THEN dsum / n END) AS b,
+                count(*) AS clusters
+         FROM per GROUP BY ALL),
+s AS (SELECT model_id, clusters,
+             CASE WHEN own_n <= 1 OR b IS NULL THEN 0.0
+                  WHEN greatest(own_sum / (own_n - 1), b) = 0 THEN 0.0
+                  ELSE (b - own_sum / (own_n - 1)) / greatest(own_sum / (own_n - 1), b)
+             END AS s
+      FROM card),
+sil AS (SELECT model_id, count(*) AS cards,
+               CASE WHEN max(clusters) >= 2 THEN avg(s) END AS silhouette
+        FROM s GROUP BY model_id)"""
+
+SILHOUETTE_EXACT = f"WITH {SILHOUETTES} SELECT model_id, cards, silhouette FROM sil"
+
+# At 5,000 clean cards or fewer the sampled silhouette scores every card, so it is exact.
+SILHOUETTE_SAMPLED_UNDER_THRESHOLD = (
+    f"WITH {SILHOUETTES} SELECT model_id, cards AS sample_cards, silhouette FROM sil")

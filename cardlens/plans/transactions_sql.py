@@ -195,3 +195,37 @@ SELECT (SELECT count(*) FROM (DESCRIBE card_txns))::BIGINT AS column_count,
        (SELECT count(DISTINCT card_id) FROM clean) AS cards_after,
        (SELECT count(DISTINCT card_id) FROM clean) AS cards_sampled,
        (SELECT count(*) FROM clean) AS rows_sampled"""
+
+
+# The branch text export typed: fields trimmed, empty as NULL; rows whose card id, time or
+# amount is missing or unparseable are left out (they go to the quarantine).
+_TEXT_FIELDS = ("transaction_id", "card_id", "transaction_timestamp", "transaction_amount_kzt",
+                "merchant_id", "merchant_mcc", "merchant_city", "transaction_type",
+                "transaction_currency", "acquirer_country_iso")
+
+INGEST_TEXT_EXPORT = """WITH t AS (
+  SELECT source_file, line_no, """ + ", ".join(
+    f"nullif(trim({c}), '') AS {c}" for c in _TEXT_FIELDS) + """
+  FROM card_txns_text),
+p AS (SELECT *, CAST(""" + _TS_PARSE.replace("trim(transaction_timestamp)",
+                                             "transaction_timestamp") + """ AS TIMESTAMP) AS ts,
+             TRY_CAST(merchant_mcc AS DOUBLE) AS mcc_d
+      FROM t)
+SELECT transaction_id,
+       CAST(card_id AS BIGINT) AS card_id,
+       ts AS transaction_timestamp,
+       CASE WHEN transaction_amount_kzt = 'NaN' THEN NULL
+            ELSE CAST(transaction_amount_kzt AS DOUBLE) END AS transaction_amount_kzt,
+       CASE WHEN regexp_full_match(merchant_id, '[0-9]+') THEN TRY_CAST(merchant_id AS BIGINT)
+       END AS merchant_id,
+       CASE WHEN mcc_d IS NOT NULL AND NOT isnan(mcc_d) AND mcc_d = floor(mcc_d)
+                 AND abs(mcc_d) < 2147483648 THEN CAST(mcc_d AS INTEGER) END AS merchant_mcc,
+       merchant_city, transaction_type, transaction_currency, acquirer_country_iso,
+       source_file, line_no
+FROM p
+WHERE card_id IS NOT NULL AND regexp_full_match(card_id, '[0-9]+')
+  AND TRY_CAST(card_id AS BIGINT) IS NOT NULL
+  AND ts IS NOT NULL
+  AND transaction_amount_kzt IS NOT NULL
+  AND (regexp_full_match(transaction_amount_kzt, '-?[0-9]+(\\.[0-9]+)?')
+       OR transaction_amount_kzt = 'NaN')"""

@@ -33,7 +33,15 @@ CASES = [
     ("activity_tier", T.activity_tier, TS.ACTIVITY_TIER, ["card_id"]),
     ("restrict_to_sample", T.restrict_to_sample, TS.RESTRICT_TO_SAMPLE_UNDER_CAP, None),
     ("dataset_summary", T.dataset_summary, TS.DATASET_SUMMARY_UNDER_CAP, None),
+    ("ingest_text_export", T.ingest_text_export, TS.INGEST_TEXT_EXPORT, None),
     ("weight_features", M.weight_features, MS.WEIGHT_FEATURES, ["card_id"]),
+    ("winsorize_features", M.winsorize_features, MS.WINSORIZE_FEATURES, ["card_id"]),
+    ("sanitize_nonfinite", M.sanitize_nonfinite, MS.SANITIZE_NONFINITE, ["card_id"]),
+    ("model_matrix", M.model_matrix, MS.MODEL_MATRIX, ["card_id"]),
+    ("weighted_model_matrix", M.weighted_model_matrix, MS.WEIGHTED_MODEL_MATRIX, ["card_id"]),
+    ("silhouette_exact", M.silhouette_exact, MS.SILHOUETTE_EXACT, ["model_id"]),
+    ("silhouette_sampled", M.silhouette_sampled, MS.SILHOUETTE_SAMPLED_UNDER_THRESHOLD,
+     ["model_id"]),
     ("minmax_rescale", M.minmax_rescale, MS.MINMAX_RESCALE, ["card_id"]),
     ("score_cards_with_model", M.score_cards_with_model, MS.SCORE_CARDS_WITH_MODEL,
      ["model_id", "card_id"]),
@@ -73,7 +81,8 @@ def test_matches_reference_sql(spark, sf001, name, job, sql, key):
 ODD_CASES = [c for c in CASES if c[0] in {
     "load_transactions", "clean_transactions", "top_values", "amount_stats",
     "merchant_city_diversity", "spend_shares", "activity_rates", "preferred_day",
-    "score_cards_with_model", "cluster_profiles", "tag_mcc_category", "parse_text_timestamps"}]
+    "score_cards_with_model", "cluster_profiles", "tag_mcc_category", "parse_text_timestamps",
+    "ingest_text_export", "model_matrix", "silhouette_exact"}]
 
 
 @pytest.mark.parametrize("name,job,sql,key", ODD_CASES, ids=[c[0] for c in ODD_CASES])
