@@ -303,3 +303,18 @@ def test_restrict_to_sample_keeps_whole_cards(spark):
     assert len(cards) == 10
     per_card = {c: (c % 4) + 1 for c in cards}
     assert got.groupby("card_id").size().to_dict() == per_card
+
+
+def test_dataset_summary_above_the_cap(spark, sf001):
+    from cardlens.plans import transactions as T
+
+    full = T.dataset_summary(spark, sf001).first()
+    capped = T.dataset_summary(spark, sf001, cap=100, seed=5).first()
+    assert capped["cards_sampled"] == 100
+    assert capped["rows_after"] == full["rows_after"]
+    assert capped["cards_after"] == full["cards_after"] > 100
+    kept = T.restrict_to_sample(spark, sf001, cap=100, seed=5).toPandas()
+    assert capped["rows_sampled"] == len(kept)
+    per_card = T.client_activity(spark, sf001).toPandas().set_index("card_id")["txn_count"]
+    assert kept.groupby("card_id").size().equals(per_card.loc[kept["card_id"].unique()]
+                                                 .sort_index().rename(None))
