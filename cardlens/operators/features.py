@@ -251,3 +251,42 @@ def client_features(clean: DataFrame, config: SegmentationConfig = DEFAULT_CONFI
 def model_feature_values(cf: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG) -> list[Column]:
     """The model features as doubles (has_foreign_txn as 0/1)."""
     return [F.col(f).cast("double").alias(f) for f in config.model_features]
+
+
+# ---------------------------------------------------------------------------------------------
+# The model features alone, from algebraic aggregates only. A running stream keeps these in its
+# state store, and per-period segmentation groups them by (card, period); both merge partial
+# results, which the distinct counts and medians of the full table could not.
+
+
+def model_feature_aggs(config: SegmentationConfig = DEFAULT_CONFIG) -> list[Column]:
+    """Algebraic per-card aggregates that the 18 model features derive from."""
+    amt = F.col(AMOUNT)
+    aggs = [F.sum(amt).alias("total_amount"), F.count(F.lit(1)).alias("_count"),
+            F.max((~F.col("acquirer_country_iso").eqNullSafe(F.lit(config.home_country)))
+                  .cast("int")).alias("_foreign")]
+    aggs += [F.max((F.col("transaction_currency") == F.lit(c)).cast("int")).alias(f"_cur_{c}")
+             for c in config.currencies]
+    for g, codes in config.categories.items():
+        aggs.append(F.sum(F.when(F.col("merchant_mcc").isin(list(codes)), amt)).alias(f"_{g}"))
+    for g, code in config.types.items():
+        aggs.append(F.sum(F.when(F.col("transaction_type") == F.lit(code), amt)).alias(f"_{g}"))
+    return aggs
+
+
+def model_features_from_aggs(agg: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG,
+                             keys=(KEY,)) -> DataFrame:
+    """``keys`` plus the 18 model features, from the columns of ``model_feature_aggs``."""
+    cur = None
+    for c in config.currencies:
+        flag = F.coalesce(F.col(f"_cur_{c}"), F.lit(0))
+        cur = flag if cur is None else cur + flag
+    base = agg.select(
+        *keys, F.col("total_amount").cast("double").alias("total_amount"),
+        F.col("_count").cast("double").alias("transaction_count"),
+        F.coalesce(F.col("_foreign"), F.lit(0)).cast("double").alias("has_foreign_txn"),
+        cur.cast("double").alias("unique_currencies"),
+        *[F.coalesce(F.col(f"_{g}"), F.lit(0.0)).cast("double").alias(f"{g}_spending_amount")
+          for g in config.groups],
+        *[F.lit(0.0).alias(f"{g}_transaction_count") for g in config.groups])
+    return base.select("*", *share_columns(config)).select(*keys, *config.model_features)

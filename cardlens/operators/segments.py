@@ -362,3 +362,27 @@ def assign_with_fit(Z: DataFrame, fit: KMeansFit, keep=(KEY,)) -> DataFrame:
     best = nearest(fit.features, fit.centroids)
     return Z.select(*keep, best["c"].cast("int").alias("cluster"),
                     best["d"].cast("double").alias("sq_distance"))
+
+
+def monthly_segments(clean: DataFrame, models: list[SegmentModel],
+                     config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each card's cluster under each model, month by month, with the previous month's.
+
+    The model features are rebuilt from each calendar month's clean rows alone (one algebraic
+    ``groupBy`` on card and month, partial on every mapper) and scored like whole cards. The
+    previous cluster comes from a window over one card's months under one model, so a window
+    partition holds one row per active month of one card. prev_month and prev_cluster are NULL
+    in a card's first active month; a month without rows is skipped, not counted as a move.
+    """
+    from cardlens.operators.features import model_feature_aggs, model_features_from_aggs
+
+    month = F.trunc(F.col("transaction_timestamp"), "month").alias("month")
+    keyed = clean.where(F.col(KEY).isNotNull() & F.col("transaction_timestamp").isNotNull())
+    agg = keyed.groupBy(KEY, month).agg(*model_feature_aggs(config))
+    feats = model_features_from_aggs(agg, config, keys=(KEY, "month"))
+    scored = score_cards(feats, models, keep=(KEY, "month"))
+    w = Window.partitionBy("model_id", KEY).orderBy("month")
+    return scored.select(
+        "model_id", KEY, "month", "cluster",
+        F.lag("month").over(w).alias("prev_month"),
+        F.lag("cluster").over(w).alias("prev_cluster"))

@@ -261,3 +261,11 @@ def compare_model_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, assigned = _assigned(spark, data_dir)
     return segments.tier_by_cluster(assigned)
+
+
+def segment_migration(spark: SparkSession, data_dir: str,
+                      config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every card's segment under each stored model per calendar month of its transactions,
+    next to the segment of its previous active month: how cards move between segments."""
+    models = segments.collect_models(tables.segment_models(spark, data_dir), config)
+    return segments.monthly_segments(tables.clean(spark, data_dir), models, config)

@@ -23,7 +23,7 @@ from cardlens.config import DEFAULT_CONFIG, SegmentationConfig
 from cardlens.functions.columns import is_positive_amount
 from cardlens.operators import segments
 from cardlens.operators.cleaning import add_time_parts
-from cardlens.operators.features import share_columns
+from cardlens.operators.features import model_feature_aggs, model_features_from_aggs
 from cardlens.operators.sampling import tier_of
 from cardlens.sources.transactions import TRANSACTION_COLUMNS, typed_columns
 
@@ -133,38 +133,6 @@ def stream_group_match_counts(spark: SparkSession, source: str, table: str, chec
     return keyed.read(spark).select("day", "kind", "name", "count")
 
 
-def model_feature_aggs(config: SegmentationConfig = DEFAULT_CONFIG):
-    """Algebraic per-card aggregates that the 18 model features derive from."""
-    amt = F.col("transaction_amount_kzt")
-    aggs = [F.sum(amt).alias("total_amount"), F.count(F.lit(1)).alias("_count"),
-            F.max((~F.col("acquirer_country_iso").eqNullSafe(F.lit(config.home_country)))
-                  .cast("int")).alias("_foreign")]
-    aggs += [F.max((F.col("transaction_currency") == F.lit(c)).cast("int")).alias(f"_cur_{c}")
-             for c in config.currencies]
-    for g, codes in config.categories.items():
-        aggs.append(F.sum(F.when(F.col("merchant_mcc").isin(list(codes)), amt)).alias(f"_{g}"))
-    for g, code in config.types.items():
-        aggs.append(F.sum(F.when(F.col("transaction_type") == F.lit(code), amt)).alias(f"_{g}"))
-    return aggs
-
-
-def model_features_from_aggs(agg: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG
-                             ) -> DataFrame:
-    cur = None
-    for c in config.currencies:
-        flag = F.coalesce(F.col(f"_cur_{c}"), F.lit(0))
-        cur = flag if cur is None else cur + flag
-    base = agg.select(
-        KEY, F.col("total_amount").cast("double").alias("total_amount"),
-        F.col("_count").cast("double").alias("transaction_count"),
-        F.coalesce(F.col("_foreign"), F.lit(0)).cast("double").alias("has_foreign_txn"),
-        cur.cast("double").alias("unique_currencies"),
-        *[F.coalesce(F.col(f"_{g}"), F.lit(0.0)).cast("double").alias(f"{g}_spending_amount")
-          for g in config.groups],
-        *[F.lit(0.0).alias(f"{g}_transaction_count") for g in config.groups])
-    return base.select("*", *share_columns(config)).select(KEY, *config.model_features)
-
-
 def stream_score_cards(spark: SparkSession, source: str, models: DataFrame, table: str,
                        checkpoint: str, files_per_batch: int = 1,
                        config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
