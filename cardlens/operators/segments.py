@@ -27,6 +27,7 @@ from cardlens.operators.quantiles import (
     exact_quantiles,
 )
 from cardlens.operators.sampling import tier_of
+from cardlens.session import cut_lineage
 
 KEY = "card_id"
 GROUP = ["model_id", "cluster"]
@@ -369,7 +370,9 @@ def monthly_segments(clean: DataFrame, models: list[SegmentModel],
     """Each card's cluster under each model, month by month, with the previous month's.
 
     The model features are rebuilt from each calendar month's clean rows alone (one algebraic
-    ``groupBy`` on card and month, partial on every mapper) and scored like whole cards. The
+    ``groupBy`` on card and month, partial on every mapper) and scored like whole cards; the
+    card-month table is materialised first, so scoring several models reads it, not the
+    transactions, once per model. The
     previous cluster comes from a window over one card's months under one model, so a window
     partition holds one row per active month of one card. prev_month and prev_cluster are NULL
     in a card's first active month; a month without rows is skipped, not counted as a move.
@@ -379,7 +382,7 @@ def monthly_segments(clean: DataFrame, models: list[SegmentModel],
     month = F.trunc(F.col("transaction_timestamp"), "month").alias("month")
     keyed = clean.where(F.col(KEY).isNotNull() & F.col("transaction_timestamp").isNotNull())
     agg = keyed.groupBy(KEY, month).agg(*model_feature_aggs(config))
-    feats = model_features_from_aggs(agg, config, keys=(KEY, "month"))
+    feats = cut_lineage(model_features_from_aggs(agg, config, keys=(KEY, "month")))
     scored = score_cards(feats, models, keep=(KEY, "month"))
     w = Window.partitionBy("model_id", KEY).orderBy("month")
     return scored.select(

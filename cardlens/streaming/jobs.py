@@ -89,8 +89,16 @@ def stream_clean_transactions(spark: SparkSession, source: str, table: str, chec
 
 def _upsert_stream(agg: DataFrame, table: KeyedTable, checkpoint: str, transform=None) -> None:
     def each(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        table.write_batch(out, batch_id)
+        if transform is None:
+            table.write_batch(batch, batch_id)
+            return
+        # A transform may read the batch more than once (one branch per stored model);
+        # persisting it keeps the stateful aggregate to one execution per micro-batch.
+        batch.persist()
+        try:
+            table.write_batch(transform(batch), batch_id)
+        finally:
+            batch.unpersist()
 
     _run(agg.writeStream.outputMode("update").foreachBatch(each)
          .option("checkpointLocation", checkpoint))
