@@ -16,8 +16,8 @@ from collections.abc import Callable, Iterable
 #: it: control characters, dotted capital I and everything after the Latin letters.
 NOT_LATIN = re.compile("[^\t-\r -įı-ɏ]")
 
-#: Pieces remembered by a worker before it starts anew, about 150 MB.
-KNOWN_PIECES = 500_000
+#: Pieces that a worker remembers before it sets apart the rare ones, about 60 MB.
+KNOWN_PIECES = 400_000
 
 
 def latin_pattern(pattern: str) -> re.Pattern[str]:
@@ -44,14 +44,23 @@ def spelled(piece: str) -> str:
 
 
 class PieceIds(dict[str, bytes]):
-    """Packed ids by piece, filled as pieces turn up."""
+    """Packed ids by piece, filled as pieces turn up.
+
+    Once full, it starts anew and takes back from the older pieces those that turn up again, so
+    memory is bounded and frequent pieces stay.
+    """
 
     def __init__(self, encode: Callable[[str], Iterable[int]]):
         super().__init__()
         self._encode = encode
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= KNOWN_PIECES:
+            self._older = dict(self)
             self.clear()
-        packed = self[piece] = array("I", self._encode(piece)).tobytes()
+        packed = self._older.get(piece)
+        if packed is None:
+            packed = array("I", self._encode(piece)).tobytes()
+        self[piece] = packed
         return packed
