@@ -9,12 +9,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm import token_store
 from cardlens.llm.bpe_codec import encode_and_decode
 from cardlens.llm.decontamination import benchmark_overlap
+from cardlens.llm.labelled import fold
+from cardlens.llm.personal_data import KINDS, find_personal_data
+from cardlens.llm.quality import GOOD, fit_quality, score_quality
+from cardlens.llm.toxicity import fit_toxicity, score_toxicity
+from cardlens.llm.vector_search import top_inner_products
 from cardlens.session import work_path
 
 #: Ends each document in the stored token ids.
@@ -56,3 +61,47 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (hit > 0).alias("contaminated"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from training."""
+    documents = _table(spark, sf_dir, "documents")
+    held_out = fold("doc_id", 5) == 0
+    model = fit_toxicity(documents, _table(spark, sf_dir, "labels").where(~held_out))
+    return score_toxicity(documents.select("doc_id", "text"), model, "score").select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the ids is held out from training."""
+    documents = _table(spark, sf_dir, "documents")
+    held_out = fold("doc_id", 4) == 2
+    model = fit_quality(documents, _table(spark, sf_dir, "labels").where(~held_out))
+    return score_quality(documents.select("doc_id", "text"), model, "score").select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    return top_inner_products(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of plain cases, and all spans."""
+    found = find_personal_data(_table(spark, sf_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long")
+
+    place = F.transform(F.concat("plain", "added"), lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]),
+        s["end"].alias("end"), s["kind"].alias("kind")))
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in KINDS),
+                        F.sha2(joined(F.col("plain")), 256).alias("base_sha256"),
+                        joined(F.array_sort(place)).alias("spans"))
