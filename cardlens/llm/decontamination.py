@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.llm.tables import stored
+from cardlens.llm.tables import matching_rows, stored
 from cardlens.llm.textarrays import (
     LOWER, WORD, gram_hashes, prefix_sums, span_hashes, text_slices, utf8, winnow, word_spans)
 
@@ -122,17 +122,17 @@ def _candidates(documents: DataFrame, windows: DataFrame, window: int, gram: int
             first = np.searchsorted(rows, np.arange(batch.num_rows))
             of = rows[at]
             yield pa.record_batch([
-                batch.column("doc_id"),
+                batch.column("doc_id"), batch.column("text_hash"),
                 pa.array(np.bincount(rows, minlength=batch.num_rows), pa.int64()),
                 _lists(at - first[of], of, batch.num_rows, pa.int32()),
                 _lists(lengths, of, batch.num_rows, pa.int32()),
                 _lists(hashes.view(np.int64), of, batch.num_rows, pa.int64()),
-            ], ["doc_id", "n_words", "at", "length", "hash"])
+            ], ["doc_id", "text_hash", "n_words", "at", "length", "hash"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (documents.select("doc_id", "text")
-            .mapInArrow(read, f"doc_id {kind}, n_words long, at array<int>, length array<int>, "
-                              "hash array<long>")
+    return (documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+            .mapInArrow(read, f"doc_id {kind}, text_hash long, n_words long, at array<int>, "
+                              "length array<int>, hash array<long>")
             .withColumn("row", F.monotonically_increasing_id()))
 
 
@@ -141,7 +141,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     """Where each document repeats benchmark passages.
 
     Takes doc_id and text, and item_id and text; other columns are ignored. Returns one row per
-    row of `documents`: doc_id, n_words, `spans` (array of first word and end, merged, in order)
+    row of `documents`: doc_id, text_hash (Spark's xxhash64 of the text), n_words, `spans` (array of first word and end, merged, in order)
     and `items` (ids of the items found, sorted as strings). A null or empty text has no words
     and no spans, an item without words is never found, repeated rows get a row each, and an
     empty benchmark leaves every document clean.
@@ -167,9 +167,16 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     items = (found.select("row", "length", "hash").distinct()
              .join(windows, ["length", "hash"])
              .groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
-    return (docs.select("row", "doc_id", "n_words")
+    return (docs.select("row", "doc_id", "text_hash", "n_words")
             .join(spans.join(items, "row"), "row", "left")
-            .select("doc_id", "n_words",
+            .select("doc_id", "text_hash", "n_words",
                     F.coalesce("spans", F.expr("cast(array() as array<struct<start:int,end:int>>)"))
                     .alias("spans"),
                     F.coalesce("items", F.expr("cast(array() as array<string>)")).alias("items")))
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents, all columns, that repeat no benchmark passage."""
+    found = benchmark_overlap(documents, benchmark).where(F.size("spans") > 0)
+    return matching_rows(documents, stored(found.select("doc_id", "text_hash"), "contaminated"),
+                         "left_anti")

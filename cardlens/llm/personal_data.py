@@ -109,7 +109,7 @@ def _proposals(text: str, start: int, end: int) -> Iterator[Span]:
             if digits > 19:
                 break
             part = text[first:high]
-            if part.count(".") == 3 and _is_ip(part.lstrip("+")):
+            if _IP.fullmatch(part) and _is_ip(part):
                 yield Span("ip", first, high)
             if digits >= 14 and part[0] != "+":
                 yield Span("card", first, high)

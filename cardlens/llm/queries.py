@@ -16,6 +16,7 @@ from cardlens.llm import token_store
 from cardlens.llm.bpe_codec import encode_and_decode
 from cardlens.llm.decontamination import benchmark_overlap
 from cardlens.llm.labelled import fold
+from cardlens.llm.near_duplicates import near_duplicates
 from cardlens.llm.personal_data import KINDS, find_personal_data
 from cardlens.llm.quality import GOOD, fit_quality, score_quality
 from cardlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -105,3 +106,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in KINDS),
                         F.sha2(joined(F.col("plain")), 256).alias("base_sha256"),
                         joined(F.array_sort(place)).alias("spans"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of copies and similar texts of every document, and how many it is linked to."""
+    return near_duplicates(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "class_id", "n_links")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardlens.session import work_path
 
@@ -15,3 +16,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def matching_rows(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """The documents that are (`left_semi`) or are not (`left_anti`) among the rows of `found`.
+
+    `found` has doc_id and text_hash, Spark's xxhash64 of the text; null ids match each other.
+    """
+    found = found.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+    return documents.join(found, documents["doc_id"].eqNullSafe(found["_doc_id"])
+                          & (F.xxhash64(documents["text"]) == found["_text_hash"]), how)

@@ -93,14 +93,15 @@ def _powers_up_to(n: int) -> list[np.ndarray]:
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Sums from which `span_hashes` takes the hash of any span of `data`."""
+    """Sums from which `span_hashes` takes the hash of any span of `data`, bytes or hashes."""
+    codes = _CODES[data] if data.dtype == np.uint8 else data
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * _powers_up_to(len(data))[0][:len(data)], out=sums[1:])
+    np.cumsum(codes * _powers_up_to(len(data))[0][:len(data)], out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans; equal bytes get equal hashes wherever they stand."""
+    """64-bit hashes of spans; equal spans get equal hashes wherever they stand."""
     return mix((sums[ends] - sums[starts]) * _powers_up_to(len(sums) - 1)[1][starts]
                + (ends - starts).astype(np.uint64))
 
