@@ -16,8 +16,8 @@ from collections.abc import Callable, Iterable
 #: it: control characters, dotted capital I and everything after the Latin letters.
 NOT_LATIN = re.compile("[^\t-\r -įı-ɏ]")
 
-#: Pieces that a worker remembers before it sets apart the rare ones, about 60 MB.
-KNOWN_PIECES = 400_000
+#: Pieces that a worker remembers before it sets apart the rare ones, about 100 MB.
+KNOWN_PIECES = 600_000
 
 
 def latin_pattern(pattern: str) -> re.Pattern[str]:
@@ -40,6 +40,8 @@ BYTE_CHARACTERS = _byte_characters()
 
 def spelled(piece: str) -> str:
     """The piece in the alphabet of a byte-level vocabulary, one character a byte."""
+    if piece.isascii() and piece.isprintable():
+        return piece.replace(" ", BYTE_CHARACTERS[32])
     return piece.encode("utf-8").decode("latin-1").translate(BYTE_CHARACTERS)
 
 

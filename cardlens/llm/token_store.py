@@ -28,8 +28,8 @@ from tokenizers import Tokenizer
 from cardlens.llm.pieces import NOT_LATIN, PieceIds, latin_pattern, spelled
 from cardlens.llm.textarrays import text_slices
 
-#: How byte-level vocabularies cut a text before merging.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+"
+#: How byte-level vocabularies cut a text before merging, the most frequent case first.
+PATTERN = (r" ?[\p{L}]+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]+| ?[\p{N}]+"
            r"|\s+(?!\S)|\s+")
 #: Bytes of bitmap between two counts of the directory.
 BLOCK_BYTES = 64
