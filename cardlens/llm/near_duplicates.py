@@ -7,8 +7,9 @@ threshold, given the agreements so far, falls below a tolerance. Pairs that rema
 the 5-grams themselves.
 
 Within a band's bucket of a few texts all pairs are candidates. In a larger one, every text is
-compared with the first; those that are not similar to it are put into finer buckets, by a second
-band, and so on until none is left. A group of copies thus costs as many pairs as it has members.
+compared with the first few; while some texts are similar to none of these, the next such texts,
+twice as many each time, are compared with the whole bucket. The number of pairs in a large group of near copies
+thus grows with its size and not with its square.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.llm.tables import matching_rows, stored
@@ -36,7 +37,9 @@ STEP = 16
 #: Pairs less likely than this to be similar enough are dropped.
 TOLERANCE = 1e-5
 #: Up to this size, all pairs of a bucket are compared.
-SMALL_BUCKET = 6
+SMALL_BUCKET = 32
+#: Texts of a larger bucket that the others are compared with at first.
+LEADERS = 2
 
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | 1
 _SHIFTS = (mix(np.arange(1001, HASHES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -146,32 +149,32 @@ def _links(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _all_links(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Links between different texts, found in ever finer buckets."""
+    """Links between different texts that share a bucket."""
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("signature"), i * (2 * BAND) + 1, F.lit(2 * BAND))))
     buckets = nodes.select("node", F.explode(bands).alias("bucket"))
-    found = []
+    shared = stored(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("size")),
+                                 "bucket").where("size > 1"), "buckets")
+    members = F.collect_list("node").alias("members")
+    large = left = shared.where(F.col("size") > SMALL_BUCKET).select("bucket", "node")
+    groups = (shared.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(members)
+              .select("members", F.explode("members").alias("node")))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+    found, leaders = [], LEADERS
     while True:
-        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-        shared = stored(buckets.join(sizes.where("size > 1"), "bucket"), "buckets")
-        small = (shared.where(F.col("size") <= SMALL_BUCKET)
-                 .groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("n"))
-                 .select(F.explode(F.expr(
-                     "flatten(transform(n, (a, i) -> transform(slice(n, i + 2, size(n)), "
-                     "b -> struct(a as one, b as two))))")).alias("pair")).select("pair.*"))
-        large = shared.where((F.col("size") > SMALL_BUCKET) & (F.col("node") != F.col("first")))
-        pairs = small.union(large.select(F.col("first").alias("one"), F.col("node").alias("two")))
+        few = (left.withColumn("place", place).where(F.col("place") <= leaders)
+               .groupBy("bucket").agg(members))
+        new = large.join(few, "bucket").select("members", "node")
+        pairs = (groups.union(new) if not found else new).select(
+            F.explode("members").alias("other"), "node").where("other != node").select(
+            F.least("other", "node").alias("one"), F.greatest("other", "node").alias("two"))
         found.append(_links(pairs.distinct(), documents, nodes))
-        apart = large.join(found[-1].select(F.col("one").alias("first"), F.col("two").alias("node")),
-                           ["first", "node"], "left_anti").select("node", "bucket")
-        apart = stored(apart, "apart")
-        if apart.isEmpty():
+        settled = (found[-1].select(F.explode(F.array("one", "two")).alias("node"))
+                   .union(few.select(F.explode("members"))).distinct())
+        left = stored(left.join(settled, "node", "left_anti"), "apart")
+        if left.isEmpty():
             return reduce(DataFrame.union, found).distinct()
-        finer = apart.join(nodes, "node").select(
-            "node", "bucket", F.explode(bands).alias("band"))
-        # The band that made the bucket would give the same bucket again.
-        buckets = finer.where("band != bucket").select(
-            "node", F.xxhash64("bucket", "band").alias("bucket"))
+        leaders *= 2
 
 
 def components(links: DataFrame) -> DataFrame:
