@@ -19,6 +19,8 @@ from cardlens.llm.labelled import fold
 from cardlens.llm.near_duplicates import near_duplicates
 from cardlens.llm.personal_data import KINDS, find_personal_data
 from cardlens.llm.quality import GOOD, fit_quality, score_quality
+from cardlens.llm.repeated_text import remove_repeats
+from cardlens.llm.suffix_tree_lm import score_texts
 from cardlens.llm.toxicity import fit_toxicity, score_toxicity
 from cardlens.llm.vector_search import top_inner_products
 from cardlens.session import work_path
@@ -112,3 +114,19 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of copies and similar texts of every document, and how many it is linked to."""
     return near_duplicates(_table(spark, sf_dir, "documents")).select(
         "doc_id", "class_id", "n_links")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of the ids is held out from training."""
+    held_out = fold("doc_id", 10) == 0
+    return score_texts(_table(spark, sf_dir, "documents"), ~held_out).withColumn(
+        "held_out", held_out).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens",
+                                     "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    return remove_repeats(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s:
+                                         n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -129,12 +129,16 @@ def winnow(grams: np.ndarray, width: int) -> np.ndarray:
 
     Two texts that share `width` neighbouring grams share a chosen one.
     """
-    padded = np.concatenate([np.full(width - 1, _LAST), grams, np.full(width - 1, _LAST)])
-    count = len(grams) + width - 1
-    least = padded[:count].copy()
-    for i in range(1, width):
-        np.minimum(least, padded[i:i + count], out=least)
-    highest = least[:len(grams)].copy()
-    for i in range(1, width):
-        np.maximum(highest, least[i:i + len(grams)], out=highest)
+    edge = np.full(width - 1, _LAST)
+    least = _sliding(np.minimum, np.concatenate([edge, grams, edge]), width)
+    highest = _sliding(np.maximum, least, width)
     return np.flatnonzero((grams == highest) & (grams != _LAST))
+
+
+def _sliding(least: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least (or highest) of every `width` neighbours, from that of ever longer runs."""
+    size = 1
+    while 2 * size <= width:
+        values = least(values[:-size], values[size:])
+        size *= 2
+    return least(values[:-(width - size)], values[width - size:]) if width > size else values
