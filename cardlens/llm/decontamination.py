@@ -19,14 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.llm.tables import matching_rows, stored
+from cardlens.llm.tables import hash_bitmap, in_bitmap, matching_rows, stored
 from cardlens.llm.textarrays import (
     LOWER, WORD, gram_hashes, prefix_sums, span_hashes, text_slices, utf8, winnow, word_spans)
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
-#: The bitmap of benchmark grams has 2 ** FILTER_BITS bits (4 MB) whatever the benchmark's size.
-FILTER_BITS = 25
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,10 +34,6 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(prefix_sums(data), starts, ends), rows
 
 
-def _filter_slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
 def _lists(values: np.ndarray, rows: np.ndarray, n: int, kind: pa.DataType) -> pa.Array:
     offsets = np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
@@ -80,33 +74,19 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS,
     return items.mapInArrow(read, "item_id string, length int, hash long, gram long").distinct()
 
 
-def _gram_filter(windows: DataFrame) -> np.ndarray:
-    """A bitmap of the kept grams; Spark gathers it in 64-bit words, at most 2 ** 19 of them."""
-    slot = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    parts = (windows.where("gram is not null")
-             .select(F.shiftright(slot, 6).alias("word"),
-                     F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS})"
-                            " & 63 as int))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bitmap[parts["word"].to_numpy()] = parts["bits"].to_numpy()
-    return np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
-
-
 def _candidates(documents: DataFrame, windows: DataFrame, window: int, gram: int) -> DataFrame:
     """Each document's word count and the windows around the grams that the bitmap has."""
     spark = documents.sparkSession
-    packed = spark.sparkContext.broadcast(np.packbits(_gram_filter(windows)))
+    known = spark.sparkContext.broadcast(hash_bitmap(windows, "gram"))
     short = [r.length for r in windows.where(F.col("length") < window)
              .select("length").distinct().collect()]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(packed.value).view(bool)
         for batch in text_slices(batches):
             words, rows = _words(batch.column("text"))
             grams, _ = gram_hashes(words, rows, gram)
             kept = winnow(grams, window - gram + 1)
-            kept = kept[known[_filter_slot(grams[kept])]]
+            kept = kept[in_bitmap(known.value, grams[kept])]
             near = np.unique(kept[:, None] - np.arange(window - gram + 1))
             near = near[near >= 0]
             hashes, whole = gram_hashes(words, rows, window)
@@ -114,7 +94,7 @@ def _candidates(documents: DataFrame, windows: DataFrame, window: int, gram: int
             found = [(near, np.full(len(near), window), hashes[near])]
             for length in short:
                 hashes, whole = gram_hashes(words, rows, length)
-                at = np.flatnonzero(whole & known[_filter_slot(hashes)])
+                at = np.flatnonzero(whole & in_bitmap(known.value, hashes))
                 found.append((at, np.full(len(at), length), hashes[at]))
             at, lengths, hashes = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(at, kind="stable")

@@ -7,8 +7,8 @@ threshold, given the agreements so far, falls below a tolerance. Pairs that rema
 the 5-grams themselves.
 
 Within a band's bucket of a few texts all pairs are candidates. In a larger one, every text is
-compared with the first few; while some texts are similar to none of these, the next such texts,
-twice as many each time, are compared with the whole bucket. The number of pairs in a large group of near copies
+compared with the first; while some texts are similar to none of these, the next such texts,
+four times as many each time, are compared with the whole bucket. The number of pairs in a large group of near copies
 thus grows with its size and not with its square.
 """
 
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.llm.tables import matching_rows, stored
+from cardlens.llm.tables import hash_bitmap, in_bitmap, matching_rows, stored
 from cardlens.llm.textarrays import (
     LOWER, WORD, gram_hashes, mix, prefix_sums, span_hashes, text_slices, utf8, word_spans)
 
@@ -39,7 +39,7 @@ TOLERANCE = 1e-5
 #: Up to this size, all pairs of a bucket are compared.
 SMALL_BUCKET = 32
 #: Texts of a larger bucket that the others are compared with at first.
-LEADERS = 2
+LEADERS = 1
 
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | 1
 _SHIFTS = (mix(np.arange(1001, HASHES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -132,20 +132,29 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield part.select(["one", "two"]).take(pa.array(kept, pa.int64()))
 
 
+def _texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node and text of the given nodes; a bitmap of these drops most others while they are read."""
+    wanted = documents.sparkSession.sparkContext.broadcast(hash_bitmap(nodes, "node"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_bitmap(wanted.value, batch.column("node").to_numpy())))
+
+    texts = documents.select(F.xxhash64("text").alias("node"), "text").mapInArrow(
+        read, "node long, text string")
+    return stored(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "shared-texts")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs (one, two) of text hashes that are similar; `known` has the signatures."""
-    def both(frame: DataFrame, value: str) -> DataFrame:
-        rows = pairs if value == "signature" else likely
+    """The pairs (one, two) of nodes that are similar; `known` has their signatures."""
+    def both(pairs: DataFrame, frame: DataFrame, value: str) -> DataFrame:
         for side in ("one", "two"):
-            rows = rows.join(frame.select(F.col("node").alias(side),
-                                          F.col(value).alias(f"{side}_{value}")), side)
-        return rows
+            pairs = pairs.join(frame.select(F.col("node").alias(side),
+                                            F.col(value).alias(f"{side}_{value}")), side)
+        return pairs
 
-    likely = stored(both(known, "signature").mapInArrow(_likely, "one long, two long"), "likely")
-    nodes = likely.select(F.explode(F.array("one", "two")).alias("node")).distinct()
-    texts = texts.select(F.xxhash64("text").alias("node"), "text").join(nodes, "node", "left_semi")
-    texts = stored(texts.dropDuplicates(["node"]), "likely-texts")
-    return stored(both(texts, "text").mapInArrow(_similar, "one long, two long"), "links")
+    likely = both(pairs, known, "signature").mapInArrow(_likely, "one long, two long")
+    return stored(both(likely, texts, "text").mapInArrow(_similar, "one long, two long"), "links")
 
 
 def _all_links(nodes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -160,6 +169,8 @@ def _all_links(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     groups = (shared.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(members)
               .select("members", F.explode("members").alias("node")))
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+    several = shared.select("node").distinct()
+    texts, nodes = _texts(documents, several), nodes.join(several, "node", "left_semi")
     found, leaders = [], LEADERS
     while True:
         few = (left.withColumn("place", place).where(F.col("place") <= leaders)
@@ -168,13 +179,13 @@ def _all_links(nodes: DataFrame, documents: DataFrame) -> DataFrame:
         pairs = (groups.union(new) if not found else new).select(
             F.explode("members").alias("other"), "node").where("other != node").select(
             F.least("other", "node").alias("one"), F.greatest("other", "node").alias("two"))
-        found.append(_links(pairs.distinct(), documents, nodes))
-        settled = (found[-1].select(F.explode(F.array("one", "two")).alias("node"))
-                   .union(few.select(F.explode("members"))).distinct())
+        found.append(_links(pairs.distinct(), texts, nodes))
+        settled = (found[-1].select("one").union(found[-1].select("two"))
+                   .union(few.select(F.explode("members"))).distinct().toDF("node"))
         left = stored(left.join(settled, "node", "left_anti"), "apart")
         if left.isEmpty():
             return reduce(DataFrame.union, found).distinct()
-        leaders *= 2
+        leaders *= 4
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -214,7 +225,7 @@ def _members(documents: DataFrame) -> DataFrame:
              .dropDuplicates(["node"]))
     links = _all_links(stored(nodes, "nodes"), documents)
     roots = components(links)
-    counts = (links.select(F.explode(F.array("one", "two")).alias("node"))
+    counts = (links.select("one").union(links.select("two")).toDF("node")
               .groupBy("node").agg(F.count("*").alias("n_links")))
     return (members.select("doc_id", "text_hash", "node")
                .join(roots, "node", "left").join(counts, "node", "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +27,28 @@ def matching_rows(documents: DataFrame, found: DataFrame, how: str) -> DataFrame
     found = found.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
     return documents.join(found, documents["doc_id"].eqNullSafe(found["_doc_id"])
                           & (F.xxhash64(documents["text"]) == found["_text_hash"]), how)
+
+
+#: Bitmaps of hashes have 2 ** BITMAP_BITS bits (4 MB), however many hashes there are.
+BITMAP_BITS = 25
+
+
+def hash_bitmap(hashes: DataFrame, column: str) -> np.ndarray:
+    """Packed bits that are set at the place of each 64-bit hash in the column.
+
+    Spark gathers them in 64-bit words, so at most 2 ** 19 rows reach the driver.
+    """
+    place = f"shiftrightunsigned({column}, {64 - BITMAP_BITS})"
+    words = (hashes.where(F.col(column).isNotNull())
+             .select(F.expr(f"shiftright({place}, 6)").alias("word"),
+                     F.expr(f"shiftleft(1L, cast({place} & 63 as int))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap.view(np.uint8)
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """False for hashes that the bitmap surely lacks."""
+    place = hashes.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).view(bool)
