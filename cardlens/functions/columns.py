@@ -75,7 +75,7 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 
 def whole_days_between(start: str | Column, end: str | Column) -> Column:
     """Whole 24-hour periods from start to end (23:00 to 01:00 the next day gives 0)."""
-    return F.timestamp_diff("DAY", col_of(start), col_of(end))
+    return F.extract(F.lit("DAY"), col_of(end) - col_of(start)).cast("bigint")
 
 
 def hour_of(ts: str | Column) -> Column:
@@ -96,10 +96,14 @@ def parse_timestamp_text(c: str | Column, formats: Iterable[str] = TIMESTAMP_FOR
     shapes = dict(zip(TIMESTAMP_FORMATS, _TIMESTAMP_SHAPES))
     out = None
     for fmt in formats:
-        parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
         shape = shapes.get(fmt)
-        if shape is not None:
-            parsed = F.when(text.rlike(shape), parsed)
+        if shape is None:
+            parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+        else:
+            # Put in ISO order and cast, so that no session zone shifts the wall-clock time.
+            iso = F.regexp_replace(text, r"^(\d{2})\.(\d{2})\.(\d{4})", "$3-$2-$1")
+            iso = F.regexp_replace(iso, r"^(\d{2})/(\d{2})/(\d{4})", "$3-$1-$2")
+            parsed = F.when(text.rlike(shape), iso.try_cast("timestamp_ntz"))
         out = parsed if out is None else F.coalesce(out, parsed)
     return out
 
@@ -109,7 +113,9 @@ def mcc_code(c: str | Column) -> Column:
 
     Empty, non-numeric and fractional values give NULL.
     """
-    d = F.trim(col_of(c).cast("string")).try_cast("double")
+    text = F.trim(col_of(c).cast("string"))
+    # A cast alone also takes suffixes and hexadecimal text such as 5541d for numbers.
+    d = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
     whole = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(2.0**31)) & (F.floor(d) == d)
     return F.when(whole, d.cast("int"))
 

@@ -332,14 +332,17 @@ def k_sweep(X: DataFrame, features, ks=range(2, 11), restarts: int = 5, max_iter
             ) -> tuple[DataFrame, dict[int, KMeansFit]]:
     """Fit every k below the number of cards and score each fit by inertia and silhouette.
 
+    A k above the number of different feature vectors has no fit and is left out.
+
     Silhouettes of all k are computed in one pass over one card sample (all cards up to the
     threshold), so they are comparable and the distances are computed once.
     """
     spark = X.sparkSession
     n = X.count()
-    ks = [k for k in ks if k < n]
+    different = X.select(*features).distinct().count()
+    ks = [k for k in ks if k < n and k <= different]
     if not ks:
-        raise ValueError(f"No k to try: there are only {n} cards")
+        raise ValueError(f"No k to try: there are only {n} cards, {different} of them different")
     fits = kmeans_fits(X, features, ks, restarts, max_iter, seed)
     scored = X if n <= silhouette_threshold else sample_cards(X, silhouette_sample, seed + 7)
     sil = silhouette_scores(scored, features, labels=None,

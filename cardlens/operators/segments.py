@@ -84,7 +84,11 @@ def model_from_fit(model_id: int, fit: KMeansFit, params: MatrixParams) -> Segme
 
 
 def models_table(spark, models: list[SegmentModel], trained_at=None) -> DataFrame:
-    """Models in the stored layout: one row per (model, feature)."""
+    """Models in the stored layout: one row per (model, feature).
+
+    Clip bounds, centres and scales are those of the features themselves. Where they were fitted on
+    features times weights, the weights are taken out; the standardised values stay the same.
+    """
     import datetime as _dt
 
     ts = trained_at or _dt.datetime.now().replace(microsecond=0)
@@ -92,13 +96,14 @@ def models_table(spark, models: list[SegmentModel], trained_at=None) -> DataFram
     for m in models:
         p = m.params
         for j, f in enumerate(p.features):
-            rows.append((m.model_id, m.k, f, float(p.weights.get(f, 1.0)), float(p.clip_lo[f]),
-                         float(p.clip_hi[f]), float(p.center[f]), float(p.scale[f]),
-                         [float(c[j]) for c in m.centroids], ts, bool(p.weights_first)))
+            weight = float(p.weights.get(f, 1.0))
+            by = weight if p.weights_first else 1.0
+            rows.append((m.model_id, m.k, f, weight, p.clip_lo[f] / by, p.clip_hi[f] / by,
+                         p.center[f] / by, p.scale[f] / by, [float(c[j]) for c in m.centroids], ts))
     return spark.createDataFrame(
         rows, "model_id bigint, k int, feature string, weight double, clip_lo double, "
               "clip_hi double, center double, scale double, centroid array<double>, "
-              "trained_at timestamp_ntz, weights_first boolean")
+              "trained_at timestamp_ntz")
 
 
 def z_columns(model: SegmentModel) -> dict[str, Column]:

@@ -140,7 +140,7 @@ def score_cards_with_model(spark: SparkSession, data_dir: str, out_dir: str | No
     out = out_dir or work_path(spark, "card_segments")
     (scores.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("model_id").parquet(out))
-    return (spark.read.parquet(out)
+    return (spark.read.parquet(out).where(F.col("model_id").isin([m.model_id for m in models]))
             .select(F.col("model_id").cast("bigint"), KEY, "cluster", "sq_distance"))
 
 

@@ -4,6 +4,8 @@ folder (``<data_dir>/<table>.parquet``)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from cardlens.operators.cleaning import clean_transactions
 from cardlens.operators.features import client_features
@@ -11,6 +13,8 @@ from cardlens.sources.transactions import (
     load_transactions,
     read_parquet_tree,
     read_segment_models,
+    require_columns,
+    typed_transactions,
 )
 
 
@@ -27,7 +31,13 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_transactions(transactions(spark, data_dir))
+    """Clean transactions; the amount is filtered as stored, so that the scan can skip rows."""
+    raw = raw_transactions(spark, data_dir)
+    require_columns(raw, ["transaction_amount_kzt"])
+    if isinstance(raw.schema["transaction_amount_kzt"].dataType, DoubleType):
+        amount = F.col("transaction_amount_kzt")
+        raw = raw.where((amount > 0) & ~F.isnan(amount))
+    return clean_transactions(typed_transactions(raw))
 
 
 def text_export(spark: SparkSession, data_dir: str) -> DataFrame:
