@@ -20,6 +20,9 @@ from tokenizers import Tokenizer, models
 from cardlens.llm.pieces import NOT_LATIN, PieceIds, latin_pattern, spelled
 from cardlens.llm.textarrays import text_slices
 
+#: Words whose ids a worker remembers at a time.
+KNOWN_WORDS = 200_000
+
 
 class ForcedCutCodec:
     """A tokenizer file's vocabulary; encodes and decodes single texts."""
@@ -40,8 +43,8 @@ class ForcedCutCodec:
         self._special = {t["content"]: array("I", [t["id"]]).tobytes()
                          for t in spec["added_tokens"]}
         self._around_special = re.compile(f"({'|'.join(map(re.escape, self._special))})")
-        self._latin = PieceIds(lambda word: self._word_ids(spelled(word)))
-        self._any = PieceIds(self._word_ids)
+        self._latin = PieceIds(lambda word: self._word_ids(spelled(word)), KNOWN_WORDS)
+        self._any = PieceIds(self._word_ids, KNOWN_WORDS)
         self._names = {i: t for t, i in self._tokenizer.get_vocab(with_added_tokens=True).items()}
 
     def fragments(self, word: str) -> list[str]:

@@ -16,9 +16,6 @@ from collections.abc import Callable, Iterable
 #: it: control characters, dotted capital I and everything after the Latin letters.
 NOT_LATIN = re.compile("[^\t-\r -įı-ɏ]")
 
-#: Pieces that a worker remembers before it sets apart the rare ones, about 100 MB.
-KNOWN_PIECES = 600_000
-
 
 def latin_pattern(pattern: str) -> re.Pattern[str]:
     """The pattern with \\p{L} and \\p{N}, within brackets, spelled out for Latin text."""
@@ -52,13 +49,15 @@ class PieceIds(dict[str, bytes]):
     memory is bounded and frequent pieces stay.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
+    def __init__(self, encode: Callable[[str], Iterable[int]], size: int):
+        """`size` is the number of pieces that fill it; each takes about 200 bytes."""
         super().__init__()
         self._encode = encode
+        self._size = size
         self._older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KNOWN_PIECES:
+        if len(self) >= self._size:
             self._older = dict(self)
             self.clear()
         packed = self._older.get(piece)

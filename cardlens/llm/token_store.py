@@ -33,6 +33,8 @@ PATTERN = (r" ?[\p{L}]+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]+| ?[\p{N}]+"
            r"|\s+(?!\S)|\s+")
 #: Bytes of bitmap between two counts of the directory.
 BLOCK_BYTES = 64
+#: Pieces of text whose ids a worker remembers at a time.
+KNOWN_PIECES = 600_000
 
 _BITS = np.array([bin(i).count("1") for i in range(256)], np.uint8)
 _STORE = ("part int, segment int, doc_ids array<long>, ends array<long>, n_ids long, "
@@ -89,7 +91,8 @@ class TextEncoder:
     def __init__(self, file_text: str):
         self._tokenizer = Tokenizer.from_str(file_text)
         model = self._tokenizer.model
-        self._ids = PieceIds(lambda piece: [t.id for t in model.tokenize(spelled(piece))])
+        self._ids = PieceIds(lambda piece: [t.id for t in model.tokenize(spelled(piece))],
+                             KNOWN_PIECES)
         self._pattern = latin_pattern(PATTERN)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
