@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlens.config import DEFAULT_CONFIG, SegmentationConfig
 from cardlens.functions.columns import finite_or_zero, safe_ratio, whole_days_between
-from cardlens.operators.quantiles import DEFAULT_HOT_THRESHOLD, exact_quantiles
+from cardlens.operators.quantiles import exact_quantiles
 
 AMOUNT = "transaction_amount_kzt"
 KEY = "card_id"
@@ -98,10 +98,10 @@ def card_aggregate(clean: DataFrame, aggs: list[Column]) -> DataFrame:
     return _keyed(clean).groupBy(KEY).agg(*aggs)
 
 
-def card_medians(clean: DataFrame, hot_threshold: int = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+def card_medians(clean: DataFrame) -> DataFrame:
     """Exact median amount per card; the fleet card is handled without one huge buffer."""
     return exact_quantiles(_keyed(clean), [KEY], "transaction_amount_kzt", [0.5],
-                           ["median_amount"], hot_threshold)
+                           ["median_amount"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -166,9 +166,9 @@ def rate_columns() -> list[Column]:
 # Feature families as tables, one row per card with clean rows.
 
 
-def amount_stats(clean: DataFrame, hot_threshold: int = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+def amount_stats(clean: DataFrame) -> DataFrame:
     agg = card_aggregate(clean, amount_aggs())
-    med = card_medians(clean, hot_threshold)
+    med = card_medians(clean)
     return agg.join(med, KEY, "left").select(
         KEY, *amount_columns(), F.col("median_amount").cast("double").alias("median_amount"),
         "first_transaction", "last_transaction")
@@ -221,8 +221,7 @@ def activity_rates(clean: DataFrame) -> DataFrame:
 
 
 def client_features(clean: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG,
-                    hot_threshold: int = DEFAULT_HOT_THRESHOLD, with_median: bool = True
-                    ) -> DataFrame:
+                    with_median: bool = True) -> DataFrame:
     """The 75-column card table: key, amount statistics, times, diversity, foreign use,
     habits, 14 group amounts and counts, their shares and the activity rates.
 
@@ -233,7 +232,7 @@ def client_features(clean: DataFrame, config: SegmentationConfig = DEFAULT_CONFI
             + time_aggs() + group_aggs(config))
     agg = card_aggregate(clean, aggs)
     if with_median:
-        agg = agg.join(card_medians(clean, hot_threshold), KEY, "left")
+        agg = agg.join(card_medians(clean), KEY, "left")
     else:
         agg = agg.withColumn("median_amount", F.lit(None).cast("double"))
     base = agg.select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardlens.config import DEFAULT_CONFIG, SegmentationConfig
 from cardlens.functions.columns import finite_or_zero
-from cardlens.operators.quantiles import DEFAULT_HOT_THRESHOLD, approx_quantiles, exact_quantiles
+from cardlens.operators.quantiles import approx_quantiles, exact_quantiles
 
 KEY = "card_id"
 
@@ -44,12 +44,11 @@ def _long(X: DataFrame, features) -> DataFrame:
 
 
 def fit_clip_bounds(X: DataFrame, features, quantiles=(0.01, 0.99), exact: bool = True,
-                    hot_threshold: int = DEFAULT_HOT_THRESHOLD, accuracy: int = 10_000
-                    ) -> dict[str, tuple[float, float]]:
+                    accuracy: int = 10_000) -> dict[str, tuple[float, float]]:
     """Per feature the (low, high) percentiles over all cards, linearly interpolated."""
     long = _long(X, features)
     if exact:
-        q = exact_quantiles(long, ["feature"], "value", quantiles, ["p_lo", "p_hi"], hot_threshold)
+        q = exact_quantiles(long, ["feature"], "value", quantiles, ["p_lo", "p_hi"])
     else:
         q = approx_quantiles(long, ["feature"], "value", quantiles, ["p_lo", "p_hi"], accuracy)
     got = {r["feature"]: (r["p_lo"], r["p_hi"]) for r in q.collect()}
@@ -116,8 +115,7 @@ def standardize(X: DataFrame, center: dict, scale: dict) -> DataFrame:
 
 
 def fit_model_matrix(cf: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG,
-                     exact: bool = True, hot_threshold: int = DEFAULT_HOT_THRESHOLD
-                     ) -> tuple[DataFrame, MatrixParams]:
+                     exact: bool = True) -> tuple[DataFrame, MatrixParams]:
     """Weights, then percentile clipping, then non-finite to 0, then z-scores over all cards.
 
     Returns the matrix (card_id + model features) and the fitted values. As the weights are
@@ -125,7 +123,7 @@ def fit_model_matrix(cf: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG,
     """
     features = config.model_features
     W = weight_features(cf, config)
-    bounds = fit_clip_bounds(W, features, config.clip_quantiles, exact, hot_threshold)
+    bounds = fit_clip_bounds(W, features, config.clip_quantiles, exact)
     C = sanitize_nonfinite(clip(W, bounds), features)
     center, scale = fit_standardizer(C, features)
     Z = standardize(C, center, scale)

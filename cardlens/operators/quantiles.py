@@ -1,164 +1,60 @@
-"""Exact and approximate grouped quantiles that stay bounded when one group is huge.
+"""Exact and approximate grouped quantiles.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer.
-That is fine for a card with a few thousand transactions, but not for a corporate fleet card
-holding a tenth of all rows, nor for a cluster holding millions of cards. ``exact_quantiles``
-therefore splits the groups:
-
-* groups with at most ``hot_threshold`` values use the built-in exact ``percentile``;
-* larger ("hot") groups, whose number is at most rows / ``hot_threshold`` and is checked before
-  anything is broadcast, are answered by bracketing: a mergeable ``percentile_approx`` sketch
-  brackets each wanted rank, an algebraic count gives the exact number of values below the
-  bracket, and only the values inside the bracket (a small, fixed fraction of the group) are
-  ranked exactly.
-
-Both paths interpolate linearly between the two nearest ranks, as Spark's ``percentile`` and
-NumPy's default method do: position q * (n - 1).
+Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer, and
+a ranking window keeps a whole group in one task. ``exact_quantiles`` does neither, whatever the
+size of a group: equal values are counted first, the counted values are sorted over all partitions
+by group and value, and the counts of whole partitions then tell each value its ranks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_HOT_THRESHOLD = 200_000
-MAX_HOT_GROUPS = 50_000
-_SKETCH_ACCURACY = 20_000
-
 
-def _interpolate(position: float, low_value: float, high_value: float) -> float:
-    lo, hi = math.floor(position), math.ceil(position)
-    if lo == hi:
-        return low_value
-    return (hi - position) * low_value + (position - lo) * high_value
+from cardlens.session import cut_lineage
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: Sequence[float],
-                    names: Sequence[str], hot_threshold: int = DEFAULT_HOT_THRESHOLD) -> DataFrame:
-    """Per group of ``keys``, the exact, linearly interpolated quantiles of ``value``.
+                    names: Sequence[str]) -> DataFrame:
+    """Per group of ``keys``, the exact quantiles of ``value``.
 
-    NULL and NaN values are ignored. Returns ``keys`` + one double column per name; a group with
-    no value has no row.
+    They interpolate linearly between the two nearest ranks around position q * (n - 1), as
+    Spark's ``percentile`` and NumPy's default method do. NULL and NaN values are ignored. Returns
+    ``keys`` + one double column per name; a group with no value has no row, and NULL keys form a
+    group like others.
     """
-    keys = list(keys)
-    if not keys:
-        out = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, quantiles, names,
-                              hot_threshold)
-        return out.drop("_all")
-    qs = [float(q) for q in quantiles]
-    vals = (df.select(*keys, F.col(value).cast("double").alias("_v"))
-            .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot_rows = sizes.where(F.col("_n") > hot_threshold).limit(MAX_HOT_GROUPS + 1).collect()
-    if len(hot_rows) > MAX_HOT_GROUPS:
-        raise ValueError(
-            f"More than {MAX_HOT_GROUPS} groups exceed {hot_threshold} values; "
-            "raise hot_threshold so that the hot-group list stays small")
-
-    def cold(part: DataFrame) -> DataFrame:
-        p = F.percentile(F.col("_v"), F.array(*[F.lit(q) for q in qs]))
-        return (part.groupBy(*keys).agg(p.alias("_p"))
-                .select(*keys, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)]))
-
-    if not hot_rows:
-        return cold(vals)
-
-    key_schema = T.StructType([df.schema[k] for k in keys] + [T.StructField("_n", T.LongType())])
-    hot = df.sparkSession.createDataFrame([tuple(r) for r in hot_rows], key_schema)
-    # The hot-group list is bounded by MAX_HOT_GROUPS rows, checked above.
-    cold_part = vals.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
-    hot_vals = vals.join(F.broadcast(hot.select(*keys)), keys, "left_semi")
-    hot_result = _hot_quantiles(hot_vals, hot, keys, qs, names)
-    return cold(cold_part).unionByName(hot_result)
-
-
-def _hot_quantiles(vals: DataFrame, hot: DataFrame, keys: list[str], qs: list[float],
-                   names: Sequence[str]) -> DataFrame:
-    spark = vals.sparkSession
-    eps = 1.0 / _SKETCH_ACCURACY
-    margin = 5 * eps
-    bracket_q: list[float] = []
-    for q in qs:
-        bracket_q += [max(0.0, q - margin), min(1.0, q + margin)]
-    sketch = F.percentile_approx("_v", bracket_q, _SKETCH_ACCURACY)
-    bounds = vals.groupBy(*keys).agg(sketch.alias("_b"))
-    lo_hi = [(F.col("_b")[2 * i], F.col("_b")[2 * i + 1]) for i in range(len(qs))]
-    # One row per hot group; the group list is bounded, so the bounds are too.
-    bounds_b = F.broadcast(bounds)
-    joined = vals.join(bounds_b, keys, "inner")
-    counts = joined.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.sum((F.col("_v") < lo).cast("long")).alias(f"_below{i}") for i, (lo, _) in
-          enumerate(lo_hi)],
-        *[F.sum(((F.col("_v") >= lo) & (F.col("_v") <= hi)).cast("long")).alias(f"_in{i}")
-          for i, (lo, hi) in enumerate(lo_hi)],
-    ).collect()
-
-    # Ranks wanted inside each bracket; a bracket that misses its rank falls back to ranking
-    # the whole group (the sketch's error bound makes that a safety net, not a path).
-    wanted: dict[tuple, list] = {}
-    fallback: list[tuple] = []
-    for r in counts:
-        key = tuple(r[k] for k in keys)
-        n = r["_n"]
-        for i, q in enumerate(qs):
-            pos = q * (n - 1)
-            below, inside = r[f"_below{i}"], r[f"_in{i}"]
-            lo_rank, hi_rank = math.floor(pos), math.ceil(pos)
-            if below <= lo_rank and hi_rank < below + inside:
-                wanted[key + (i,)] = [pos, lo_rank - below, hi_rank - below]
-            else:
-                fallback.append(key + (i,))
-
-    in_bracket = F.filter(
-        F.sequence(F.lit(0), F.lit(len(qs) - 1)),
-        lambda i: (F.col("_v") >= F.col("_b")[2 * i]) & (F.col("_v") <= F.col("_b")[2 * i + 1]),
-    )
-    inside_rows = joined.select(*keys, "_v", F.explode(in_bracket).alias("_qi"))
-    w = Window.partitionBy(*keys, "_qi").orderBy("_v")
-    ranked = inside_rows.withColumn("_r", F.row_number().over(w) - 1)
-    wanted_schema = T.StructType(
-        [hot.schema[k] for k in keys]
-        + [T.StructField("_qi", T.IntegerType()), T.StructField("_r", T.LongType())])
-    wanted_rows = [k[:-1] + (k[-1], rank) for k, (_, a, b) in wanted.items() for rank in {a, b}]
-    picks = spark.createDataFrame(wanted_rows, wanted_schema)
-    picked = ranked.join(F.broadcast(picks), keys + ["_qi", "_r"], "inner").collect()
-    values: dict[tuple, float] = {}
-    for r in picked:
-        values[tuple(r[k] for k in keys) + (r["_qi"], r["_r"])] = r["_v"]
-
-    if fallback:
-        wf = Window.partitionBy(*keys).orderBy("_v")
-        full = vals.withColumn("_r", F.row_number().over(wf) - 1)
-        fb_keys = {k[:-1] for k in fallback}
-        for key in fb_keys:
-            cond = F.lit(True)
-            for k, v in zip(keys, key):
-                cond = cond & (F.col(k) == F.lit(v))
-            n = next(r["_n"] for r in counts if tuple(r[k] for k in keys) == key)
-            ranks = sorted({x for q in qs for x in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
-            for r in full.where(cond & F.col("_r").isin(ranks)).collect():
-                for i in range(len(qs)):
-                    values[key + (i, r["_r"])] = r["_v"]
-            for i, q in enumerate(qs):
-                pos = q * (n - 1)
-                wanted[key + (i,)] = [pos, math.floor(pos), math.ceil(pos)]
-
-    out_rows = []
-    for r in counts:
-        key = tuple(r[k] for k in keys)
-        row = list(key)
-        for i in range(len(qs)):
-            pos, a, b = wanted[key + (i,)]
-            row.append(float(_interpolate(pos, values[key + (i, a)], values[key + (i, b)])))
-        out_rows.append(tuple(row))
-    out_schema = T.StructType([hot.schema[k] for k in keys]
-                              + [T.StructField(n, T.DoubleType()) for n in names])
-    return spark.createDataFrame(out_rows, out_schema)
+    # Structs with NULL fields are equal to each other, so joins keep the groups of NULL keys.
+    group = F.struct(*keys) if keys else F.struct(F.lit(0))
+    counted = (df.select(group.alias("group"), F.col(value).cast("double").alias("value"))
+               .where("value is not null and not isnan(value)")
+               .groupBy("group", "value").agg(F.count("*").alias("n")))
+    counted = cut_lineage(counted.repartitionByRange("group", "value")
+                          .withColumn("part", F.spark_partition_id()))
+
+    # A group has at most one row per partition here.
+    whole = Window.partitionBy("group")
+    parts = counted.groupBy("group", "part").agg(F.sum("n").alias("n")).select(
+        "group", "part", F.sum("n").over(whole).alias("size"),
+        (F.sum("n").over(whole.orderBy("part")) - F.col("n")).alias("before"))
+    ranked = counted.join(parts, ["group", "part"]).withColumn(
+        "end", F.col("before") + F.sum("n").over(
+            Window.partitionBy("group", "part").orderBy("value")))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("end")) & (rank >= F.col("end") - F.col("n")),
+                            F.col("value")))
+
+    places = [F.lit(float(q)) * (F.col("size") - 1) for q in quantiles]
+    found = ranked.groupBy("group", "size").agg(
+        *[at(F.floor(p)).alias(f"low{i}") for i, p in enumerate(places)],
+        *[at(F.ceil(p)).alias(f"high{i}") for i, p in enumerate(places)])
+    return found.select(
+        *[F.col("group")[k].alias(k) for k in keys],
+        *[F.when(F.floor(p) == F.ceil(p), F.col(f"low{i}"))
+          .otherwise((F.ceil(p) - p) * F.col(f"low{i}") + (p - F.floor(p)) * F.col(f"high{i}"))
+          .alias(name) for i, (p, name) in enumerate(zip(places, names))])
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, quantiles: Sequence[float],

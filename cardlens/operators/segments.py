@@ -22,7 +22,6 @@ from cardlens.functions.columns import decimal_text, round_half_even, sql_double
 from cardlens.operators.clustering import KMeansFit, nearest
 from cardlens.operators.preparation import MatrixParams
 from cardlens.operators.quantiles import (
-    DEFAULT_HOT_THRESHOLD,
     approx_quantiles,
     exact_quantiles,
 )
@@ -276,8 +275,7 @@ def describe_segments(assigned: DataFrame, lookup, config: SegmentationConfig =
 
 
 def cluster_profiles(assigned: DataFrame, features=PROFILE_FEATURES, keys=GROUP,
-                     exact: bool = True, hot_threshold: int = DEFAULT_HOT_THRESHOLD,
-                     accuracy: int = 10_000) -> DataFrame:
+                     exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Rounded mean and median of each profile feature per cluster, and the card count."""
     keys = list(keys)
     features = list(features)
@@ -285,7 +283,7 @@ def cluster_profiles(assigned: DataFrame, features=PROFILE_FEATURES, keys=GROUP,
                                         F.count(F.lit(1)).alias("clients_count"))
     long = assigned.unpivot([*keys, KEY], features, "feature", "value")
     if exact:
-        med = exact_quantiles(long, keys + ["feature"], "value", [0.5], ["median"], hot_threshold)
+        med = exact_quantiles(long, keys + ["feature"], "value", [0.5], ["median"])
     else:
         med = approx_quantiles(long, keys + ["feature"], "value", [0.5], ["median"], accuracy)
     wide = med.groupBy(*keys).agg(*[
