@@ -7,15 +7,16 @@ threshold, given the agreements so far, falls below a tolerance. Pairs that rema
 the 5-grams themselves.
 
 Within a band's bucket of a few texts all pairs are candidates. In a larger one, every text is
-compared with the first; while some texts are similar to none of these, the next such texts,
-four times as many each time, are compared with the whole bucket. The number of pairs in a large group of near copies
-thus grows with its size and not with its square.
+compared with the leader, the text that shares its bands with the most others: for edited copies
+that is the one closest to their common source. Texts that are not connected with the leader, be it
+through others, are then compared with all texts of the bucket that they are not connected with,
+some at a time. So no class is split, and the pairs in a large group of near copies grow with its
+size and not with its square.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from math import comb
 
 import numpy as np
@@ -38,8 +39,9 @@ STEP = 16
 TOLERANCE = 1e-5
 #: Up to this size, all pairs of a bucket are compared.
 SMALL_BUCKET = 32
-#: Texts of a larger bucket that the others are compared with at first.
-LEADERS = 1
+#: Texts apart from the leader of a larger bucket that are compared with it at first; four times as
+#: many follow each time.
+APART = 4
 
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | 1
 _SHIFTS = (mix(np.arange(1001, HASHES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -157,35 +159,58 @@ def _links(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
     return stored(both(likely, texts, "text").mapInArrow(_similar, "one long, two long"), "links")
 
 
-def _all_links(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Links between different texts that share a bucket."""
+def _all_links(nodes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between different texts that share a bucket, and the components they make."""
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("signature"), i * (2 * BAND) + 1, F.lit(2 * BAND))))
     buckets = nodes.select("node", F.explode(bands).alias("bucket"))
     shared = stored(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("size")),
                                  "bucket").where("size > 1"), "buckets")
-    members = F.collect_list("node").alias("members")
-    large = left = shared.where(F.col("size") > SMALL_BUCKET).select("bucket", "node")
-    groups = (shared.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(members)
-              .select("members", F.explode("members").alias("node")))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
     several = shared.select("node").distinct()
     texts, nodes = _texts(documents, several), nodes.join(several, "node", "left_semi")
-    found, leaders = [], LEADERS
-    while True:
-        few = (left.withColumn("place", place).where(F.col("place") <= leaders)
-               .groupBy("bucket").agg(members))
-        new = large.join(few, "bucket").select("members", "node")
-        pairs = (groups.union(new) if not found else new).select(
-            F.explode("members").alias("other"), "node").where("other != node").select(
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _links(pairs.where("other != node").select(
             F.least("other", "node").alias("one"), F.greatest("other", "node").alias("two"))
-        found.append(_links(pairs.distinct(), texts, nodes))
-        settled = (found[-1].select("one").union(found[-1].select("two"))
-                   .union(few.select(F.explode("members"))).distinct().toDF("node"))
-        left = stored(left.join(settled, "node", "left_anti"), "apart")
+            .distinct(), texts, nodes)
+
+    small = (shared.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket")
+             .agg(F.collect_list("node").alias("members"))
+             .select("members", F.explode("members").alias("node"))
+             .select("node", F.explode("members").alias("other")))
+    large = shared.where(F.col("size") > SMALL_BUCKET)
+    weights = large.groupBy("node").agg(F.sum("size").alias("weight"))
+    large = large.select("bucket", "node").join(weights, "node")
+    leaders = large.groupBy("bucket").agg(
+        F.max_by("node", F.struct("weight", "node")).alias("leader"))
+    left = large = stored(large.join(leaders, "bucket"), "large-buckets")
+    found = links(small.union(large.select("node", "leader")))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
+    count = APART
+    while True:
+        roots = components(found)
+        left = stored(
+            _with_root(_with_root(left.select("bucket", "node", "weight", "leader"), roots, "node"),
+                       roots, "leader")
+            .where("node_root != leader_root").withColumn("place", place), "apart")
         if left.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-        leaders *= 4
+            return found, roots
+        few = left.where(F.col("place") <= count).select(
+            "bucket", F.col("node").alias("other"), F.col("node_root").alias("other_root"))
+        rest = _with_root(large.join(few.select("bucket").distinct(), "bucket", "left_semi"),
+                          roots, "node")
+        apart = few.join(rest, (few["bucket"] == rest["bucket"])
+                         & (few["other_root"] != rest["node_root"]))
+        found = found.union(links(apart.select("node", "other")))
+        left = left.where(F.col("place") > count)
+        count *= 4
+
+
+def _with_root(frame: DataFrame, roots: DataFrame, column: str) -> DataFrame:
+    """Adds the root of the node in `column`, which is the node itself where it has no links."""
+    roots = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
+    return (frame.join(roots, column, "left")
+            .withColumn(f"{column}_root", F.coalesce("_root", column)).drop("_root"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -223,8 +248,7 @@ def _members(documents: DataFrame) -> DataFrame:
     members = stored(signed.join(groups, same), "members")
     nodes = (members.where("text_hash = node").select("node", "signature")
              .dropDuplicates(["node"]))
-    links = _all_links(stored(nodes, "nodes"), documents)
-    roots = components(links)
+    links, roots = _all_links(stored(nodes, "nodes"), documents)
     counts = (links.select("one").union(links.select("two")).toDF("node")
               .groupBy("node").agg(F.count("*").alias("n_links")))
     return (members.select("doc_id", "text_hash", "node")

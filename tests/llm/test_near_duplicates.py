@@ -3,6 +3,9 @@
 import random
 import re
 
+import pytest
+
+from cardlens.llm import near_duplicates as module
 from cardlens.llm.near_duplicates import components, least_agreements, near_duplicates
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -32,7 +35,9 @@ def classes(rows):
     return sorted((doc, least[find(i)]) for i, (doc, _) in enumerate(rows))
 
 
-def test_equals_all_pairs(spark):
+@pytest.mark.parametrize("small_bucket", [3, module.SMALL_BUCKET])
+def test_equals_all_pairs(spark, monkeypatch, small_bucket):
+    monkeypatch.setattr(module, "SMALL_BUCKET", small_bucket)
     rng = random.Random(6)
     text = lambda n: [rng.choice("abcdefgh") + rng.choice("aeiou") + str(rng.randrange(30))
                       for _ in range(n)]
@@ -44,6 +49,10 @@ def test_equals_all_pairs(spark):
             for _ in range(edits):
                 own[rng.randrange(length)] = "edit" + str(rng.randrange(1000))
             rows.append(" ".join(own))
+    drifting = text(300)
+    for _ in range(50):  # the last version is similar to the first only through others
+        drifting[rng.randrange(300)] = "edit" + str(rng.randrange(1000))
+        rows.append(" ".join(drifting))
     common = " ".join(text(60))
     rows += [common + " " + " ".join(text(100)) for _ in range(40)]
     rows += [" ".join(text(rng.randint(5, 300))) for _ in range(60)]
