@@ -39,9 +39,10 @@ STEP = 16
 TOLERANCE = 1e-5
 #: Up to this size, all pairs of a bucket are compared.
 SMALL_BUCKET = 32
-#: Texts apart from the leader of a larger bucket that are compared with it at first; four times as
-#: many follow each time.
-APART = 4
+#: Texts apart from the leader of a larger bucket that are compared with it at first, and how many
+#: times as many follow each time.
+APART = 8
+GROWTH = 32
 
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | 1
 _SHIFTS = (mix(np.arange(1001, HASHES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -196,14 +197,19 @@ def _all_links(nodes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataF
         if left.isEmpty():
             return found, roots
         few = left.where(F.col("place") <= count).select(
-            "bucket", F.col("node").alias("other"), F.col("node_root").alias("other_root"))
-        rest = _with_root(large.join(few.select("bucket").distinct(), "bucket", "left_semi"),
-                          roots, "node")
+            "bucket", F.col("node").alias("other"), F.col("node_root").alias("other_root"),
+            F.struct(-F.col("weight"), "node").alias("other_order"))
+        rest = _with_root(_with_root(
+            large.join(few.select("bucket").distinct(), "bucket", "left_semi"),
+            roots, "node"), roots, "leader").withColumn("order", F.struct(-F.col("weight"), "node"))
+        # Of two texts apart from the leader, the first is compared with the second only.
         apart = few.join(rest, (few["bucket"] == rest["bucket"])
-                         & (few["other_root"] != rest["node_root"]))
+                         & (few["other_root"] != rest["node_root"])
+                         & ((rest["node_root"] == rest["leader_root"])
+                            | (rest["order"] > few["other_order"])))
         found = found.union(links(apart.select("node", "other")))
         left = left.where(F.col("place") > count)
-        count *= 4
+        count *= GROWTH
 
 
 def _with_root(frame: DataFrame, roots: DataFrame, column: str) -> DataFrame:
