@@ -27,7 +27,12 @@ TRANSACTION_COLUMNS: tuple[str, ...] = tuple(n for n, _ in TRANSACTION_SCHEMA)
 
 def read_parquet_tree(spark: SparkSession, path: str) -> DataFrame:
     """Every Parquet file under ``path`` (a file or a folder tree); a clear error when the path
-    or its files are missing or unreadable."""
+    or its files are missing or unreadable.
+
+    Times in nanoseconds, as pandas writes them, come as whole numbers. The session setting for
+    this stays on, as Spark needs it again when it reads the rows.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     try:
         return (spark.read.option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.parquet").parquet(path))
@@ -48,6 +53,10 @@ def _typed(df: DataFrame, name: str, spark_type: str) -> Column:
     if spark_type == "timestamp_ntz":
         if isinstance(src, T.StringType):
             return parse_timestamp_text(c)
+        if isinstance(src, T.LongType):  # nanoseconds since 1970
+            seconds = F.floor(c / F.lit(1000)).cast("decimal(18,0)") / F.lit(1_000_000)
+            return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
+                secs=seconds.cast("decimal(18,6)"))
         return c.cast("timestamp_ntz")
     if spark_type == "double":
         return nan_to_null(c.cast("double") if isinstance(src, T.NumericType) else

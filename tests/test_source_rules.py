@@ -1,5 +1,8 @@
 """Rules for single values and plans: times without a zone, category codes, amount filter."""
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from cardlens.operators.clustering import KMeansFit, k_sweep
 from cardlens.operators.preparation import MatrixParams, apply_model_matrix
 from cardlens.operators.segments import collect_models, model_from_fit, models_table
 from cardlens.plans import tables
+from cardlens.sources.transactions import load_transactions
 
 
 @pytest.fixture
@@ -28,6 +32,22 @@ def test_wall_clock_times_ignore_the_session_zone(spark, summer_time_zone):
     assert tuple(days.select(whole_days_between("a", "b"), whole_days_between("a", "c")).first()) == (1, 0)
 
 
+def test_nanosecond_times_load_like_microseconds(spark, sf001, tmp_path, summer_time_zone):
+    rows = pq.read_table(f"{sf001}/card_txns.parquet").slice(0, 500)
+    at = rows.column_names.index("transaction_timestamp")
+    times = rows["transaction_timestamp"].to_pandas().astype("datetime64[us]")
+    times[0] = pd.Timestamp("1969-12-31 23:59:59.999999")
+    times[1] = pd.Timestamp("2024-03-31 02:30:00.123457")
+    times[2] = None
+    for unit in ("us", "ns"):
+        column = pa.array(times, pa.timestamp("us")).cast(pa.timestamp(unit))
+        pq.write_table(rows.set_column(at, "transaction_timestamp", column),
+                       tmp_path / f"{unit}.parquet", version="2.6")
+    micro, nano = (load_transactions(spark, str(tmp_path / f"{u}.parquet")) for u in ("us", "ns"))
+    assert nano.schema == micro.schema
+    assert nano.exceptAll(micro).isEmpty() and micro.exceptAll(nano).isEmpty()
+
+
 def test_only_numbers_are_category_codes(spark):
     texts = ["5541", " 5541", "5541.0", "5541d", "5541f", "0x15A5p0", "5541.5", "", None, "NaN"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(mcc_code("t")).collect()
