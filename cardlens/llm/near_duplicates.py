@@ -10,8 +10,11 @@ Within a band's bucket of a few texts all pairs are candidates. In a larger one,
 compared with the leader, the text that shares its bands with the most others: for edited copies
 that is the one closest to their common source. Texts that are not connected with the leader, be it
 through others, are then compared with all texts of the bucket that they are not connected with,
-some at a time. So no class is split, and the pairs in a large group of near copies grow with its
-size and not with its square.
+some at a time. So no class is split, though not every link within a class is found.
+
+The links of each text are therefore counted once the classes are known: all texts of a class are
+compared with each other on their 5-grams. They are dealt into blocks, and each pair of blocks is
+compared in one task that returns a number for each text and no pairs.
 """
 
 from __future__ import annotations
@@ -43,6 +46,11 @@ SMALL_BUCKET = 32
 #: times as many follow each time.
 APART = 8
 GROWTH = 32
+#: Texts, and bytes of text, in a block of a class whose links are counted, on average.
+BLOCK_TEXTS = 256
+BLOCK_BYTES = 2 << 20
+#: Word grams that are compared at once.
+BLOCK_GRAMS = 4096
 
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | 1
 _SHIFTS = (mix(np.arange(1001, HASHES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -160,8 +168,8 @@ def _links(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
     return stored(both(likely, texts, "text").mapInArrow(_similar, "one long, two long"), "links")
 
 
-def _all_links(nodes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links between different texts that share a bucket, and the components they make."""
+def _connected(nodes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The components that similar texts make, and the texts of all nodes that share a bucket."""
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.substring(F.col("signature"), i * (2 * BAND) + 1, F.lit(2 * BAND))))
     buckets = nodes.select("node", F.explode(bands).alias("bucket"))
@@ -195,7 +203,7 @@ def _all_links(nodes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataF
                        roots, "leader")
             .where("node_root != leader_root").withColumn("place", place), "apart")
         if left.isEmpty():
-            return found, roots
+            return roots, texts
         few = left.where(F.col("place") <= count).select(
             "bucket", F.col("node").alias("other"), F.col("node_root").alias("other_root"),
             F.struct(-F.col("weight"), "node").alias("other_order"))
@@ -243,8 +251,58 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _members(documents: DataFrame) -> DataFrame:
-    """doc_id, text_hash and n_links of every document, and the root node of its class."""
+def _count_similar(table: pa.Table) -> pa.Table:
+    """For each text of two blocks, the similar ones in the other block, or in its own if only one."""
+    grams, rows, n = [], [], 0
+    for batch in text_slices(table.select(["text"]).to_batches()):
+        own, begins, _ = _grams(batch.column("text"))
+        for part in np.split(own, begins[1:]):
+            grams.append(np.unique(part))
+            rows.append(np.full(len(grams[-1]), n))
+            n += 1
+    sizes = np.array([len(g) for g in grams])
+    _, which, texts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    shared = texts > 1
+    left = shared[which]
+    which, rows = (np.cumsum(shared) - 1)[which[left]], np.concatenate(rows)[left]
+    order = np.argsort(which, kind="stable")
+    which, rows = which[order], rows[order]
+    both = np.zeros((n, n))
+    for low in range(0, int(shared.sum()), BLOCK_GRAMS):
+        part = slice(*np.searchsorted(which, (low, low + BLOCK_GRAMS)))
+        holds = np.zeros((n, BLOCK_GRAMS), np.float32)
+        holds[rows[part], which[part] - low] = 1
+        both += holds @ holds.T
+    similar = both >= SIMILARITY * (sizes[:, None] + sizes - both)
+    blocks = table["block"].to_numpy()
+    if table["low"][0] == table["high"][0]:
+        np.fill_diagonal(similar, False)
+    else:
+        similar &= blocks[:, None] != blocks
+    return pa.table({"node": table["node"], "n_links": pa.array(similar.sum(1), pa.int64())})
+
+
+def _link_counts(roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """node and n_links, the similar texts in its component, for every node of a component."""
+    members = roots.union(roots.select("root", "root").distinct())
+    members = stored(members.join(texts, "node"), "linked-texts")
+    sizes = members.groupBy("root").agg(
+        F.count("*").alias("size"), F.sum(F.octet_length("text")).alias("bytes"))
+    members = members.join(sizes, "root")
+    blocks = F.greatest(F.ceil(F.col("size") / BLOCK_TEXTS),
+                        F.ceil(F.coalesce("bytes", F.lit(0)) / BLOCK_BYTES))
+    counts = (members.where("size > 2").withColumn("blocks", blocks)
+              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select("root", F.least("block", "other").alias("low"),
+                      F.greatest("block", "other").alias("high"), "block", "node", "text")
+              .groupBy("root", "low", "high").applyInArrow(_count_similar, "node long, n_links long")
+              .groupBy("node").agg(F.sum("n_links").alias("n_links")))
+    return counts.union(members.where("size = 2").select("node", F.lit(1).cast("long")))
+
+
+def _members(documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """doc_id, text_hash, node and root of every document, and what `_connected` returns."""
     documents = documents.select("doc_id", "text")
     signed = stored(signatures(documents), "signatures")
     # Copies are one node: the least hash of their texts.
@@ -254,20 +312,16 @@ def _members(documents: DataFrame) -> DataFrame:
     members = stored(signed.join(groups, same), "members")
     nodes = (members.where("text_hash = node").select("node", "signature")
              .dropDuplicates(["node"]))
-    links, roots = _all_links(stored(nodes, "nodes"), documents)
-    counts = (links.select("one").union(links.select("two")).toDF("node")
-              .groupBy("node").agg(F.count("*").alias("n_links")))
-    return (members.select("doc_id", "text_hash", "node")
-               .join(roots, "node", "left").join(counts, "node", "left")
-               .select("doc_id", "text_hash", F.coalesce("root", "node").alias("root"),
-                       F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    roots, texts = _connected(stored(nodes, "nodes"), documents)
+    return _with_root(members.select("doc_id", "text_hash", "node"), roots, "node").select(
+        "doc_id", "text_hash", "node", F.col("node_root").alias("root")), roots, texts
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per row of `documents`: doc_id, text_hash, class_id and n_links.
 
     `class_id` is the least doc_id of the documents that are copies or similar, directly or
-    through others; `n_links` counts the different texts that a document was found similar to.
+    through others; `n_links` counts the different texts of its class that a document is similar to.
     `text_hash` is Spark's xxhash64 of the text.
 
     Takes doc_id and text; other columns are ignored. Upper and lower case and everything between
@@ -276,9 +330,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nulls and to empty texts. Rows that repeat a doc_id are documents like others. The class of
     documents that all have a null doc_id is null.
     """
-    members = _members(documents)
+    members, roots, texts = _members(documents)
     classes = members.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return members.join(classes, "root").select("doc_id", "text_hash", "class_id", "n_links")
+    counts = stored(_link_counts(roots, texts), "link-counts")
+    return members.join(classes, "root").join(counts, "node", "left").select(
+        "doc_id", "text_hash", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -286,7 +342,7 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Classes are those of `near_duplicates`; a class without any doc_id keeps a row too.
     """
-    members = stored(_members(documents), "classes")
+    members = stored(_members(documents)[0], "classes")
     first = members.groupBy("root").agg(F.min(F.struct(
         F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
     kept = matching_rows(documents, first.select("first.*"), "left_semi")

@@ -65,6 +65,25 @@ def test_equals_all_pairs(spark, monkeypatch, small_bucket):
     assert sorted((r.doc_id, r.class_id) for r in got) == classes(rows)
 
 
+@pytest.mark.parametrize("size, block", [(32, 256), (33, 256), (90, 20)])
+def test_links_are_all_similar_texts(spark, monkeypatch, size, block):
+    monkeypatch.setattr(module, "BLOCK_TEXTS", block)
+    rng = random.Random(size)
+    base, rows = [f"word{rng.randrange(900)}" for _ in range(200)], []
+    for i in range(size):  # some pairs are a little less similar than needed
+        own = list(base)
+        for _ in range(rng.randint(1, 4)):
+            own[rng.randrange(200)] = f"edit{i}"
+        rows.append((i, " ".join(own)))
+    rows += [(size, rows[0][1]), (size + 1, "two of a kind " * 9 + "a"), (size + 2, "two of a kind " * 9),
+             (size + 3, "alone")]
+    texts = {t: grams(t) for _, t in rows}
+    expected = {i: sum(len(texts[t] & g) >= 0.8 * len(texts[t] | g) for g in texts.values()) - 1
+                for i, t in rows}
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_links for r in got} == expected
+
+
 def test_empty_table_and_null_ids(spark):
     frame = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (3, "a b c d")],
                                   "doc_id long, text string")
