@@ -6,8 +6,8 @@ a generator proposes every stretch of digit groups that could be a number, overl
 Boosted trees score the proposals by format and context, and those above a threshold set for each
 kind are kept, the best first.
 
-The trees learn from the texts: plain cases of a sample are put side by side, which gives runs
-whose true parts are known.
+The trees learn from the texts: plain cases from all of them, at most a fixed number of different
+ones of each kind, are put side by side, which gives runs whose true parts are known.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.boosting import BoostedTrees
+from cardlens.llm.tables import stored
 from cardlens.llm.textarrays import text_slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the trees learn from, at most about so many, and the runs made of their spans.
-SAMPLE_DOCUMENTS = 20_000
+#: Different plain cases of each kind that the trees learn from, at most, and the runs made of them.
+TRAINING_CASES = 3_000
 TRAINING_RUNS = 3_000
 #: Share of right choices that the threshold of each kind must reach on runs held back.
 PRECISION = 0.99
@@ -133,9 +134,11 @@ class SpanModel:
         """`numbers` has kind and text of plain spans."""
         choose = random.Random(seed)
         rows, labels, kinds, held = [], [], [], []
+        cases = [[n for n in numbers if n[0] == k] for k in KINDS]
+        cases = [c for c in cases if c]
         for i in range(TRAINING_RUNS):
             text, truth = "", set()
-            for kind, own in (choose.choice(numbers) for _ in range(choose.randint(1, 3))):
+            for kind, own in (choose.choice(choose.choice(cases)) for _ in range(choose.randint(1, 3))):
                 text += choose.choice((" ", " ", "-", "  ")) if text else ""
                 truth.add(Span(kind, len(text), len(text) + len(own)))
                 text += own
@@ -180,22 +183,20 @@ def _spans(text: str, model: SpanModel | None) -> tuple[list[Span], list[Span]]:
 
 
 def fit_model(documents: DataFrame) -> SpanModel | None:
-    """Learns from the plain spans of a sample of the documents; None where it has no numbers."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
-
+    """Learns from the plain spans of all documents; None where these have no numbers."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = [(s.kind, text[s.start:s.end]) for text in batch.column("text").to_pylist()
-                     for s in plain_spans(text or "")[0] if s.kind != "email"]
+            found = {(s.kind, text[s.start:s.end]) for text in batch.column("text").to_pylist()
+                     for s in plain_spans(text or "")[0] if s.kind != "email"}
             yield pa.record_batch([pa.array([f[i] for f in found], pa.string())
                                    for i in (0, 1)], ["kind", "number"])
 
-    # A hash of the text, not of the id, so that copies do not weigh more.
-    sample = documents.select("text").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    numbers = (sample.mapInArrow(read, "kind string, number string").distinct()
-               .orderBy(F.xxhash64("number")).limit(TRAINING_RUNS).collect())
-    return SpanModel([(r.kind, r.number) for r in numbers]) if numbers else None
+    numbers = stored(documents.select("text").mapInArrow(read, "kind string, number string")
+                     .distinct(), "plain-numbers")
+    # The order is that of a hash, so the choice is random but the same each time.
+    chosen = [(r.kind, r.number) for kind in KINDS for r in numbers.where(F.col("kind") == kind)
+              .orderBy(F.xxhash64("number"), "number").limit(TRAINING_CASES).collect()]
+    return SpanModel(chosen) if chosen else None
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

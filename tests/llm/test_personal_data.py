@@ -3,7 +3,8 @@
 import random
 import re
 
-from cardlens.llm.personal_data import KINDS, find_personal_data, plain_spans, redact
+from cardlens.llm.personal_data import (
+    KINDS, find_personal_data, fit_model, plain_spans, redact)
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -76,6 +77,18 @@ def test_numbers_side_by_side_are_found_and_redacted(spark):
             (2001, ""), (2001, "version 3.0, clause 12")} <= texts
 
 
+def test_rare_numbers_are_learned_from(spark):
+    rng = random.Random(5)
+    rows = [(-1 - i, f"call {phone(rng)} or pay with {card(rng)} today") for i in range(6)]
+    beside = f"x {phone(rng)} {card(rng)} y"
+    docs = (spark.range(400_000).selectExpr("id as doc_id", "concat('page ', id) as text")
+            .union(spark.createDataFrame(rows, "doc_id long, text string")))
+    model = fit_model(docs)
+    assert model is not None
+    plain, failed = plain_spans(beside)
+    assert {s.kind for s in model.choose(beside, failed, plain)} == {"phone", "card"}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(docs).count() == 0 and redact(docs).count() == 0
