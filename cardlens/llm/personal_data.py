@@ -1,13 +1,15 @@
 """Finds e-mail addresses, IP addresses, card numbers and phone numbers in texts.
 
-Strict patterns find plain cases. They take the longest run of digits and separators, so a number
-that stands right beside another one fails their checks and is lost. Within the runs that failed,
-a generator proposes every stretch of digit groups that could be a number, overlapping ones too.
-Boosted trees score the proposals by format and context, and those above a threshold set for each
-kind are kept, the best first.
-
-The trees learn from the texts: plain cases from all of them, at most a fixed number of different
-ones of each kind, are put side by side, which gives runs whose true parts are known.
+Strict patterns find plain cases. They miss numbers that stand right beside others, numbers in
+national or unusual formats, and addresses that are spelled out. So a generator proposes every
+stretch of digit groups in a text that could be a number, overlapping ones too, and whatever reads
+like a spelled-out address. Boosted trees score the proposals by format and context, and those above
+a threshold set for each kind are kept, the best first.
+
+The trees learn from the plain cases of all texts, at most a fixed number of different ones of each
+kind, and from invented ones where a kind is rare. These are put side by side or written in other
+formats, which gives texts whose true parts are known. Proposals in ordinary text are the
+counterexamples, unless they have a format that personal data is written in.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: Different plain cases of each kind that the trees learn from, at most, and the runs made of them.
 TRAINING_CASES = 3_000
 TRAINING_RUNS = 3_000
+#: Invented cases make up for a kind with fewer plain ones.
+LEAST_CASES = 200
 #: Share of right choices that the threshold of each kind must reach on runs held back.
 PRECISION = 0.99
 
@@ -40,7 +44,20 @@ _EMAIL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvw
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_GROUP = re.compile(r"\+?[0-9]+")
+_GROUP = re.compile(r"\+?\(?([0-9]+)")
+_RUN = re.compile(r"\+?\(?[0-9]++(?:[^\w\n]{1,3}+[0-9]++)++|[0-9]{10,}+")
+_SPELLED = re.compile(
+    r"(?<![\w.%+-])([A-Za-z0-9._%+-]{1,64}+)(\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|\sat\s|\s?@\s?)"
+    r"([A-Za-z0-9-]{1,63}+(?:(?:\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|\sdot\s|\s\.\s|\.)"
+    r"[A-Za-z0-9-]{1,63}+){1,5})", re.I)
+#: Ways to write the @ and the dots of an address, and the groups of a phone or card number.
+_AT_DOT = ((" at ", " dot "), (" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", " (dot) "),
+           ("(at)", "(dot)"), (" (at) ", "."), ("(at)", "."), ("[at]", "."), (" [at] ", "."),
+           (" AT ", " DOT "), (" @ ", "."), (" @ ", " . "))
+_PHONES = ("(999) 999-9999", "(999) 999 9999", "999-999-9999", "999.999.9999", "999 999 9999",
+           "1-999-999-9999", "099 9999 9999", "0999 9999999", "0999/9999999", "099-9999-9999",
+           "09 99 99 99 99", "0049 99 99999999", "(099) 9999 9999", "09999 999999")
+_CARD_SEPARATORS = (".", "/", " - ", "  ", "_", " ", "-")
 _CONTEXT = re.compile(r"card|visa|tel|phone|call|fax|mobil|ip|host|server", re.I)
 _SPAN = "array<struct<kind: string, start: int, end: int>>"
 
@@ -100,53 +117,138 @@ def plain_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind))), failed
 
 
-def _proposals(text: str, start: int, end: int) -> Iterator[Span]:
+def _numbers(text: str, start: int, end: int) -> Iterator[Span]:
     """Every stretch of whole digit groups with 4 to 19 digits, once for each possible kind."""
-    groups = [m.span() for m in _GROUP.finditer(text, start, end)]
-    for i, (first, _) in enumerate(groups):
+    groups = [(*m.span(), m.end() - m.start(1)) for m in _GROUP.finditer(text, start, end)]
+    for i, (first, *_) in enumerate(groups):
         digits = 0
-        for low, high in groups[i:i + 19]:
-            digits += high - low - (text[low] == "+")
+        for n, (_, high, size) in enumerate(groups[i:i + 19], 1):
+            digits += size
             if digits > 19:
                 break
-            part = text[first:high]
-            if _IP.fullmatch(part) and _is_ip(part):
-                yield Span("ip", first, high)
-            if digits >= 14 and part[0] != "+":
+            if n == 4:
+                parts = re.split("[^0-9]+", text[first:high])
+                if text.count(".", first, high) == 3 and _is_ip(".".join(parts)):
+                    yield Span("ip", first, high)
+            if digits >= 14 and text[first] not in "+(":
                 yield Span("card", first, high)
             if 10 <= digits <= 15:
                 yield Span("phone", first, high)
 
 
+def _proposals(text: str, runs: list[tuple[int, int]] = ()) -> list[Span]:
+    """All that could be personal data in the text; `runs` are looked through for numbers too."""
+    runs = [*runs, *(m.span() for m in _RUN.finditer(text))]
+    spans = [Span("email", *m.span()) for m in _SPELLED.finditer(text)]
+    return list(dict.fromkeys(spans + [s for run in runs for s in _numbers(text, *run)]))
+
+
+def _format(text: str, span: Span) -> tuple:
+    """What is left of a proposal without its own letters and digits, and whether it stands alone."""
+    part = text[span.start:span.end]
+    if span.kind == "email":
+        return tuple(re.findall(r"\W*\b(?:at|dot)\b\W*|\W+", part[len(_SPELLED.fullmatch(part)[1]):].lower()))
+    beside = text[max(0, span.start - 1):span.start] + text[span.end:span.end + 1]
+    return re.sub("[0-9]", "9", part), any(map(str.isalnum, beside))
+
+
 def _features(text: str, span: Span) -> list[int]:
     part = text[span.start:span.end]
+    before, after = text[max(0, span.start - 3):span.start], text[span.end:span.end + 3]
+    signs = [part.count(c) for c in "+ .-()/_[]"]
+    beside = [before[-1:].isalnum(), after[:1].isalnum(), bool(re.search("[0-9]", before)),
+              bool(re.search("[0-9]", after))]
+    if span.kind == "email":
+        name, at, host = _SPELLED.fullmatch(part).groups()
+        dots = len(re.findall(r"\bdot\b", host, re.I))
+        return [0, len(at), "@" in at, dots, len(re.findall(r"[\w-]+", host)) - dots,
+                len(re.findall("[A-Za-z0-9-]*$", host)[0]), len(name), not name.isalpha(),
+                *signs, *beside, 0]
     sizes = [len(g) for g in re.findall("[0-9]+", part)]
     words = _CONTEXT.findall(text[max(0, span.start - 24):span.start])
     return [KINDS.index(span.kind), sum(sizes), len(sizes), min(sizes), max(sizes), sizes[0],
-            sizes[-1], _luhn(_digits(part)), part[0] == "+", part.count("+"), part.count(" "),
-            part.count("."), part.count("-"), part.count("("), part.count(")"), len(words)]
+            sizes[-1], _luhn(_digits(part)), *signs, *beside, len(words)]
+
+
+def _invented(kind: str, choose: random.Random) -> str:
+    """A plain case of the kind that belongs to nobody in particular."""
+    def some(characters: str, n: int) -> str:
+        return "".join(choose.choices(characters, k=n))
+
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    if kind == "email":
+        return (some(letters, choose.randint(2, 9)) + choose.choice(("", ".", "_", "7"))
+                + some(letters, choose.randint(1, 9)) + "@" + some(letters, choose.randint(3, 12))
+                + choose.choice((".com", ".org", ".net", ".de", ".co.uk")))
+    if kind == "ip":
+        return ".".join(str(choose.randrange(256)) for _ in range(4))
+    if kind == "card":
+        body = choose.choice("3456") + some("0123456789", 14)
+        return next(body + d for d in "0123456789" if _luhn(body + d))
+    return f"+{choose.randint(1, 99)} {some('123456789', 3)} {some('0123456789', 3)} {some('0123456789', 4)}"
+
+
+def _rewritten(kind: str, own: str, choose: random.Random) -> str:
+    """The plain case in a format that the strict patterns do not know."""
+    if kind == "email":
+        at, dot = choose.choice(_AT_DOT)
+        name, host = own.split("@", 1)
+        return name + at + host.replace(".", dot)
+    if kind == "ip":
+        return own.replace(".", choose.choice(("[.]", " . ", "(.)")))
+    digits = _digits(own)
+    if kind == "card":
+        return choose.choice(_CARD_SEPARATORS).join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    rest = iter(digits[::-1] * 2)
+    return "".join(next(rest) if c == "9" else c for c in choose.choice(_PHONES))
 
 
 class SpanModel:
-    """Scores proposals; fitted on plain spans put side by side."""
+    """Scores proposals; fitted on plain spans put side by side or rewritten, and ordinary text."""
 
-    def __init__(self, numbers: list[tuple[str, str]], seed: int = 11):
-        """`numbers` has kind and text of plain spans."""
+    def __init__(self, cases: list[tuple[str, str]], ordinary: list[str], seed: int = 11):
+        """`cases` has kind and text of plain spans, `ordinary` has text around other proposals."""
         choose = random.Random(seed)
-        rows, labels, kinds, held = [], [], [], []
-        cases = [[n for n in numbers if n[0] == k] for k in KINDS]
-        cases = [c for c in cases if c]
+        of = {k: [own for kind, own in cases if kind == k] for k in KINDS}
+        for kind, own in of.items():
+            own += [_invented(kind, choose) for _ in range(LEAST_CASES - len(own))]
+        rows, labels, kinds, held, formats = [], [], [], [], set()
+
+        def learn(text: str, truth: set[Span], i: int) -> None:
+            for span in _proposals(text, [(0, len(text))] if truth else []):
+                if not truth and (span.kind, _format(text, span)) in formats:
+                    continue
+                if span in truth:
+                    formats.add((span.kind, _format(text, span)))
+                rows.append(_features(text, span))
+                labels.append(span in truth)
+                kinds.append(span.kind)
+                held.append(i % 4 == 0)
+
         for i in range(TRAINING_RUNS):
             text, truth = "", set()
-            for kind, own in (choose.choice(choose.choice(cases)) for _ in range(choose.randint(1, 3))):
+            for _ in range(choose.randint(1, 3)):
+                kind = choose.choice(KINDS[1:])
+                own = choose.choice(of[kind])
                 text += choose.choice((" ", " ", "-", "  ")) if text else ""
                 truth.add(Span(kind, len(text), len(text) + len(own)))
                 text += own
-            for span in _proposals(text, 0, len(text)):
-                rows.append(_features(text, span))
-                labels.append(span in truth)
-                kinds.append(span.kind)
-                held.append(i % 4 == 0)
+            learn(text, truth, i)
+            kind = choose.choice(KINDS)
+            own = _rewritten(kind, choose.choice(of[kind]), choose)
+            text = choose.choice(("", "to: ", "call ", "; ", "(")) + own
+            learn(text + choose.choice(("", ".", ", or", " now")),
+                  {Span(kind, len(text) - len(own), len(text))}, i)
+        # Hosts named in a sentence and digits within a token are not personal.
+        ordinary = list(ordinary)
+        for _ in range(LEAST_CASES):
+            name, host = _invented("email", choose).split("@")
+            digits = _digits(_invented(choose.choice(("card", "phone")), choose))
+            before, after = choose.choice((("", "e"), ("c", ""), ("a", "f")))
+            ordinary += [f"{name} at {host}", f" {before}{digits}{after}{digits[:3]} "
+                         if after else f" {before}{digits} "]
+        for i, text in enumerate(ordinary):
+            learn(text, set(), i)
         rows, labels, kinds, held = map(np.array, (rows, labels, kinds, held))
         self._trees = BoostedTrees(rows[~held], labels[~held].astype(float))
         scores = self._trees.predict(rows)
@@ -162,12 +264,15 @@ class SpanModel:
         return max(0.5, float(scores[order[good[-1]]])) if len(good) else 2.0
 
     def choose(self, text: str, runs: list[tuple[int, int]], taken: list[Span]) -> list[Span]:
-        """The best proposals in the runs that overlap neither each other nor `taken`."""
-        spans = list(dict.fromkeys(s for run in runs for s in _proposals(text, *run)))
+        """The best proposals that overlap neither each other nor `taken`."""
+        spans = _proposals(text, runs)
+        if not spans:
+            return []
+        spans = [s for s in spans if not any(s.start < t.end and t.start < s.end for t in taken)]
         if not spans:
             return []
         scores = self._trees.predict(np.array([_features(text, s) for s in spans]))
-        used = {i for s in taken for i in range(s.start, s.end)}
+        used = set()
         chosen = []
         for i in np.argsort(-scores, kind="stable"):
             span = spans[i]
@@ -177,26 +282,30 @@ class SpanModel:
         return chosen
 
 
-def _spans(text: str, model: SpanModel | None) -> tuple[list[Span], list[Span]]:
+def _spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
     plain, failed = plain_spans(text)
-    return plain, model.choose(text, failed, plain) if model and failed else []
+    return plain, model.choose(text, failed, plain)
 
 
-def fit_model(documents: DataFrame) -> SpanModel | None:
-    """Learns from the plain spans of all documents; None where these have no numbers."""
+def fit_model(documents: DataFrame) -> SpanModel:
+    """Learns from the plain spans of all documents and from the text around other proposals."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = {(s.kind, text[s.start:s.end]) for text in batch.column("text").to_pylist()
-                     for s in plain_spans(text or "")[0] if s.kind != "email"}
+            found = set()
+            for text in filter(None, batch.column("text").to_pylist()):
+                plain, _ = plain_spans(text)
+                found.update((s.kind, text[s.start:s.end]) for s in plain)
+                found.update(("", text[max(0, s.start - 24):s.end + 3]) for s in _proposals(text)
+                             if not any(s.start < t.end and t.start < s.end for t in plain))
             yield pa.record_batch([pa.array([f[i] for f in found], pa.string())
-                                   for i in (0, 1)], ["kind", "number"])
+                                   for i in (0, 1)], ["kind", "part"])
 
-    numbers = stored(documents.select("text").mapInArrow(read, "kind string, number string")
-                     .distinct(), "plain-numbers")
+    parts = stored(documents.select("text").mapInArrow(read, "kind string, part string")
+                   .distinct(), "plain-cases")
     # The order is that of a hash, so the choice is random but the same each time.
-    chosen = [(r.kind, r.number) for kind in KINDS for r in numbers.where(F.col("kind") == kind)
-              .orderBy(F.xxhash64("number"), "number").limit(TRAINING_CASES).collect()]
-    return SpanModel(chosen) if chosen else None
+    chosen = [(r.kind, r.part) for kind in (*KINDS, "") for r in parts.where(F.col("kind") == kind)
+              .orderBy(F.xxhash64("part"), "part").limit(TRAINING_CASES).collect()]
+    return SpanModel([c for c in chosen if c[0]], [part for kind, part in chosen if not kind])
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 
+from cardlens.llm import personal_data as module
 from cardlens.llm.personal_data import (
     KINDS, find_personal_data, fit_model, plain_spans, redact)
 
@@ -77,16 +78,28 @@ def test_numbers_side_by_side_are_found_and_redacted(spark):
             (2001, ""), (2001, "version 3.0, clause 12")} <= texts
 
 
-def test_rare_numbers_are_learned_from(spark):
+def test_other_formats_are_found(spark):
+    rows = ["ring (212) 555-0187 today", "ring 212-555-0187 today", "Tel. 030 1234 5678 abends",
+            "write to jane.roe at example dot com soon", "write to jroe [at] example [dot] org",
+            "on 2024-05-12 at noon we sold 1,250 of 3,400 units", "look at example.com for more",
+            "token 6405768150e041159052ab"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: [rows[r.doc_id][s.start:s.end] for s in r.added]
+           for r in find_personal_data(docs).collect()}
+    assert [got[i] for i in range(len(rows))] == [
+        ["(212) 555-0187"], ["212-555-0187"], ["030 1234 5678"], ["jane.roe at example dot com"],
+        ["jroe [at] example [dot] org"], [], [], []]
+
+
+def test_rare_numbers_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(module, "SpanModel", lambda cases, *_: cases)
     rng = random.Random(5)
-    rows = [(-1 - i, f"call {phone(rng)} or pay with {card(rng)} today") for i in range(6)]
-    beside = f"x {phone(rng)} {card(rng)} y"
+    numbers = [(phone(rng), card(rng)) for _ in range(6)]
     docs = (spark.range(400_000).selectExpr("id as doc_id", "concat('page ', id) as text")
-            .union(spark.createDataFrame(rows, "doc_id long, text string")))
-    model = fit_model(docs)
-    assert model is not None
-    plain, failed = plain_spans(beside)
-    assert {s.kind for s in model.choose(beside, failed, plain)} == {"phone", "card"}
+            .union(spark.createDataFrame([(-1 - i, f"call {p} or pay with {c} today")
+                                          for i, (p, c) in enumerate(numbers)],
+                                         "doc_id long, text string")))
+    assert set(fit_model(docs)) == {(k, n) for pair in numbers for k, n in zip(("phone", "card"), pair)}
 
 
 def test_empty_table(spark):
