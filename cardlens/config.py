@@ -155,7 +155,7 @@ class SegmentationConfig:
     label_rules: tuple[tuple[str, str], ...] = LABEL_RULES
     descriptions: dict[str, str] = field(default_factory=lambda: dict(SEGMENT_DESCRIPTIONS))
     default_description: str = DEFAULT_DESCRIPTION
-    card_cap: int = 25_000
+    card_cap: int | None = 25_000
     clip_quantiles: tuple[float, float] = (0.01, 0.99)
     k_values: tuple[int, ...] = tuple(range(2, 11))
     sweep_restarts: int = 5

@@ -141,12 +141,16 @@ def _top_up(tiers: DataFrame, cap: int, seed: int) -> DataFrame:
     return drawn.unionByName(extra.withColumn("drawn_by", F.lit("top_up")))
 
 
-def restrict_to_sample(clean: DataFrame, cap: int = 25_000, seed: int = 42) -> DataFrame:
+def restrict_to_sample(clean: DataFrame, cap: int | None = 25_000, seed: int = 42) -> DataFrame:
     """Every clean row when there are at most ``cap`` cards, else the rows of sampled cards.
 
+    Without a cap (``None``) every clean row is kept, however many cards there are.
+
     One pass over the transactions builds the per-card tier table, which is materialised and
     gives the card count; the sample is drawn from it and semi-joined back.
     """
+    if cap is None:
+        return clean
     keyed = clean.where(F.col("card_id").isNotNull())
     tiers = cut_lineage(activity_tier(client_activity(clean)).select("card_id", "activity_tier"))
     n_cards = tiers.count()

@@ -292,6 +292,12 @@ def test_sample_draw_is_uniform_enough(spark):
     assert abs(low - 0.5) < 4 * math.sqrt(0.25 / 500)
 
 
+def test_restrict_to_sample_without_cap_keeps_all(spark):
+    clean = spark.range(40_000).selectExpr("id as card_id", "1.0 as transaction_amount_kzt",
+                                           "timestamp'2024-01-01' as transaction_timestamp")
+    assert sampling.restrict_to_sample(clean, cap=None).count() == 40_000
+
+
 def test_restrict_to_sample_keeps_whole_cards(spark):
     day = datetime.datetime(2024, 1, 1)
     rows = [(c, float(a), day + datetime.timedelta(days=a))
