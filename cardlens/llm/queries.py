@@ -20,6 +20,7 @@ from cardlens.llm.near_duplicates import near_duplicates
 from cardlens.llm.personal_data import KINDS, find_personal_data
 from cardlens.llm.quality import GOOD, fit_quality, score_quality
 from cardlens.llm.repeated_text import remove_repeats
+from cardlens.llm.simhash import near_copies
 from cardlens.llm.suffix_tree_lm import score_texts
 from cardlens.llm.toxicity import fit_toxicity, score_toxicity
 from cardlens.llm.vector_search import top_inner_products
@@ -130,3 +131,10 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_bytes", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s:
                                          n + s["end"] - s["start"]).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fingerprint of every document and the least document that close ones connect it with."""
+    bits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return near_copies(_table(spark, sf_dir, "documents")).select(
+        "doc_id", bits.alias("fingerprint"), "component_id")
