@@ -273,6 +273,13 @@ def model_feature_aggs(config: SegmentationConfig = DEFAULT_CONFIG) -> list[Colu
     return aggs
 
 
+def merged_model_aggs(config: SegmentationConfig = DEFAULT_CONFIG) -> list[Column]:
+    """Puts the columns of ``model_feature_aggs`` of several parts of a card's rows together."""
+    flags = ["_foreign", *(f"_cur_{c}" for c in config.currencies)]
+    sums = ["total_amount", "_count", *(f"_{g}" for g in config.groups)]
+    return [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in flags]
+
+
 def model_features_from_aggs(agg: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG,
                              keys=(KEY,)) -> DataFrame:
     """``keys`` plus the 18 model features, from the columns of ``model_feature_aggs``."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ class SegmentModel:
     k: int
     params: MatrixParams
     centroids: list[list[float]]
+    trained_at: datetime | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -74,7 +76,9 @@ def collect_models(models: DataFrame, config: SegmentationConfig = DEFAULT_CONFI
         )
         k = ks[mid]
         cents = [[float(feats[f]["centroid"][i]) for f in names] for i in range(k)]
-        out.append(SegmentModel(int(mid), int(k), params, cents))
+        trained_at = max((r["trained_at"] for r in feats.values()
+                          if "trained_at" in r and r["trained_at"]), default=None)
+        out.append(SegmentModel(int(mid), int(k), params, cents, trained_at))
     return out
 
 
@@ -123,7 +127,7 @@ def z_columns(model: SegmentModel) -> dict[str, Column]:
     return out
 
 
-def _z_name(model: SegmentModel, j: int) -> str:
+def z_name(model: SegmentModel, j: int) -> str:
     return f"_z{model.model_id}_{j}"
 
 
@@ -136,13 +140,13 @@ def with_z_columns(cf: DataFrame, models: list[SegmentModel], keep) -> DataFrame
     zs = []
     for m in models:
         z = z_columns(m)
-        zs += [z[f].alias(_z_name(m, j)) for j, f in enumerate(m.features)]
+        zs += [z[f].alias(z_name(m, j)) for j, f in enumerate(m.features)]
     return cf.select(*keep, *zs)
 
 
-def _nearest_expr(model: SegmentModel) -> Column:
+def nearest_centroid(model: SegmentModel) -> Column:
     """Nearest centroid over the model's _z columns (see ``with_z_columns``)."""
-    return nearest([_z_name(model, j) for j in range(len(model.features))], model.centroids)
+    return nearest([z_name(model, j) for j in range(len(model.features))], model.centroids)
 
 
 def score_cards(cf: DataFrame, models: list[SegmentModel], keep=(KEY,)) -> DataFrame:
@@ -155,7 +159,7 @@ def score_cards(cf: DataFrame, models: list[SegmentModel], keep=(KEY,)) -> DataF
     parts = []
     for m in models:
         staged = with_z_columns(cf, [m], keep)
-        best = _nearest_expr(m)
+        best = nearest_centroid(m)
         parts.append(staged.select(
             F.lit(m.model_id).cast("bigint").alias("model_id"), *keep,
             best["c"].cast("int").alias("cluster"), best["d"].cast("double").alias("sq_distance")))
@@ -336,7 +340,7 @@ def compare_model_assignments(cf: DataFrame, models: list[SegmentModel]) -> Data
     """
     ordered = sorted(models, key=lambda m: m.model_id)
     staged = with_z_columns(cf, ordered, (KEY,))
-    clusters = staged.select(*[_nearest_expr(m)["c"].cast("int").alias(f"_c{m.model_id}")
+    clusters = staged.select(*[nearest_centroid(m)["c"].cast("int").alias(f"_c{m.model_id}")
                                for m in ordered])
     pairs = [F.struct(F.lit(a.model_id).cast("bigint").alias("model_a"),
                       F.lit(b.model_id).cast("bigint").alias("model_b"),

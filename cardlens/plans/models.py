@@ -131,6 +131,13 @@ def _assigned(spark, data_dir, config=DEFAULT_CONFIG):
     return cards, models, assigned
 
 
+def assigned_clusters(spark: SparkSession, data_dir: str,
+                      config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """model_id, card_id, cluster and sq_distance of every clean card under each stored model."""
+    cards, models = _cards_and_models(spark, data_dir, config)
+    return segments.score_cards(cards, models)
+
+
 def score_cards_with_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Nearest cluster of every clean card under each stored model; written as a table
@@ -154,10 +161,10 @@ def _model_vectors(cards: DataFrame, models: list[SegmentModel]) -> DataFrame:
     parts = []
     for m in models:
         staged = segments.with_z_columns(cards, [m], (KEY,))
-        best = segments._nearest_expr(m)
+        best = segments.nearest_centroid(m)
         parts.append(staged.select(
             F.lit(m.model_id).cast("bigint").alias("model_id"), KEY,
-            *[F.col(segments._z_name(m, j)).alias(f"z{j}") for j in range(len(m.features))],
+            *[F.col(segments.z_name(m, j)).alias(f"z{j}") for j in range(len(m.features))],
             F.array(best["c"].cast("int")).alias("labels")))
     out = parts[0]
     for p in parts[1:]:

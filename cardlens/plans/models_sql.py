@@ -51,7 +51,7 @@ FROM cards, b"""
 SCORES = CARDS + f""",
 x AS (UNPIVOT (SELECT card_id, {', '.join(_MODEL)} FROM cards)
       ON {', '.join(_MODEL)} INTO NAME feature VALUE x),
-z AS (SELECT m.model_id, m.k, x.card_id, m.centroid,
+z AS (SELECT m.model_id, m.k, x.card_id, m.feature, m.centroid,
              CASE WHEN m.scale = 0 THEN 0.0
                   ELSE (least(greatest(x.x, m.clip_lo), m.clip_hi) - m.center) / m.scale END AS z
       FROM x JOIN segment_models m USING (feature)),

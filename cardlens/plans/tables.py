@@ -3,6 +3,8 @@ folder (``<data_dir>/<table>.parquet``)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -18,6 +20,9 @@ from cardlens.sources.transactions import (
 )
 
 
+REGISTER_COLUMNS = ("card_id", "holder_type", "birth_year", "home_city", "opened_on")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -30,20 +35,27 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_transactions(spark, table_path(data_dir, "card_txns"))
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean transactions; the amount is filtered as stored, so that the scan can skip rows."""
+def clean(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean transactions, with the columns of ``keep`` besides the usual ones; the amount is
+    filtered as stored, so that the scan can skip rows."""
     raw = raw_transactions(spark, data_dir)
     require_columns(raw, ["transaction_amount_kzt"])
     if isinstance(raw.schema["transaction_amount_kzt"].dataType, DoubleType):
         amount = F.col("transaction_amount_kzt")
         raw = raw.where((amount > 0) & ~F.isnan(amount))
-    return clean_transactions(typed_transactions(raw))
+    return clean_transactions(typed_transactions(raw, keep))
 
 
 def text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_tree(spark, table_path(data_dir, "card_txns_text"))
 
 
+def card_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    cards = read_parquet_tree(spark, table_path(data_dir, "cards"))
+    require_columns(cards, REGISTER_COLUMNS, "card register")
+    return cards
+
+
 def segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_segment_models(spark, table_path(data_dir, "segment_models"))
 

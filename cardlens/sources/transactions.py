@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,10 +78,11 @@ def typed_columns(df: DataFrame) -> list[Column]:
     return [_typed(df, n, t).alias(n) for n, t in TRANSACTION_SCHEMA]
 
 
-def typed_transactions(df: DataFrame) -> DataFrame:
-    """The ten columns of a transaction DataFrame in their working types; NaN amounts become
-    NULL, nothing else changes and no row is dropped."""
-    return df.select(*typed_columns(df))
+def typed_transactions(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ten columns of a transaction DataFrame in their working types, and the columns of
+    ``keep`` as they are; NaN amounts become NULL, nothing else changes and no row is dropped."""
+    require_columns(df, keep)
+    return df.select(*typed_columns(df), *keep)
 
 
 def load_transactions(spark: SparkSession, path: str) -> DataFrame:
@@ -182,4 +185,6 @@ MODEL_COLUMNS = ("model_id", "k", "feature", "weight", "clip_lo", "clip_hi", "ce
 def read_segment_models(spark: SparkSession, path: str) -> DataFrame:
     df = read_parquet_tree(spark, path)
     require_columns(df, MODEL_COLUMNS, "segment model")
+    if "trained_at" in df.columns:
+        df = df.withColumn("trained_at", F.col("trained_at").cast("timestamp_ntz"))
     return df

@@ -7,13 +7,15 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("card_txns", "card_txns_text", "segment_models")
+TABLES = ("card_txns", "card_txns_text", "cards", "segment_models")
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def duck(data_dir: str, sql: str, **where: str) -> pd.DataFrame:
+    """The result of a statement over the tables, each with the rows that `where` names for it."""
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet') "
+                    f"WHERE {where.get(t, 'true')}")
     return con.execute(sql).df()
 
 
