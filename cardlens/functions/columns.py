@@ -87,10 +87,30 @@ def weekday_of(ts: str | Column) -> Column:
     return F.weekday(F.to_date(col_of(ts))).cast("int")
 
 
+def time_of_micros(micros: Column) -> Column:
+    """The wall-clock time so many microseconds after 1970 began, whatever the session's zone."""
+    seconds = micros.cast("decimal(18,0)") / F.lit(1_000_000)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=seconds.cast("decimal(18,6)"))
+
+
+def time_of_nanos(nanos: Column) -> Column:
+    """The same for nanoseconds; digits below a microsecond are dropped."""
+    return time_of_micros(F.call_function("div", nanos, F.lit(1000).cast("bigint"))
+                          - (nanos % 1000 < 0).cast("bigint"))
+
+
+def _parse_named(text: Column, layout: str) -> Column:
+    """Text parsed as UTC, so that no time falls into the gap of a zone's clock change."""
+    parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{layout} xx"))
+    return time_of_micros(F.unix_micros(parsed))
+
+
 def parse_timestamp_text(c: str | Column, formats: Iterable[str] = TIMESTAMP_FORMATS) -> Column:
     """Trimmed text parsed as wall-clock time by the first matching layout, else NULL.
 
-    Impossible dates (2024-02-30) and text that fits no layout give NULL.
+    Impossible dates (2024-02-30) and text that fits no layout give NULL. Besides the usual layouts,
+    any pattern of Spark's without a time zone may be named.
     """
     text = F.trim(col_of(c))
     shapes = dict(zip(TIMESTAMP_FORMATS, _TIMESTAMP_SHAPES))
@@ -98,7 +118,7 @@ def parse_timestamp_text(c: str | Column, formats: Iterable[str] = TIMESTAMP_FOR
     for fmt in formats:
         shape = shapes.get(fmt)
         if shape is None:
-            parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+            parsed = _parse_named(text, fmt)
         else:
             # Put in ISO order and cast, so that no session zone shifts the wall-clock time.
             iso = F.regexp_replace(text, r"^(\d{2})\.(\d{2})\.(\d{4})", "$3-$2-$1")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.config import DEFAULT_CONFIG
-from cardlens.operators import cleaning, features, profiling, sampling
+from cardlens.operators import cleaning, deliveries, features, profiling, sampling
 from cardlens.operators.cleaning import clean_columns
 from cardlens.plans import tables
 from cardlens.session import work_path
@@ -62,6 +62,18 @@ def ingest_text_export(spark: SparkSession, data_dir: str, quarantine_dir: str |
     return passed
 
 
+def consolidate_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             quarantine_dir: str | None = None) -> DataFrame:
+    """Card messages and branch exports as one table with each transaction once, written as Parquet
+    (replacing earlier output) and read back; rejected export rows go to the quarantine table."""
+    out = out_dir or work_path(spark, "consolidated_transactions")
+    deliveries.consolidate(
+        deliveries.from_source(tables.transactions(spark, data_dir), "messages"),
+        deliveries.from_source(ingest_text_export(spark, data_dir, quarantine_dir), "export"),
+    ).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def dataset_summary(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CONFIG.card_cap,
                     seed: int = DEFAULT_CONFIG.seed) -> DataFrame:
     raw = tables.raw_transactions(spark, data_dir)

@@ -229,3 +229,8 @@ WHERE card_id IS NOT NULL AND regexp_full_match(card_id, '[0-9]+')
   AND transaction_amount_kzt IS NOT NULL
   AND (regexp_full_match(transaction_amount_kzt, '-?[0-9]+(\\.[0-9]+)?')
        OR transaction_amount_kzt = 'NaN')"""
+
+CONSOLIDATE_TRANSACTIONS = f"""WITH messages AS ({LOAD_TRANSACTIONS}),
+export AS ({INGEST_TEXT_EXPORT})
+SELECT 'messages' AS source, {TEN}, count(*) AS deliveries FROM messages GROUP BY ALL
+UNION ALL SELECT 'export', {TEN}, count(*) FROM export GROUP BY ALL"""

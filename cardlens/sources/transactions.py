@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlens.functions.columns import mcc_code, nan_to_null, parse_timestamp_text
+from cardlens.functions.columns import (
+    TIMESTAMP_FORMATS,
+    mcc_code,
+    nan_to_null,
+    parse_timestamp_text,
+    time_of_nanos,
+)
 
 # The ten transaction columns the segmentation uses, with their Spark types.
 TRANSACTION_SCHEMA: tuple[tuple[str, str], ...] = (
@@ -48,17 +55,15 @@ def require_columns(df: DataFrame, columns, what: str = "transactions") -> None:
         raise ValueError(f"The {what} input lacks required column(s): {', '.join(missing)}")
 
 
-def _typed(df: DataFrame, name: str, spark_type: str) -> Column:
+def _typed(df: DataFrame, name: str, spark_type: str, time_formats: Sequence[str]) -> Column:
     """Column ``name`` in the type the jobs use, accepting the common source variants."""
     src = df.schema[name].dataType
     c = F.col(name)
     if spark_type == "timestamp_ntz":
         if isinstance(src, T.StringType):
-            return parse_timestamp_text(c)
+            return parse_timestamp_text(c, time_formats)
         if isinstance(src, T.LongType):  # nanoseconds since 1970
-            seconds = F.floor(c / F.lit(1000)).cast("decimal(18,0)") / F.lit(1_000_000)
-            return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
-                secs=seconds.cast("decimal(18,6)"))
+            return time_of_nanos(c)
         return c.cast("timestamp_ntz")
     if spark_type == "double":
         return nan_to_null(c.cast("double") if isinstance(src, T.NumericType) else
@@ -72,26 +77,31 @@ def _typed(df: DataFrame, name: str, spark_type: str) -> Column:
     return c.cast(spark_type)
 
 
-def typed_columns(df: DataFrame) -> list[Column]:
+def typed_columns(df: DataFrame, time_formats: Sequence[str] = TIMESTAMP_FORMATS) -> list[Column]:
     """The ten transaction columns of ``df`` as expressions in their working types."""
     require_columns(df, TRANSACTION_COLUMNS)
-    return [_typed(df, n, t).alias(n) for n, t in TRANSACTION_SCHEMA]
+    return [_typed(df, n, t, time_formats).alias(n) for n, t in TRANSACTION_SCHEMA]
 
 
-def typed_transactions(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def typed_transactions(df: DataFrame, keep: Sequence[str] = (),
+                       time_formats: Sequence[str] = TIMESTAMP_FORMATS) -> DataFrame:
     """The ten columns of a transaction DataFrame in their working types, and the columns of
     ``keep`` as they are; NaN amounts become NULL, nothing else changes and no row is dropped."""
     require_columns(df, keep)
-    return df.select(*typed_columns(df), *keep)
+    return df.select(*typed_columns(df, time_formats), *keep)
 
 
-def load_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Read the transaction files under ``path`` with the ten columns the jobs use, typed.
+def load_transactions(spark: SparkSession, *paths: str,
+                      time_formats: Sequence[str] = TIMESTAMP_FORMATS) -> DataFrame:
+    """The transaction files under all ``paths`` with the ten columns the jobs use, typed.
 
-    Fails early when the path, its files or any of the ten columns is missing.
+    Times may be timestamps, nanoseconds since 1970, or text in one of ``time_formats``; text in
+    another form gives NULL. The files of one path have the same column types, those of different
+    paths needn't. Fails early when a path, its files or any of the ten columns is missing.
     """
-    raw = read_parquet_tree(spark, path)
-    return typed_transactions(raw)
+    return reduce(DataFrame.unionByName, [
+        typed_transactions(read_parquet_tree(spark, path), time_formats=time_formats)
+        for path in paths])
 
 
 # ---------------------------------------------------------------------------------------------

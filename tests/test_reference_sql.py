@@ -34,6 +34,7 @@ CASES = [
     ("restrict_to_sample", T.restrict_to_sample, TS.RESTRICT_TO_SAMPLE_UNDER_CAP, None),
     ("dataset_summary", T.dataset_summary, TS.DATASET_SUMMARY_UNDER_CAP, None),
     ("ingest_text_export", T.ingest_text_export, TS.INGEST_TEXT_EXPORT, None),
+    ("consolidate_transactions", T.consolidate_transactions, TS.CONSOLIDATE_TRANSACTIONS, None),
     ("weight_features", M.weight_features, MS.WEIGHT_FEATURES, ["card_id"]),
     ("winsorize_features", M.winsorize_features, MS.WINSORIZE_FEATURES, ["card_id"]),
     ("sanitize_nonfinite", M.sanitize_nonfinite, MS.SANITIZE_NONFINITE, ["card_id"]),
@@ -82,7 +83,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "load_transactions", "clean_transactions", "top_values", "amount_stats",
     "merchant_city_diversity", "spend_shares", "activity_rates", "preferred_day",
     "score_cards_with_model", "cluster_profiles", "tag_mcc_category", "parse_text_timestamps",
-    "ingest_text_export", "model_matrix", "silhouette_exact"}]
+    "ingest_text_export", "consolidate_transactions", "model_matrix", "silhouette_exact"}]
 
 
 @pytest.mark.parametrize("name,job,sql,key", ODD_CASES, ids=[c[0] for c in ODD_CASES])

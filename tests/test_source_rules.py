@@ -1,13 +1,16 @@
 """Rules for single values and plans: times without a zone, category codes, amount filter."""
 
-import pandas as pd
+import random
+
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import mcc_code, parse_timestamp_text, whole_days_between
 from cardlens.operators.clustering import KMeansFit, k_sweep
+from cardlens.operators.deliveries import consolidate, from_source
 from cardlens.operators.preparation import MatrixParams, apply_model_matrix
 from cardlens.operators.segments import collect_models, model_from_fit, models_table
 from cardlens.plans import tables
@@ -32,20 +35,45 @@ def test_wall_clock_times_ignore_the_session_zone(spark, summer_time_zone):
     assert tuple(days.select(whole_days_between("a", "b"), whole_days_between("a", "c")).first()) == (1, 0)
 
 
-def test_nanosecond_times_load_like_microseconds(spark, sf001, tmp_path, summer_time_zone):
-    rows = pq.read_table(f"{sf001}/card_txns.parquet").slice(0, 500)
+def test_exact_times_from_nanoseconds_and_a_named_format(spark, sf001, tmp_path, summer_time_zone):
+    rng = random.Random(4)
+    rows = pq.read_table(f"{sf001}/card_txns.parquet").slice(0, 2000)
     at = rows.column_names.index("transaction_timestamp")
-    times = rows["transaction_timestamp"].to_pandas().astype("datetime64[us]")
-    times[0] = pd.Timestamp("1969-12-31 23:59:59.999999")
-    times[1] = pd.Timestamp("2024-03-31 02:30:00.123457")
-    times[2] = None
-    for unit in ("us", "ns"):
-        column = pa.array(times, pa.timestamp("us")).cast(pa.timestamp(unit))
+    micros = [rng.randrange(-9 * 10**15, 9 * 10**15) for _ in range(rows.num_rows)]
+    micros[:4] = [-1, 0, 1_711_852_200_123_457, None]  # the third is in the gap of summer time
+    exact = pa.array(micros, pa.timestamp("us"))
+    # Digits below a microsecond, which are to be dropped.
+    nanos = pa.array([None if m is None else m * 1000 + rng.randrange(1000) for m in micros],
+                     pa.int64()).cast(pa.timestamp("ns"))
+    text = pc.strftime(exact, "%Y.%m.%d %H-%M-%S")
+    for name, column in {"us": exact, "ns": nanos, "text": text}.items():
         pq.write_table(rows.set_column(at, "transaction_timestamp", column),
-                       tmp_path / f"{unit}.parquet", version="2.6")
-    micro, nano = (load_transactions(spark, str(tmp_path / f"{u}.parquet")) for u in ("us", "ns"))
-    assert nano.schema == micro.schema
-    assert nano.exceptAll(micro).isEmpty() and micro.exceptAll(nano).isEmpty()
+                       tmp_path / f"{name}.parquet", version="2.6")
+    loaded = {name: load_transactions(spark, str(tmp_path / f"{name}.parquet"), time_formats=[
+        "dd.MM.yyyy", "yyyy.MM.dd HH-mm-ss.SSSSSS"]) for name in ("us", "ns", "text")}
+    assert all(frame.schema == loaded["us"].schema for frame in loaded.values())
+    for name in ("ns", "text"):
+        assert loaded[name].exceptAll(loaded["us"]).isEmpty()
+        assert loaded["us"].exceptAll(loaded[name]).isEmpty()
+
+
+def test_text_in_no_named_format_keeps_its_row(spark):
+    texts = ["2024.02.30 10-00-00", "2024-02-01 10:00:00", "2024.02.01 10-00-00", None, ""]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        parse_timestamp_text("t", ["yyyy.MM.dd HH-mm-ss"]).cast("string")).collect()
+    assert [r[0] for r in got] == [None, None, "2024-02-01 10:00:00", None, None]
+
+
+def test_delivering_again_changes_only_deliveries(spark, sf001, odd_dir):
+    first, again = (from_source(tables.transactions(spark, d), "messages") for d in (sf001, odd_dir))
+    other = from_source(tables.transactions(spark, odd_dir), "export")
+    whole = consolidate(first, again, again, other)
+    assert whole.agg(F.sum("deliveries")).first()[0] == first.count() + 3 * other.count()
+    step_by_step = consolidate(consolidate(first, again), again, consolidate(other))
+    assert whole.exceptAll(step_by_step).isEmpty() and step_by_step.exceptAll(whole).isEmpty()
+    once, twice = consolidate(again), consolidate(again, again)
+    assert once.drop("deliveries").exceptAll(twice.drop("deliveries")).isEmpty()
+    assert once.count() == twice.count() == again.drop("deliveries").distinct().count()
 
 
 def test_only_numbers_are_category_codes(spark):
