@@ -1,32 +1,34 @@
 """K-means with restarts, nearest-centroid assignment, Euclidean silhouette and the k sweep.
 
-* Fitting uses MLlib's distributed ``KMeans`` once per restart (restarts run as concurrent
-  jobs from a small thread pool) and keeps the lowest inertia. A few Lloyd steps written as
-  DataFrame aggregates then make the kept centroids exactly the means of their cards.
+* All restarts of all k are fitted together: each step is one scan of the cards that moves every
+  centroid still on its way, and only the sums per cluster reach the driver.
 * Assignment is a projection: squared distances to the k centroids are unrolled sums of
   built-in expressions and the argmin is ``array_min`` over (distance, cluster) structs, so it
   runs inside whole-stage code generation with no Python and no join.
 * The silhouette uses plain Euclidean distance, which has no algebraic shortcut. Cards are
-  hashed into blocks of bounded size; each (block, block) pair is one group whose distances are
-  computed with NumPy inside the task, and only per-card, per-cluster distance sums leave it.
+  hashed into blocks of bounded size; each pair of blocks is one group whose distances are
+  computed with NumPy inside the task, once for both sides, and only distance sums leave it.
   No pair of cards is ever a row, and no task holds more than two blocks.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardlens.functions.columns import sql_double, sql_name
+from cardlens.session import cut_lineage
 
 KEY = "card_id"
+#: A fit has come to rest when no centroid's coordinate moves further than this.
+AT_REST = 1e-6
 
 
 # ---------------------------------------------------------------------------------------------
@@ -50,10 +52,6 @@ def nearest_sql(features, centroids) -> str:
     return f"array_min(array({', '.join(cands)}))"
 
 
-def squared_distance(features, centroid) -> Column:
-    return F.expr(squared_distance_sql(features, centroid))
-
-
 def nearest(features, centroids) -> Column:
     """struct(d, c): the lowest squared distance and its cluster; the lower cluster wins ties.
 
@@ -63,13 +61,6 @@ def nearest(features, centroids) -> Column:
     return F.expr(nearest_sql(features, centroids))
 
 
-def assign_clusters(X: DataFrame, features, centroids, keep=(KEY,)) -> DataFrame:
-    """``keep`` columns + cluster (int) + sq_distance for the nearest centroid."""
-    best = nearest(features, centroids)
-    return X.select(*keep, best["c"].cast("int").alias("cluster"),
-                    best["d"].cast("double").alias("sq_distance"))
-
-
 # ---------------------------------------------------------------------------------------------
 # Fitting
 
@@ -89,173 +80,244 @@ class KMeansFit:
             rows, "cluster int, centroid array<double>, size bigint, inertia double")
 
 
-def _lloyd_polish(X: DataFrame, features, centroids, max_steps: int):
-    """Lloyd steps until every centroid is the mean of the cards nearest to it."""
-    for _ in range(max(1, max_steps)):
-        best = nearest(features, centroids)
-        stats = (X.select(best["c"].alias("c"), *features).groupBy("c")
-                 .agg(*[F.avg(f).alias(f) for f in features]).collect())
-        if len(stats) < len(centroids):
-            return centroids, False
-        new = [list(c) for c in centroids]
-        for r in stats:
-            new[r["c"]] = [float(r[f]) for f in features]
-        shift = max(max(abs(a - b) for a, b in zip(u, v)) for u, v in zip(new, centroids))
-        centroids = new
-        if shift <= 1e-12:
-            break
-    return centroids, True
+def _blocks(X: DataFrame, features) -> DataFrame:
+    """Cards as a few large rows, so that a step over them spends its time on arithmetic."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = np.column_stack([c.to_numpy() for c in batch.columns[1:]])
+            yield pa.record_batch([pa.array([batch.column(0).to_numpy().tobytes()], pa.binary()),
+                                   pa.array([own.tobytes()], pa.binary())], ["ids", "cards"])
+
+    columns = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features]
+    # All cores share each step, however few partitions the cards came in.
+    return cut_lineage(X.select(F.col(KEY).cast("bigint"), *columns)
+                       .repartition(X.sparkSession.sparkContext.defaultParallelism)
+                       .mapInArrow(pack, "ids binary, cards binary"))
 
 
-def _one_restart(vec: DataFrame, k: int, max_iter: int, seed: int):
-    from pyspark.ml.clustering import KMeans
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for ids, cards in zip(batch.column("ids").to_pylist(), batch.column("cards").to_pylist()):
+            ids = np.frombuffer(ids, np.int64)
+            yield ids, np.frombuffer(cards).reshape(len(ids), -1)
 
-    km = KMeans(k=k, maxIter=max_iter, seed=seed, tol=1e-7, featuresCol="features",
-                initMode="k-means||", initSteps=2)
-    model = km.fit(vec)
-    sizes = model.summary.clusterSizes
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    ok = len(centers) == k and all(s > 0 for s in sizes)
-    return model.summary.trainingCost, centers, ok, model.summary.numIter
 
+def _chance(ids: np.ndarray, seed: int) -> np.ndarray:
+    """A number between 0 and 1 for each card, fixed by the seed wherever the card lies."""
+    x = ids.view(np.uint64) + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / 2.0**53 + 2.0**-54
 
-def _pool_size(spark, tasks: int) -> int:
-    return max(1, min(tasks, 16, max(4, spark.sparkContext.defaultParallelism)))
+
+def _spread_centres(blocks: DataFrame, wanted: Sequence[tuple[int, int]]) -> list[np.ndarray]:
+    """First centroids for all (k, seed) at once, one more for each in every scan.
+
+    Each is a card drawn with a chance in proportion to its squared distance to those before: the
+    card whose random waiting time, divided by that distance, ends first. A fit gets fewer than k
+    centroids if the cards have fewer different values.
+    """
+    centres: list[list[np.ndarray]] = [[] for _ in wanted]
+    for step in range(max((k for k, _ in wanted), default=0)):
+        open_fits = [(i, seed, centres[i]) for i, (k, seed) in enumerate(wanted)
+                     if len(centres[i]) == step < k]
+
+        def draw(batches: Iterator[pa.RecordBatch], step=step, open_fits=open_fits
+                 ) -> Iterator[pa.RecordBatch]:
+            best: dict[int, tuple[float, bytes]] = {}
+            for ids, cards in _unpacked(batches):
+                for i, seed, own in open_fits:
+                    far = np.ones(len(ids)) if not own else np.minimum.reduce(
+                        [((cards - c) ** 2).sum(1) for c in own])
+                    with np.errstate(divide="ignore"):
+                        wait = -np.log(_chance(ids, seed * 1000 + step)) / far
+                    first = int(wait.argmin())
+                    if wait[first] < best.get(i, (np.inf,))[0]:
+                        best[i] = float(wait[first]), cards[first].tobytes()
+            yield pa.record_batch([pa.array(list(best), pa.int32()),
+                                   pa.array([b[0] for b in best.values()], pa.float64()),
+                                   pa.array([b[1] for b in best.values()], pa.binary())],
+                                  ["fit", "wait", "card"])
+
+        if open_fits:
+            for i, card in (blocks.mapInArrow(draw, "fit int, wait double, card binary")
+                            .groupBy("fit").agg(F.min_by("card", "wait")).collect()):
+                centres[i].append(np.frombuffer(card))
+    return [np.array(c) for c in centres]
+
+
+def _cluster_sums(blocks: DataFrame, centres: dict[int, np.ndarray]
+                  ) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """One scan that moves all fits: per fit and cluster, the least id of its cards, and their count,
+    squared distances and sums of features. Each card counts for its nearest cluster."""
+    width = next(iter(centres.values())).shape[1]
+    sums = [f"x{i}" for i in range(width)]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut = np.cumsum([len(c) for c in centres.values()])
+        every = np.concatenate(list(centres.values()))
+        total = np.zeros((len(every), 2 + width))
+        least = np.full(len(every), np.iinfo(np.int64).max)
+        for ids, cards in _unpacked(batches):
+            # The cards' own squares are the same for all clusters and need not be added.
+            far = (every * every).sum(1) - 2 * cards @ every.T
+            for a, b in zip([0, *cut], cut):
+                own = a + far[:, a:b].argmin(1)
+                total[:, 0] += np.bincount(own, minlength=len(every))
+                total[:, 1] += np.bincount(own, ((cards - every[own]) ** 2).sum(1), len(every))
+                for j in range(width):
+                    total[:, 2 + j] += np.bincount(own, cards[:, j], len(every))
+                np.minimum.at(least, own, ids)
+        fits = np.repeat(list(centres), [len(c) for c in centres.values()])
+        clusters = np.concatenate([np.arange(len(c)) for c in centres.values()])
+        yield pa.record_batch([pa.array(fits, pa.int32()), pa.array(clusters, pa.int32()),
+                               pa.array(least), *map(pa.array, total.T)],
+                              ["fit", "cluster", "first", "cards", "cost", *sums])
+
+    found = {i: (np.zeros(len(c), np.int64), np.zeros((len(c), 2 + width)))
+             for i, c in centres.items()}
+    schema = "fit int, cluster int, first bigint, cards double, cost double, " + ", ".join(
+        f"{s} double" for s in sums)
+    for row in (blocks.mapInArrow(add, schema).groupBy("fit", "cluster")
+                .agg(F.min("first"), F.sum("cards"), F.sum("cost"), *map(F.sum, sums)).collect()):
+        found[row[0]][0][row[1]], found[row[0]][1][row[1]] = row[2], row[3:]
+    return found
 
 
 def kmeans_fits(X: DataFrame, features, ks, restarts: int = 10, max_iter: int = 300,
                 seed: int = 42) -> dict[int, KMeansFit]:
     """Euclidean k-means for every k, keeping per k the restart with the lowest inertia.
 
-    All (k, restart) fits are independent Spark jobs over the same persisted matrix and are
-    submitted together from a thread pool, so the cluster runs them side by side. Clusters are
-    numbered by size descending, then by their lowest card_id.
+    Every step is one scan of the cards, packed into blocks, that moves the centroids of all k and
+    all restarts together; what has come to rest drops out. Clusters are numbered by size
+    descending, then by their lowest card_id. A k above the number of different cards has no fit.
     """
-    from pyspark.ml.feature import VectorAssembler
-
-    spark = X.sparkSession
     features = tuple(features)
-    ks = list(ks)
-    vec = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        X.select(*features)).persist()
-    try:
-        jobs = [(k, seed + r) for k in ks for r in range(restarts)]
-        with ThreadPoolExecutor(max_workers=_pool_size(spark, len(jobs))) as pool:
-            results = list(pool.map(lambda j: (j[0],) + _one_restart(vec, j[0], max_iter, j[1]),
-                                    jobs))
-
-        def finish(k: int) -> KMeansFit:
-            good = [r[1:] for r in results if r[0] == k and r[3]]
-            if not good:
-                raise ValueError(f"k-means found no {k} distinct non-empty clusters in any restart")
-            _, centers, _, used = min(good, key=lambda r: r[0])
-            centers, ok = _lloyd_polish(X, features, centers, max_iter - used)
-            if not ok:
-                raise ValueError(f"k-means lost a cluster while converging at k={k}")
-            return _renumber(X, features, centers, k)
-
-        with ThreadPoolExecutor(max_workers=_pool_size(spark, len(ks))) as pool:
-            fits = list(pool.map(finish, ks))
-    finally:
-        vec.unpersist()
-    return dict(zip(ks, fits))
+    wanted = [(k, seed + r) for k in ks for r in range(restarts)]
+    blocks = _blocks(X, features)
+    moving = {i: c for i, ((k, _), c) in enumerate(zip(wanted, _spread_centres(blocks, wanted)))
+              if len(c) == k}
+    best: dict[int, KMeansFit] = {}
+    for step in range(1, max_iter + 1):
+        if not moving:
+            break
+        for i, (first, stats) in _cluster_sums(blocks, moving).items():
+            cards, cost = stats[:, :2].T
+            means = np.where(cards[:, None] > 0, stats[:, 2:] / np.maximum(cards, 1)[:, None],
+                             moving[i])
+            if np.abs(means - moving[i]).max() > AT_REST and step < max_iter:
+                moving[i] = means
+                continue
+            # These sums belong to the centroids as they were before the step.
+            centres, k = moving.pop(i), wanted[i][0]
+            if (cards > 0).all() and (k not in best or cost.sum() < best[k].inertia):
+                order = np.lexsort((first, -cards))
+                best[k] = KMeansFit(k, centres[order].tolist(), cards[order].astype(int).tolist(),
+                                    float(cost.sum()), features)
+    return best
 
 
 def kmeans_fit(X: DataFrame, features, k: int, restarts: int = 10, max_iter: int = 300,
                seed: int = 42) -> KMeansFit:
-    """Euclidean k-means keeping the restart with the lowest inertia (see ``kmeans_fits``).
-    ``X`` should be persisted by the caller; every restart and step reads it."""
-    return kmeans_fits(X, features, [k], restarts, max_iter, seed)[k]
-
-
-def _renumber(X: DataFrame, features, centers, k: int) -> KMeansFit:
-    best = nearest(features, centers)
-    stats = (X.select(KEY, best["c"].alias("c"), best["d"].alias("d")).groupBy("c")
-             .agg(F.count(F.lit(1)).alias("n"), F.min(KEY).alias("first"), F.sum("d").alias("sd"))
-             .collect())
-    order = sorted(stats, key=lambda r: (-r["n"], r["first"]))
-    return KMeansFit(
-        k=k,
-        centroids=[centers[r["c"]] for r in order],
-        sizes=[int(r["n"]) for r in order],
-        inertia=float(sum(r["sd"] for r in stats)),
-        features=tuple(features),
-    )
+    """Euclidean k-means keeping the restart with the lowest inertia (see ``kmeans_fits``)."""
+    fits = kmeans_fits(X, features, [k], restarts, max_iter, seed)
+    if k not in fits:
+        raise ValueError(f"k-means found no {k} distinct non-empty clusters in any restart")
+    return fits[k]
 
 
 # ---------------------------------------------------------------------------------------------
 # Silhouette
 
 
-_PAIR_SCHEMA = T.StructType([
-    T.StructField("space", T.LongType()),
-    T.StructField("labeling", T.IntegerType()),
-    T.StructField(KEY, T.LongType()),
-    T.StructField("own", T.IntegerType()),
-    T.StructField("other", T.IntegerType()),
-    T.StructField("dist_sum", T.DoubleType()),
-    T.StructField("cards", T.LongType()),
-])
-
-
-def _block_pair_sums(n_features: int, n_labelings: int, centroid_sets=None):
-    # Everything the task needs is local to this closure, so it ships by value.
-    feats = [f"x{i}" for i in range(n_features)]
-    key = KEY
-    schema_names = [f.name for f in _PAIR_SCHEMA]
-    cents = None if centroid_sets is None else [np.asarray(c, dtype=np.float64)
-                                                for c in centroid_sets]
-
-    def _nearest_np(x, centroids):
-        """Index of the nearest centroid per row; the lowest index wins ties."""
-        d = ((x[:, None, :] - centroids[None, :, :]) ** 2).sum(axis=2)
-        return d.argmin(axis=1)
-
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["_role"] == 0]
-        right = pdf[pdf["_role"] == 1]
-        if left.empty or right.empty:
-            return pd.DataFrame({n: pd.Series(dtype=object) for n in schema_names})
-        xl = left[feats].to_numpy(dtype=np.float64)
-        xr = right[feats].to_numpy(dtype=np.float64)
-        if cents is None:
-            ll = np.stack(left["_labels"].to_numpy()).astype(np.int64).reshape(len(left), -1)
-            lr = np.stack(right["_labels"].to_numpy()).astype(np.int64).reshape(len(right), -1)
-        else:
-            ll = np.stack([_nearest_np(xl, c) for c in cents], axis=1)
-            lr = np.stack([_nearest_np(xr, c) for c in cents], axis=1)
-        ids = left[key].to_numpy(dtype=np.int64)
-        space = int(pdf["space"].iloc[0])
-        n_clusters = int(max(ll.max(), lr.max())) + 1
-        dist = np.empty((len(xl), len(xr)))
-        step = max(1, 4_000_000 // max(1, len(xr) * n_features))
-        for s in range(0, len(xl), step):
-            diff = xl[s:s + step, None, :] - xr[None, :, :]
-            dist[s:s + step] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        out = []
-        for j in range(n_labelings):
-            onehot = np.zeros((len(xr), n_clusters))
-            onehot[np.arange(len(xr)), lr[:, j]] = 1.0
-            sums = dist @ onehot
-            counts = onehot.sum(axis=0).astype(np.int64)
-            present = np.nonzero(counts)[0]
-            m = len(present)
-            out.append(pd.DataFrame({
-                "space": space,
-                "labeling": j,
-                key: np.repeat(ids, m),
-                "own": np.repeat(ll[:, j], m),
-                "other": np.tile(present, len(ids)),
-                "dist_sum": sums[:, present].reshape(-1),
-                "cards": np.tile(counts[present], len(ids)),
-            }))
-        return pd.concat(out, ignore_index=True)
-
-    return fn
+def _distances(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Euclidean distances of all pairs, by a matrix product where that is exact enough."""
+    squares = (one * one).sum(1)[:, None] + (two * two).sum(1)
+    far = squares - 2 * one @ two.T
+    close = np.nonzero(far < 1e-4 * squares)
+    for a, b in zip(*(np.array_split(i, len(i) // 100_000 + 1) for i in close)):
+        far[a, b] = ((one[a] - two[b]) ** 2).sum(1)
+    return np.sqrt(far)
+
+
+def _members(labels: np.ndarray, clusters: int) -> np.ndarray:
+    """A column for each cluster of each labeling that is 1 for its cards."""
+    n, labelings = labels.shape
+    out = np.zeros((n, labelings * clusters))
+    out[np.arange(n)[:, None], labels + clusters * np.arange(labelings)] = 1
+    return out
+
+
+_SUMS = "space bigint, block int, labels binary, dist_sums binary, cards binary"
+_SCHEMA = pa.schema([("space", pa.int64()), ("block", pa.int32()), ("labels", pa.binary()),
+                     ("dist_sums", pa.binary()), ("cards", pa.binary())])
+
+
+def _pair_sums(features: int, clusters: int, centroid_sets) -> Callable[[pa.Table], pa.Table]:
+    """For two blocks of cards, the sums of distances of each card to each cluster of the other."""
+    def labels_of(rows: pa.Table, cards: np.ndarray) -> np.ndarray:
+        if centroid_sets is None:
+            labels = rows["labels"].combine_chunks().flatten().to_numpy()
+            return labels.reshape(len(cards), -1).astype(np.int64)
+        return np.stack([_nearest_index(cards, np.asarray(c, float)) for c in centroid_sets], 1)
+
+    def add(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(KEY)
+        sides = []
+        for block in dict.fromkeys([rows["low"][0].as_py(), rows["high"][0].as_py()]):
+            own = rows.filter(pc.equal(rows["block"], block))
+            if own.num_rows:
+                cards = np.column_stack([own[f"x{i}"].to_numpy() for i in range(features)])
+                labels = labels_of(own, cards)
+                sides.append((block, cards, labels, _members(labels, clusters)))
+        if len(sides) == 1 and rows["low"][0] != rows["high"][0]:
+            return _SCHEMA.empty_table()
+        first, second = sides[0], sides[-1]
+        far = _distances(first[1], second[1])
+        out = [(first, far @ second[3], second[3])]
+        if len(sides) == 2:
+            out.append((second, far.T @ first[3], first[3]))
+        return pa.table([
+            pa.array([rows["space"][0].as_py()] * len(out), pa.int64()),
+            pa.array([side[0] for side, _, _ in out], pa.int32()),
+            *(pa.array([a.tobytes() for a in arrays], pa.binary()) for arrays in (
+                [side[2] for side, _, _ in out], [s for _, s, _ in out],
+                [m.sum(0) for _, _, m in out]))], schema=_SCHEMA)
+
+    return add
+
+
+def _nearest_index(cards: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Index of the nearest centroid per card; the lowest index wins ties."""
+    return np.stack([((cards - c) ** 2).sum(1) for c in centroids]).argmin(0)
+
+
+def _block_silhouettes(clusters: int) -> Callable[[pa.Table], pa.Table]:
+    """Sum of the silhouettes of a block's cards, from their distances to the cards of all blocks."""
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(b) for b in rows["dist_sums"].to_pylist())
+        sizes = sum(np.frombuffer(b) for b in rows["cards"].to_pylist()).reshape(-1, clusters)
+        sums = total.reshape(-1, *sizes.shape)
+        own = np.frombuffer(rows["labels"][0].as_py(), np.int64).reshape(-1, len(sizes), 1)
+        mates = np.take_along_axis(sizes[None], own, 2)[..., 0] - 1
+        a = np.take_along_axis(sums, own, 2)[..., 0] / np.maximum(mates, 1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            means = np.where(sizes > 0, sums / sizes, np.inf)
+        np.put_along_axis(means, own, np.inf, 2)
+        b = means.min(2)
+        most = np.maximum(a, b)
+        good = (mates > 0) & (most > 0) & np.isfinite(b)
+        s = np.where(good, np.where(good, b - a, 0) / np.where(good, most, 1), 0)
+        return pa.table({"space": pa.array([rows["space"][0].as_py()] * len(sizes), pa.int64()),
+                         "labeling": pa.array(range(len(sizes)), pa.int32()),
+                         "cards": pa.array([len(s)] * len(sizes), pa.int64()),
+                         "total": s.sum(0), "clusters": pa.array((sizes > 0).sum(1), pa.int64())})
+
+    return add
 
 
 def silhouette_scores(df: DataFrame, features, labels: str | None = "labels",
-                      space: str | None = None, block_size: int = 1024,
+                      space: str | None = None, block_size: int = 2048,
                       centroid_sets=None) -> DataFrame:
     """Mean Euclidean silhouette per (space, labeling).
 
@@ -271,48 +333,30 @@ def silhouette_scores(df: DataFrame, features, labels: str | None = "labels",
     """
     features = list(features)
     sp = F.col(space).cast("long") if space else F.lit(0).cast("long")
-    base = df.select(sp.alias("space"), F.col(KEY).cast("long").alias(KEY),
-                     *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)],
-                     (F.col(labels) if centroid_sets is None else F.array(F.lit(0)))
-                     .alias("_labels"))
-    sizes = {r["space"]: r["n"] for r in
-             base.groupBy("space").agg(F.count(F.lit(1)).alias("n")).collect()}
+    own = F.col(labels) if centroid_sets is None else F.array(F.lit(0))
+    base = df.select(sp.alias("space"), F.col(KEY).cast("long").alias(KEY), own.alias("labels"),
+                     *[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)])
+    sizes = base.groupBy("space").agg(F.count("*"), F.max(F.array_max("labels"))).collect()
     if not sizes:
         return df.sparkSession.createDataFrame(
             [], "space bigint, labeling int, cards bigint, silhouette double")
-    n_labelings = (len(centroid_sets) if centroid_sets is not None
-                   else base.select(F.size("_labels").alias("m")).first()["m"])
-    blocks = {s: max(1, math.ceil(n / block_size)) for s, n in sizes.items()}
-    nb = F.element_at(F.create_map(*[x for s, b in blocks.items()
-                                     for x in (F.lit(s), F.lit(b))]), F.col("space"))
-    staged = base.withColumn("_blk", F.pmod(F.xxhash64(KEY), nb).cast("int")).withColumn(
-        "_peer", F.explode(F.sequence(F.lit(0), nb - 1)))
-    left = staged.select("*", F.col("_blk").alias("_bi"), F.col("_peer").alias("_bj"),
-                         F.lit(0).alias("_role"))
-    right = staged.select("*", F.col("_peer").alias("_bi"), F.col("_blk").alias("_bj"),
-                          F.lit(1).alias("_role"))
-    pairs = left.unionByName(right).drop("_blk", "_peer")
-    sums = (pairs.groupBy("space", "_bi", "_bj")
-            .applyInPandas(_block_pair_sums(len(features), n_labelings, centroid_sets),
-                           _PAIR_SCHEMA))
-    per = (sums.groupBy("space", "labeling", KEY, "own", "other")
-           .agg(F.sum("dist_sum").alias("dist_sum"), F.sum("cards").alias("cards")))
-    card = per.groupBy("space", "labeling", KEY).agg(
-        F.max(F.when(F.col("own") == F.col("other"), F.col("dist_sum"))).alias("a_sum"),
-        F.max(F.when(F.col("own") == F.col("other"), F.col("cards"))).alias("a_n"),
-        F.min(F.when(F.col("own") != F.col("other"),
-                     F.col("dist_sum") / F.col("cards"))).alias("b"),
-        F.count(F.lit(1)).alias("clusters"),
-    )
-    a = F.col("a_sum") / (F.col("a_n") - 1)
-    mx = F.greatest(a, F.col("b"))
-    s = (F.when(F.col("a_n") <= 1, F.lit(0.0)).when(F.col("b").isNull(), F.lit(0.0))
-         .when(mx == 0, F.lit(0.0)).otherwise((F.col("b") - a) / mx))
-    return (card.groupBy("space", "labeling")
-            .agg(F.count(F.lit(1)).alias("cards"), F.avg(s).alias("_s"),
-                 F.max("clusters").alias("_k"))
-            .select("space", F.col("labeling").cast("int"), "cards",
-                    F.when(F.col("_k") >= 2, F.col("_s")).cast("double").alias("silhouette")))
+    clusters = 1 + max(r[2] for r in sizes) if centroid_sets is None else max(map(len, centroid_sets))
+    blocks = F.element_at(F.create_map(*[F.lit(x) for s, n, _ in sizes
+                                         for x in (s, math.ceil(n / block_size))]), F.col("space"))
+    # A card goes to each pair of blocks that its own is in.
+    pairs = (base.withColumn("block", F.pmod(F.xxhash64(KEY), blocks).cast("int"))
+             .withColumn("peer", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumn("low", F.least("block", "peer"))
+             .withColumn("high", F.greatest("block", "peer")).drop("peer"))
+    sums = pairs.groupBy("space", "low", "high").applyInArrow(
+        _pair_sums(len(features), clusters, centroid_sets), _SUMS)
+    return (sums.groupBy("space", "block").applyInArrow(
+                _block_silhouettes(clusters), "space bigint, labeling int, cards bigint, total double, "
+                                              "clusters bigint")
+            .groupBy("space", "labeling").agg(F.sum("cards").alias("cards"), F.sum("total").alias("total"),
+                                              F.max("clusters").alias("clusters"))
+            .select("space", "labeling", "cards", F.when(
+                F.col("clusters") > 1, F.col("total") / F.col("cards")).alias("silhouette")))
 
 
 def sample_cards(X: DataFrame, size: int, seed: int) -> DataFrame:
@@ -339,11 +383,10 @@ def k_sweep(X: DataFrame, features, ks=range(2, 11), restarts: int = 5, max_iter
     """
     spark = X.sparkSession
     n = X.count()
-    different = X.select(*features).distinct().count()
-    ks = [k for k in ks if k < n and k <= different]
+    fits = kmeans_fits(X, features, [k for k in ks if k < n], restarts, max_iter, seed)
+    ks = sorted(fits)
     if not ks:
-        raise ValueError(f"No k to try: there are only {n} cards, {different} of them different")
-    fits = kmeans_fits(X, features, ks, restarts, max_iter, seed)
+        raise ValueError(f"No k has a fit: there are {n} cards, or too few different ones")
     scored = X if n <= silhouette_threshold else sample_cards(X, silhouette_sample, seed + 7)
     sil = silhouette_scores(scored, features, labels=None,
                             centroid_sets=[fits[k].centroids for k in ks]).collect()

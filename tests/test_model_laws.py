@@ -203,7 +203,7 @@ def test_silhouette_exact_matches_brute_force_per_model(spark, sf001):
     cards, models = M._cards_and_models(spark, sf001)
     for m in models:
         staged = segments.with_z_columns(cards, [m], ("card_id",))
-        zc = [segments._z_name(m, j) for j in range(len(m.features))]
+        zc = [segments.z_name(m, j) for j in range(len(m.features))]
         ids, z = _matrix(staged, zc)
         lab = ((z[:, None, :] - np.array(m.centroids)[None]) ** 2).sum(axis=2).argmin(axis=1)
         assert got[m.model_id]["cards"] == len(ids)
