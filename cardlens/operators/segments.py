@@ -31,7 +31,6 @@ from cardlens.session import cut_lineage
 
 KEY = "card_id"
 GROUP = ["model_id", "cluster"]
-MAX_MODEL_ROWS = 100_000
 
 
 @dataclass
@@ -49,13 +48,11 @@ class SegmentModel:
 
 def collect_models(models: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG
                    ) -> list[SegmentModel]:
-    """Stored models as Python values; the table must stay small (checked)."""
-    rows = models.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"The segment model table has more than {MAX_MODEL_ROWS} rows")
+    """Stored models as Python values. A scoring plan has an expression for every model, so there
+    can't be more of them than a plan, and the driver that makes it, can hold."""
     by_model: dict[int, dict[str, object]] = defaultdict(dict)
     ks: dict[int, int] = {}
-    for r in rows:
+    for r in models.collect():
         by_model[r["model_id"]][r["feature"]] = r
         ks[r["model_id"]] = r["k"]
     out = []
@@ -83,26 +80,29 @@ def collect_models(models: DataFrame, config: SegmentationConfig = DEFAULT_CONFI
 
 
 def model_from_fit(model_id: int, fit: KMeansFit, params: MatrixParams) -> SegmentModel:
-    return SegmentModel(model_id, fit.k, params, fit.centroids)
-
-
-def models_table(spark, models: list[SegmentModel], trained_at=None) -> DataFrame:
-    """Models in the stored layout: one row per (model, feature).
+    """The fit in the form in which models are stored, so that it scores alike before and after.
 
     Clip bounds, centres and scales are those of the features themselves. Where they were fitted on
     features times weights, the weights are taken out; the standardised values stay the same.
     """
-    import datetime as _dt
+    def unweighted(values: dict[str, float]) -> dict[str, float]:
+        return {f: v / params.weights[f] if params.weights_first else v for f, v in values.items()}
+
+    plain = MatrixParams(
+        features=params.features, weights=params.weights, clip_lo=unweighted(params.clip_lo),
+        clip_hi=unweighted(params.clip_hi), center=unweighted(params.center),
+        scale=unweighted(params.scale), weights_first=False)
+    return SegmentModel(model_id, fit.k, plain, fit.centroids, datetime.now().replace(microsecond=0))
 
-    ts = trained_at or _dt.datetime.now().replace(microsecond=0)
+
+def models_table(spark, models: list[SegmentModel]) -> DataFrame:
+    """Models in the stored layout: one row per model and feature."""
     rows = []
     for m in models:
         p = m.params
-        for j, f in enumerate(p.features):
-            weight = float(p.weights.get(f, 1.0))
-            by = weight if p.weights_first else 1.0
-            rows.append((m.model_id, m.k, f, weight, p.clip_lo[f] / by, p.clip_hi[f] / by,
-                         p.center[f] / by, p.scale[f] / by, [float(c[j]) for c in m.centroids], ts))
+        rows += [(m.model_id, m.k, f, p.weights[f], p.clip_lo[f], p.clip_hi[f], p.center[f],
+                  p.scale[f], [float(c[j]) for c in m.centroids], m.trained_at)
+                 for j, f in enumerate(p.features)]
     return spark.createDataFrame(
         rows, "model_id bigint, k int, feature string, weight double, clip_lo double, "
               "clip_hi double, center double, scale double, centroid array<double>, "
@@ -249,11 +249,9 @@ def significant_shares(means: DataFrame, config: SegmentationConfig = DEFAULT_CO
                                                      F.col("ratio").cast("double"))
 
 
-def label_lookup(labels: DataFrame, max_rows: int = 100_000) -> dict[tuple[int, int], str]:
-    rows = labels.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError("Too many labelled clusters to look up")
-    return {(r["model_id"], r["cluster"]): r["cluster_label"] for r in rows}
+def label_lookup(labels: DataFrame) -> dict[tuple[int, int], str]:
+    """The label of each cluster; there are no more than the scored models have clusters."""
+    return {(r["model_id"], r["cluster"]): r["cluster_label"] for r in labels.collect()}
 
 
 def label_column(lookup: dict[tuple[int, int], str]) -> Column:
@@ -366,12 +364,6 @@ def inertia_by_model(scores: DataFrame) -> DataFrame:
                                           F.sum("sq_distance").cast("double").alias("inertia"))
 
 
-def assign_with_fit(Z: DataFrame, fit: KMeansFit, keep=(KEY,)) -> DataFrame:
-    best = nearest(fit.features, fit.centroids)
-    return Z.select(*keep, best["c"].cast("int").alias("cluster"),
-                    best["d"].cast("double").alias("sq_distance"))
-
-
 def monthly_segments(clean: DataFrame, models: list[SegmentModel],
                      config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each card's cluster under each model, month by month, with the previous month's.

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.config import DEFAULT_CONFIG, PROFILE_FEATURES, SegmentationConfig
-from cardlens.operators import clustering, preparation, projection, segments
+from cardlens.operators import clustering, preparation, projection, sampling, segments
+from cardlens.operators.features import client_features
 from cardlens.operators.segments import SegmentModel
 from cardlens.plans import tables
 from cardlens.session import cut_lineage, work_path
@@ -47,12 +48,18 @@ def sanitize_nonfinite(spark: SparkSession, data_dir: str,
                                           config.model_features)
 
 
+def model_cards(clean: DataFrame, columns, config: SegmentationConfig = DEFAULT_CONFIG
+                ) -> DataFrame:
+    """The named card features as doubles, materialised; no others are worked out."""
+    cf = client_features(clean, config, with_median=False)
+    return cut_lineage(cf.select(KEY, *[F.col(c).cast("double").alias(c) for c in columns]))
+
+
 def model_matrix(spark: SparkSession, data_dir: str, config: SegmentationConfig = DEFAULT_CONFIG
                  ) -> DataFrame:
     """The standardized matrix, materialised for the repeated clustering passes."""
-    cf = tables.card_features(spark, data_dir, with_median=False)
-    Z, _ = preparation.fit_model_matrix(cut_lineage(cf), config)
-    return cut_lineage(Z)
+    cards = model_cards(tables.clean(spark, data_dir), config.model_features, config)
+    return cut_lineage(preparation.fit_model_matrix(cards, config)[0])
 
 
 def weighted_model_matrix(spark: SparkSession, data_dir: str,
@@ -81,9 +88,16 @@ def kmeans_fit_weighted(spark: SparkSession, data_dir: str, k: int = 5,
 
 def k_sweep(spark: SparkSession, data_dir: str, config: SegmentationConfig = DEFAULT_CONFIG
             ) -> DataFrame:
-    from cardlens.plans.segmentation import fit_segmentation
+    """Inertia and silhouette of every k, on the cards that a segmentation would be fitted on."""
+    clean = sampling.restrict_to_sample(tables.clean(spark, data_dir), config.card_cap, config.seed)
+    cards = model_cards(clean, config.model_features, config)
+    return sweep_matrix(cut_lineage(preparation.fit_model_matrix(cards, config)[0]), config)
+
 
-    return fit_segmentation(spark, data_dir, config).sweep
+def sweep_matrix(matrix: DataFrame, config: SegmentationConfig) -> DataFrame:
+    return clustering.k_sweep(
+        matrix, config.model_features, config.k_values, config.sweep_restarts, config.sweep_max_iter,
+        config.seed, config.silhouette_threshold, config.silhouette_sample)[0]
 
 
 def select_k(spark: SparkSession, data_dir: str, config: SegmentationConfig = DEFAULT_CONFIG
@@ -114,18 +128,21 @@ def minmax_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
 # Stored models --------------------------------------------------------------------------------
 
 
+def all_columns(config: SegmentationConfig) -> list[str]:
+    """The features that models are fitted on, and those that clusters are named and profiled by."""
+    return sorted({*config.model_features, *PROFILE_FEATURES})
+
+
 def _cards_and_models(spark: SparkSession, data_dir: str,
-                      config: SegmentationConfig = DEFAULT_CONFIG
+                      config: SegmentationConfig = DEFAULT_CONFIG, columns=None
                       ) -> tuple[DataFrame, list[SegmentModel]]:
-    cf = tables.card_features(spark, data_dir, with_median=False)
-    cols = sorted(set(config.model_features) | set(PROFILE_FEATURES))
-    cards = cut_lineage(cf.select(KEY, *[F.col(c).cast("double").alias(c) for c in cols]))
+    cards = model_cards(tables.clean(spark, data_dir), columns or config.model_features, config)
     models = segments.collect_models(tables.segment_models(spark, data_dir), config)
     return cards, models
 
 
 def _assigned(spark, data_dir, config=DEFAULT_CONFIG):
-    cards, models = _cards_and_models(spark, data_dir, config)
+    cards, models = _cards_and_models(spark, data_dir, config, all_columns(config))
     # Materialised: the per-cluster analyses read the assignment several times.
     assigned = cut_lineage(segments.score_cards(cards, models, keep=tuple(cards.columns)))
     return cards, models, assigned

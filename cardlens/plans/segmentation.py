@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.config import DEFAULT_CONFIG, PROFILE_FEATURES, SegmentationConfig
+from cardlens.config import DEFAULT_CONFIG, SegmentationConfig
 from cardlens.operators import clustering, features, preparation, projection, sampling, segments
 from cardlens.operators.clustering import KMeansFit
-from cardlens.operators.preparation import MatrixParams
 from cardlens.plans import tables
+from cardlens.plans.models import all_columns, model_cards, sweep_matrix
 from cardlens.session import cut_lineage, work_path
 
 KEY = "card_id"
@@ -29,41 +29,37 @@ FITTED_MODEL_ID = 0
 class SegmentationRun:
     cards: DataFrame          # card features of the segmented cards (materialised)
     matrix: DataFrame         # standardized model matrix of those cards (materialised)
-    params: MatrixParams
     sweep: DataFrame          # k, inertia, silhouette
     k: int
     fit: KMeansFit
+    model: segments.SegmentModel
     assigned: DataFrame       # model_id, card_id, profile features, cluster, sq_distance
     labels: dict              # (model_id, cluster) -> label
     config: SegmentationConfig
 
-    @property
-    def model(self) -> segments.SegmentModel:
-        return segments.model_from_fit(FITTED_MODEL_ID, self.fit, self.params)
-
 
 def fit_segmentation(spark: SparkSession, data_dir: str,
                      config: SegmentationConfig = DEFAULT_CONFIG) -> SegmentationRun:
+    """Segments all clean cards, or a sample of them if there are more than the card cap."""
     clean = tables.clean(spark, data_dir)
-    segmented = sampling.restrict_to_sample(clean, config.card_cap, config.seed)
-    cf = features.client_features(segmented, config, with_median=False)
-    cols = sorted(set(config.model_features) | set(PROFILE_FEATURES))
-    cards = cut_lineage(cf.select(KEY, *[F.col(c).cast("double").alias(c) for c in cols]))
+    return fit_cards(sampling.restrict_to_sample(clean, config.card_cap, config.seed), config)
+
+
+def fit_cards(clean: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG) -> SegmentationRun:
+    """Segments all cards of the given clean rows."""
+    cards = model_cards(clean, all_columns(config), config)
     Z, params = preparation.fit_model_matrix(cards, config)
     Z = cut_lineage(Z)
-    feats = config.model_features
-    sweep, _ = clustering.k_sweep(
-        Z, feats, config.k_values, config.sweep_restarts, config.sweep_max_iter, config.seed,
-        config.silhouette_threshold, config.silhouette_sample)
+    sweep = sweep_matrix(Z, config)
     best = clustering.select_k(sweep).first()
     if best is None:
         raise ValueError("No k has a silhouette: the cards form fewer than two clusters")
-    fit = clustering.kmeans_fit(Z, feats, best["k"], config.final_restarts,
+    fit = clustering.kmeans_fit(Z, config.model_features, best["k"], config.final_restarts,
                                 config.final_max_iter, config.seed)
     model = segments.model_from_fit(FITTED_MODEL_ID, fit, params)
     assigned = cut_lineage(segments.score_cards(cards, [model], keep=tuple(cards.columns)))
-    labels = segments.label_lookup(segments.label_clusters(segments.cluster_means(assigned)))
-    return SegmentationRun(cards, Z, params, sweep, int(best["k"]), fit, assigned, labels, config)
+    labels = segments.label_lookup(segments.label_clusters(segments.cluster_means(assigned), config))
+    return SegmentationRun(cards, Z, sweep, int(best["k"]), fit, model, assigned, labels, config)
 
 
 def segments_of(run: SegmentationRun) -> DataFrame:
