@@ -54,15 +54,15 @@ def work_path(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame that later steps read many times.
 
-    With a shared checkpoint folder the data is written there (reliable checkpoint), so a lost
-    executor does not force recomputing the whole lineage; without one it is persisted to
-    memory and disk.
+    With a shared checkpoint folder the rows are written there as a table and read back, so a lost
+    executor does not force recomputing the whole lineage, and later joins know the table's size;
+    without one they are persisted to memory and disk.
     """
     spark = df.sparkSession
     if checkpoint_root(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
+        path = work_path(spark, "stage")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
