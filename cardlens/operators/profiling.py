@@ -6,35 +6,24 @@ carries a few rows per partition whatever the input size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cardlens.config import DEFAULT_CONFIG, SegmentationConfig
+from cardlens.functions.columns import is_positive_amount
 
 TOP_VALUE_COLUMNS = ("merchant_mcc", "transaction_type", "transaction_currency")
 
 
-def row_and_card_counts(df: DataFrame, prefix: str) -> DataFrame:
-    """Rows and distinct non-NULL cards of a transaction table, as a one-row table."""
-    return df.agg(F.count(F.lit(1)).alias(f"rows_{prefix}"),
-                  F.count_distinct("card_id").alias(f"cards_{prefix}"))
-
-
-def dataset_summary(raw: DataFrame, clean: DataFrame, sampled: DataFrame) -> DataFrame:
-    """column_count of the input, then rows and distinct cards before cleaning, after cleaning
-    and after the card-cap sampling."""
-    before = raw.agg(F.count(F.lit(1)).alias("rows_before"),
-                     F.count_distinct("card_id").alias("cards_before")).first()
-    after = clean.agg(F.count(F.lit(1)).alias("rows_after"),
-                      F.count_distinct("card_id").alias("cards_after")).first()
-    samp = sampled.agg(F.count(F.lit(1)).alias("rows_sampled"),
-                       F.count_distinct("card_id").alias("cards_sampled")).first()
-    row = (len(raw.columns), before["rows_before"], before["cards_before"], after["rows_after"],
-           after["cards_after"], samp["cards_sampled"], samp["rows_sampled"])
-    return raw.sparkSession.createDataFrame(
-        [row],
-        "column_count bigint, rows_before bigint, cards_before bigint, rows_after bigint, "
-        "cards_after bigint, cards_sampled bigint, rows_sampled bigint")
+def table_counts(tx: DataFrame) -> Row:
+    """Rows and distinct cards of typed transactions, before and after cleaning, from one scan."""
+    clean = is_positive_amount("transaction_amount_kzt") & F.col("transaction_timestamp").isNotNull()
+    cards = tx.groupBy("card_id").agg(F.count("*").alias("rows"), F.count_if(clean).alias("clean"))
+    return cards.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_before"),
+        F.count("card_id").alias("cards_before"),
+        F.coalesce(F.sum("clean"), F.lit(0)).alias("rows_after"),
+        F.count(F.when(F.col("clean") > 0, F.col("card_id"))).alias("cards_after")).first()
 
 
 def top_values(clean: DataFrame, columns=TOP_VALUE_COLUMNS, n: int = 10) -> DataFrame:

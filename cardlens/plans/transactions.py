@@ -76,10 +76,18 @@ def consolidate_transactions(spark: SparkSession, data_dir: str, out_dir: str |
 
 def dataset_summary(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CONFIG.card_cap,
                     seed: int = DEFAULT_CONFIG.seed) -> DataFrame:
+    """Columns of the input, and rows and distinct cards before cleaning, after cleaning and after
+    the card-cap sampling, which changes nothing up to the cap."""
     raw = tables.raw_transactions(spark, data_dir)
-    clean = tables.clean(spark, data_dir)
-    sampled = sampling.restrict_to_sample(clean, cap, seed)
-    return profiling.dataset_summary(raw, clean, sampled)
+    counts = profiling.table_counts(src.typed_transactions(raw))
+    cards, rows = counts["cards_after"], counts["rows_after"]
+    if cards > cap:
+        sampled = sampling.restrict_to_sample(tables.clean(spark, data_dir), cap, seed)
+        cards, rows = sampled.agg(F.count_distinct("card_id"), F.count("*")).first()
+    return spark.createDataFrame(
+        [(len(raw.columns), *counts, cards, rows)],
+        "column_count bigint, rows_before bigint, cards_before bigint, rows_after bigint, "
+        "cards_after bigint, cards_sampled bigint, rows_sampled bigint")
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,19 +109,21 @@ def merchant_city_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.merchant_city_diversity(tables.clean(spark, data_dir))
 
 
-def approx_unique_merchants(spark: SparkSession, data_dir: str, lg_entries: int = 12
+def approx_unique_merchants(spark: SparkSession, data_dir: str, lg_entries: int = 14
                             ) -> DataFrame:
     """Per-card distinct merchants and cities from Theta sketches, for card populations too
     large for exact distinct counts. A sketch keeps at most 2^lg_entries hashes, so memory per
     card is bounded; below that many values the count is exact, above it the relative standard
-    error is about 1 / sqrt(2^lg_entries) (1.6% for the default)."""
-    clean = tables.clean(spark, data_dir).where(F.col("card_id").isNotNull())
+    error is about 1 / sqrt(2^lg_entries) (0.8% for the default)."""
+    # A sketch skips empty text, which is a city name like others.
+    clean = tables.clean(spark, data_dir).where(F.col("card_id").isNotNull()).withColumn(
+        "_city", F.concat(F.lit("="), F.col("merchant_city")))
 
     def est(c: str):
         return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_entries)).cast("double")
 
     return clean.groupBy("card_id").agg(est("merchant_id").alias("unique_merchants"),
-                                        est("merchant_city").alias("unique_cities"))
+                                        est("_city").alias("unique_cities"))
 
 
 def foreign_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ replayed micro-batch rewrites exactly the folder it wrote before.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,20 @@ from cardlens.sources.transactions import TRANSACTION_COLUMNS, typed_columns
 KEY = "card_id"
 
 
+#: After a run that leaves more batches than this since the last snapshot, a table is compacted.
+COMPACT_AFTER = 50
+
+
 class KeyedTable:
     """A table of the latest row per key, fed by micro-batches of changed keys.
 
     Each micro-batch is written to its own ``_batch=<id>`` folder with overwrite, so replaying a
     batch after a restart replaces its own output and nothing else. Readers keep, per key, the
     row of the highest batch.
+
+    ``compact`` writes the latest rows up to a batch to a ``_snapshot=<id>`` folder. From the moment
+    that the folder's success marker exists, readers take it and only the batches after it. Earlier
+    folders are not read any more; they stay until whoever keeps the store removes them.
     """
 
     def __init__(self, path: str, keys):
@@ -45,13 +55,40 @@ class KeyedTable:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
 
+    def _parts(self, spark: SparkSession) -> tuple[int | None, list[int]]:
+        """The last finished snapshot, and the finished batches after it."""
+        root = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        found = {"_snapshot": [], "_batch": []}
+        for entry in files.listStatus(root):
+            kind, _, number = entry.getPath().getName().partition("=")
+            if kind in found and files.exists(entry.getPath().suffix("/_SUCCESS")):
+                found[kind].append(int(number))
+        snapshot = max(found["_snapshot"], default=None)
+        return snapshot, sorted(b for b in found["_batch"] if snapshot is None or b > snapshot)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        raw = spark.read.parquet(self.path)
+        snapshot, batches = self._parts(spark)
+        parts = []
+        if batches:
+            parts.append(spark.read.option("basePath", self.path).parquet(
+                *(f"{self.path}/_batch={b}" for b in batches))
+                .withColumn("_batch", F.col("_batch").cast("bigint")))
+        if snapshot is not None:
+            parts.append(spark.read.parquet(f"{self.path}/_snapshot={snapshot}")
+                         .withColumn("_batch", F.lit(snapshot).cast("bigint")))
+        raw = reduce(DataFrame.unionByName, parts)
         values = [c for c in raw.columns if c not in self.keys and c != "_batch"]
         latest = raw.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
         return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values])
 
+    def compact(self, spark: SparkSession, after: int = 0) -> None:
+        """Writes a snapshot if more than ``after`` batches have come since the last one."""
+        _, batches = self._parts(spark)
+        if len(batches) > after:
+            self.read(spark).write.mode("overwrite").parquet(f"{self.path}/_snapshot={batches[-1]}")
+
 
 def transaction_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Transactions landing in ``folder`` (ten typed columns plus ingested_at), oldest file
@@ -102,6 +139,7 @@ def _upsert_stream(agg: DataFrame, table: KeyedTable, checkpoint: str, transform
 
     _run(agg.writeStream.outputMode("update").foreachBatch(each)
          .option("checkpointLocation", checkpoint))
+    table.compact(agg.sparkSession, COMPACT_AFTER)
 
 
 def stream_activity_tiers(spark: SparkSession, source: str, table: str, checkpoint: str,

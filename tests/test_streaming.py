@@ -30,11 +30,12 @@ def halves(spark, sf001):
     return src, month, months[:cut], months[cut:]
 
 
-def _two_runs(spark, tmp_path, halves, run):
+def _two_runs(spark, tmp_path, halves, run, between=lambda: None):
     src, month, first, second = halves
     feed = str(tmp_path / "landing")
     _land(src, month, first, feed)
     partial = run(feed).toPandas()
+    between()
     _land(src, month, second, feed)
     return partial, run(feed)
 
@@ -54,7 +55,8 @@ def test_stream_activity_tiers_match_batch_and_only_rise(spark, sf001, tmp_path,
     table, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     partial, final = _two_runs(
         spark, tmp_path, halves,
-        lambda feed: jobs.stream_activity_tiers(spark, feed, table, ckpt, files_per_batch=3))
+        lambda feed: jobs.stream_activity_tiers(spark, feed, table, ckpt, files_per_batch=3),
+        between=lambda: jobs.KeyedTable(table, ["card_id"]).compact(spark))
     assert_same_rows(final, T.activity_tier(spark, sf001).toPandas(), ["card_id"])
     order = {"Low": 0, "Medium": 1, "High": 2, "VeryHigh": 3}
     now = final.toPandas().set_index("card_id")
@@ -104,3 +106,21 @@ def test_keyed_table_keeps_latest_batch_per_key(spark, tmp_path):
     kt.write_batch(spark.createDataFrame([(1, 11)], "card_id bigint, n bigint"), 1)
     got = sorted((r["card_id"], r["n"]) for r in kt.read(spark).collect())
     assert got == [(1, 11), (2, 7)]
+
+
+def test_compacted_table_reads_the_same_from_fewer_folders(spark, tmp_path):
+    kt, schema = jobs.KeyedTable(str(tmp_path / "kt"), ["card_id"]), "card_id bigint, n bigint"
+    rows = lambda: sorted(tuple(r) for r in kt.read(spark).collect())
+    for batch in range(12):
+        kt.write_batch(spark.createDataFrame([(batch % 5, batch), (9, -batch)], schema), batch)
+    before = rows()
+    kt.compact(spark, after=12)
+    assert kt._parts(spark) == (None, list(range(12)))
+    kt.compact(spark)
+    assert rows() == before and kt._parts(spark) == (11, [])
+    # A snapshot that was not finished is no snapshot, and a replayed batch changes nothing.
+    (tmp_path / "kt" / "_snapshot=99").mkdir()
+    kt.write_batch(spark.createDataFrame([(1, 11), (9, -11)], schema), 11)
+    kt.write_batch(spark.createDataFrame([(2, 50)], schema), 12)
+    assert kt._parts(spark) == (11, [12])
+    assert rows() == [(2, 50) if key == 2 else (key, n) for key, n in before]
