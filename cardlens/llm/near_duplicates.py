@@ -8,9 +8,11 @@ the 5-grams themselves.
 
 Within a band's bucket of a few texts all pairs are candidates. In a larger one, every text is
 compared with the leader, the text that shares its bands with the most others: for edited copies
-that is the one closest to their common source. Texts that are not connected with the leader, be it
-through others, are then compared with all texts of the bucket that they are not connected with,
-some at a time. So no class is split, though not every link within a class is found.
+that is the one closest to their common source. What is not connected by then, be it through others,
+is compared inside tasks, block by block, on the MinHash values alone. Of the pairs that keep a fair
+chance, each text names the most alike few, and more of them in each further round, until no pair
+is left that could connect anything. So no class is split, and no list of all pairs is ever made,
+though not every link within a class is found.
 
 The links of each text are therefore counted once the classes are known: all texts of a class are
 compared with each other on their 5-grams. They are dealt into blocks, and each pair of blocks is
@@ -19,7 +21,7 @@ compared in one task that returns a number for each text and no pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -42,16 +44,17 @@ STEP = 16
 TOLERANCE = 1e-5
 #: Up to this size, all pairs of a bucket are compared.
 SMALL_BUCKET = 32
-#: Texts apart from the leader of a larger bucket that are compared with it at first, and how many
-#: times as many follow each time.
-APART = 8
-GROWTH = 32
+#: Texts of a larger bucket whose MinHash values are compared at once with as many others.
+BUCKET_BLOCK = 512
+#: How many times as many partners each text may name in each further round.
+GROWTH = 8
 #: Texts, and bytes of text, in a block of a class whose links are counted, on average.
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 2 << 20
 #: Word grams that are compared at once.
 BLOCK_GRAMS = 4096
 
+_PAIR = "one long, two long"
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | 1
 _SHIFTS = (mix(np.arange(1001, HASHES + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
@@ -156,16 +159,18 @@ def _texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     return stored(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "shared-texts")
 
 
+def _with_both(pairs: DataFrame, frame: DataFrame, value: str) -> DataFrame:
+    """Adds a value of either node to the pairs."""
+    for side in ("one", "two"):
+        pairs = pairs.join(frame.select(F.col("node").alias(side),
+                                        F.col(value).alias(f"{side}_{value}")), side)
+    return pairs
+
+
 def _links(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs (one, two) of nodes that are similar; `known` has their signatures."""
-    def both(pairs: DataFrame, frame: DataFrame, value: str) -> DataFrame:
-        for side in ("one", "two"):
-            pairs = pairs.join(frame.select(F.col("node").alias(side),
-                                            F.col(value).alias(f"{side}_{value}")), side)
-        return pairs
-
-    likely = both(pairs, known, "signature").mapInArrow(_likely, "one long, two long")
-    return stored(both(likely, texts, "text").mapInArrow(_similar, "one long, two long"), "links")
+    likely = _with_both(pairs, known, "signature").mapInArrow(_likely, _PAIR)
+    return stored(_with_both(likely, texts, "text").mapInArrow(_similar, _PAIR), "links")
 
 
 def _connected(nodes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -192,32 +197,83 @@ def _connected(nodes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataF
     large = large.select("bucket", "node").join(weights, "node")
     leaders = large.groupBy("bucket").agg(
         F.max_by("node", F.struct("weight", "node")).alias("leader"))
-    left = large = stored(large.join(leaders, "bucket"), "large-buckets")
+    large = stored(large.join(leaders, "bucket"), "large-buckets")
     found = links(small.union(large.select("node", "leader")))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "node"))
-    count = APART
+    tested, most = found.limit(0), 1
     while True:
         roots = components(found)
-        left = stored(
-            _with_root(_with_root(left.select("bucket", "node", "weight", "leader"), roots, "node"),
-                       roots, "leader")
-            .where("node_root != leader_root").withColumn("place", place), "apart")
-        if left.isEmpty():
+        pairs = stored(_partners(large.select("bucket", "node"), roots, nodes, tested, most), "partners")
+        if pairs.isEmpty():
             return roots, texts
-        few = left.where(F.col("place") <= count).select(
-            "bucket", F.col("node").alias("other"), F.col("node_root").alias("other_root"),
-            F.struct(-F.col("weight"), "node").alias("other_order"))
-        rest = _with_root(_with_root(
-            large.join(few.select("bucket").distinct(), "bucket", "left_semi"),
-            roots, "node"), roots, "leader").withColumn("order", F.struct(-F.col("weight"), "node"))
-        # Of two texts apart from the leader, the first is compared with the second only.
-        apart = few.join(rest, (few["bucket"] == rest["bucket"])
-                         & (few["other_root"] != rest["node_root"])
-                         & ((rest["node_root"] == rest["leader_root"])
-                            | (rest["order"] > few["other_order"])))
-        found = found.union(links(apart.select("node", "other")))
-        left = left.where(F.col("place") > count)
-        count *= GROWTH
+        found = found.union(stored(_with_both(pairs, texts, "text").mapInArrow(_similar, _PAIR),
+                                   "links"))
+        tested, most = tested.union(pairs), most * GROWTH
+
+
+def _partners(large: DataFrame, roots: DataFrame, nodes: DataFrame, tested: DataFrame, most: int
+              ) -> DataFrame:
+    """Pairs in the same bucket that are not connected and may be similar, without tested ones.
+
+    Each text has at most `most` pairs, those with the most equal MinHash values, from each pair of
+    blocks. Blocks hold texts of one component where they can, as these need no comparison.
+    """
+    members = _with_root(large, roots, "node")
+    open_buckets = members.groupBy("bucket").agg(
+        F.min("node_root").alias("low"), F.max("node_root").alias("high")).where("low != high")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("node_root", "node"))
+    members = stored(members.join(open_buckets.select("bucket"), "bucket", "left_semi").withColumn(
+        "block", F.floor((place - 1) / BUCKET_BLOCK)), "open-buckets")
+    blocks = members.groupBy("bucket", "block").agg(
+        F.min("node_root").alias("low"), F.max("node_root").alias("high"))
+    others = blocks.select("bucket", F.col("block").alias("other"), F.col("low").alias("other_low"),
+                           F.col("high").alias("other_high"))
+    both = blocks.join(others, "bucket").where(
+        "block <= other and least(low, other_low) != greatest(high, other_high)")
+    sides = both.select("bucket", F.col("block").alias("first"), F.col("other").alias("last"),
+                        F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    done = (tested.union(tested.select("two", "one")).groupBy("one")
+            .agg(F.collect_set("two").alias("done")).withColumnRenamed("one", "node"))
+    return (members.join(nodes, "node").join(done, "node", "left").join(sides, ["bucket", "block"])
+            .groupBy("bucket", "first", "last").applyInArrow(_most_alike(most), _PAIR).distinct())
+
+
+def _most_alike(most: int) -> Callable[[pa.Table], pa.Table]:
+    """For two blocks of texts, or one, the unconnected pairs that may be similar, the best for each."""
+    needed = least_agreements()
+
+    def find(rows: pa.Table) -> pa.Table:
+        block, node, root = (rows[c].to_numpy() for c in ("block", "node", "node_root"))
+        values = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, HASHES)
+        one, two = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        agreed = np.zeros((len(one), len(two)), np.int16)
+        for i in range(STEP):
+            agreed += values[one, i][:, None] == values[two, i]
+        apart = root[one][:, None] != root[two]
+        if block.min() == block.max():
+            apart = np.triu(apart)
+        a, b = np.nonzero(apart & (agreed >= needed[STEP]))
+        agreed, a, b = agreed[a, b].astype(int), one[a], two[b]
+        for n, least in list(needed.items())[1:]:
+            part = slice(n - STEP, n)
+            for own in np.array_split(np.arange(len(a)), len(a) // (1 << 18) + 1):
+                agreed[own] += (values[a[own], part] == values[b[own], part]).sum(1)
+            left = agreed >= least
+            a, b, agreed = a[left], b[left], agreed[left]
+        done = rows["done"].to_pylist()
+        known = {(int(node[i]), other) for i in np.unique(a) for other in done[i] or ()}
+        if known:
+            left = np.array([(x, y) not in known for x, y in zip(node[a].tolist(), node[b].tolist())], bool)
+            a, b, agreed = a[left], b[left], agreed[left]
+        kept = np.zeros(len(a), bool)
+        for side in (a, b):
+            order = np.lexsort((-agreed, side))
+            starts = np.flatnonzero(np.diff(side[order], prepend=-1))
+            rank = np.arange(len(order)) - np.repeat(starts, np.diff([*starts, len(order)]))
+            kept[order[rank < most]] = True
+        a, b = node[a[kept]], node[b[kept]]
+        return pa.table({"one": np.minimum(a, b), "two": np.maximum(a, b)})
+
+    return find
 
 
 def _with_root(frame: DataFrame, roots: DataFrame, column: str) -> DataFrame:
@@ -349,5 +405,6 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     repeated = members.groupBy("doc_id", "text_hash").count().where("count > 1")
     if repeated.isEmpty():
         return kept
-    return (kept.withColumn("_text_hash", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
+    text_hash = "_".join(["text_hash", *documents.columns])  # no column has this name
+    return (kept.withColumn(text_hash, F.xxhash64("text"))
+            .dropDuplicates(["doc_id", text_hash]).drop(text_hash))

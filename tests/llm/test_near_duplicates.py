@@ -35,9 +35,10 @@ def classes(rows):
     return sorted((doc, least[find(i)]) for i, (doc, _) in enumerate(rows))
 
 
-@pytest.mark.parametrize("small_bucket", [3, module.SMALL_BUCKET])
-def test_equals_all_pairs(spark, monkeypatch, small_bucket):
+@pytest.mark.parametrize("small_bucket, block", [(3, 7), (module.SMALL_BUCKET, module.BUCKET_BLOCK)])
+def test_equals_all_pairs(spark, monkeypatch, small_bucket, block):
     monkeypatch.setattr(module, "SMALL_BUCKET", small_bucket)
+    monkeypatch.setattr(module, "BUCKET_BLOCK", block)
     rng = random.Random(6)
     text = lambda n: [rng.choice("abcdefgh") + rng.choice("aeiou") + str(rng.randrange(30))
                       for _ in range(n)]
