@@ -9,10 +9,8 @@ the 5-grams themselves.
 Within a band's bucket of a few texts all pairs are candidates. In a larger one, every text is
 compared with the leader, the text that shares its bands with the most others: for edited copies
 that is the one closest to their common source. What is not connected by then, be it through others,
-is compared inside tasks, block by block, on the MinHash values alone. Of the pairs that keep a fair
-chance, each text names the most alike few, and more of them in each further round, until no pair
-is left that could connect anything. So no class is split, and no list of all pairs is ever made,
-though not every link within a class is found.
+is compared block by block inside tasks, which return only links that connect something new. So no
+class is split, and no list of all pairs is ever made, though not every link within a class is found.
 
 The links of each text are therefore counted once the classes are known: all texts of a class are
 compared with each other on their 5-grams. They are dealt into blocks, and each pair of blocks is
@@ -46,8 +44,6 @@ TOLERANCE = 1e-5
 SMALL_BUCKET = 32
 #: Texts of a larger bucket whose MinHash values are compared at once with as many others.
 BUCKET_BLOCK = 512
-#: How many times as many partners each text may name in each further round.
-GROWTH = 8
 #: Texts, and bytes of text, in a block of a class whose links are counted, on average.
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 2 << 20
@@ -156,7 +152,8 @@ def _texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
 
     texts = documents.select(F.xxhash64("text").alias("node"), "text").mapInArrow(
         read, "node long, text string")
-    return stored(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "shared-texts")
+    return stored(texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+                  .withColumn("length", F.octet_length("text")), "shared-texts")
 
 
 def _with_both(pairs: DataFrame, frame: DataFrame, value: str) -> DataFrame:
@@ -199,15 +196,95 @@ def _connected(nodes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataF
         F.max_by("node", F.struct("weight", "node")).alias("leader"))
     large = stored(large.join(leaders, "bucket"), "large-buckets")
     found = links(small.union(large.select("node", "leader")))
-    tested, most = found.limit(0), 1
-    while True:
-        roots = components(found)
-        pairs = stored(_partners(large.select("bucket", "node"), roots, nodes, tested, most), "partners")
-        if pairs.isEmpty():
-            return roots, texts
-        found = found.union(stored(_with_both(pairs, texts, "text").mapInArrow(_similar, _PAIR),
-                                   "links"))
-        tested, most = tested.union(pairs), most * GROWTH
+    roots = components(found)
+    more = stored(_bridges(large.select("bucket", "node"), roots, nodes, texts), "links")
+    return (roots if more.isEmpty() else _grown(roots, more)), texts
+
+
+def _bridges(large: DataFrame, roots: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar pairs that connect the components in each bucket.
+
+    Blocks hold texts of one component where they can, as these need no comparison.
+    """
+    members = _with_root(large, roots, "node")
+    open_buckets = members.groupBy("bucket").agg(
+        F.min("node_root").alias("low"), F.max("node_root").alias("high")).where("low != high")
+    share = F.greatest(F.lit(1 / BUCKET_BLOCK), F.coalesce("length", F.lit(0)) / BLOCK_BYTES)
+    before = F.sum(share).over(Window.partitionBy("bucket").orderBy("node_root", "node")) - share
+    members = stored(members.join(open_buckets.select("bucket"), "bucket", "left_semi")
+                     .join(texts.select("node", "length"), "node")
+                     .withColumn("block", F.floor(before)).drop("length"), "open-buckets")
+    blocks = members.groupBy("bucket", "block").agg(
+        F.min("node_root").alias("low"), F.max("node_root").alias("high"))
+    others = blocks.select("bucket", F.col("block").alias("other"), F.col("low").alias("other_low"),
+                           F.col("high").alias("other_high"))
+    both = blocks.join(others, "bucket").where(
+        "block <= other and least(low, other_low) != greatest(high, other_high)")
+    sides = both.select("bucket", F.col("block").alias("first"), F.col("other").alias("last"),
+                        F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return (members.join(sides, ["bucket", "block"]).join(nodes, "node").join(texts, "node")
+            .groupBy("bucket", "first", "last").applyInArrow(_connect, _PAIR).distinct())
+
+
+def _likely_pairs(values: np.ndarray, apart: np.ndarray, one: np.ndarray, two: np.ndarray
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of texts that keep a fair chance, the most alike first."""
+    needed = least_agreements()
+    agreed = np.zeros(apart.shape, np.int16)
+    for i in range(STEP):
+        agreed += values[one, i][:, None] == values[two, i]
+    a, b = np.nonzero(apart & (agreed >= needed[STEP]))
+    agreed, a, b = agreed[a, b].astype(int), one[a], two[b]
+    for n, least in list(needed.items())[1:]:
+        part = slice(n - STEP, n)
+        for own in np.array_split(np.arange(len(a)), len(a) // (1 << 18) + 1):
+            agreed[own] += (values[a[own], part] == values[b[own], part]).sum(1)
+        left = agreed >= least
+        a, b, agreed = a[left], b[left], agreed[left]
+    order = np.argsort(-agreed, kind="stable")
+    return a[order], b[order]
+
+
+def _connect(rows: pa.Table) -> pa.Table:
+    """Similar pairs from two blocks of texts, or within one, that connect their components."""
+    block, node, root = (rows[c].to_numpy() for c in ("block", "node", "node_root"))
+    values = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, HASHES)
+    one, two = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    apart = root[one][:, None] != root[two]
+    if block.min() == block.max():
+        apart = np.triu(apart)
+    a, b = _likely_pairs(values, apart, one, two)
+    used = np.unique(np.concatenate([a, b]))
+    sets = {}
+    for part in text_slices(rows.select(["text"]).take(pa.array(used)).to_batches()):
+        grams, begins, _ = _grams(part.column("text"))
+        for own in np.split(grams, begins[1:]):
+            sets[int(used[len(sets)])] = set(own.tolist())
+    above = {int(r): int(r) for r in root}
+
+    def top(r: int) -> int:
+        while above[r] != r:
+            r = above[r]
+        return r
+
+    found = []
+    for i, j in zip(a.tolist(), b.tolist()):
+        first, second = top(int(root[i])), top(int(root[j]))
+        if first != second:
+            shared = len(sets[i] & sets[j])
+            if shared >= SIMILARITY * (len(sets[i]) + len(sets[j]) - shared):
+                above[max(first, second)] = min(first, second)
+                found.append(sorted((int(node[i]), int(node[j]))))
+    return pa.table([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["one", "two"])
+
+
+def _grown(roots: DataFrame, more: DataFrame) -> DataFrame:
+    """The roots after further links, which only the components that these join are gone over for."""
+    between = _with_root(_with_root(more, roots, "one"), roots, "two").select(
+        F.col("one_root").alias("one"), F.col("two_root").alias("two")).distinct()
+    joined = components(between)
+    return stored(_with_root(roots, joined, "root").select("node", F.col("root_root").alias("root"))
+                  .union(joined), "roots")
 
 
 def _partners(large: DataFrame, roots: DataFrame, nodes: DataFrame, tested: DataFrame, most: int
