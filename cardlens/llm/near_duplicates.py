@@ -43,7 +43,7 @@ TOLERANCE = 1e-5
 #: Up to this size, all pairs of a bucket are compared.
 SMALL_BUCKET = 32
 #: Texts of a larger bucket whose MinHash values are compared at once with as many others.
-BUCKET_BLOCK = 512
+BUCKET_BLOCK = 2048
 #: Texts, and bytes of text, in a block of a class whose links are counted, on average.
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 2 << 20
