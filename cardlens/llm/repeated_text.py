@@ -1,11 +1,17 @@
 """Removes passages that documents with a smaller doc_id hold already, byte by byte.
 
-A passage is repeated where LENGTH bytes are the same. Each run of LENGTH bytes has an anchor, the
-least hash among its short byte grams, so equal runs have equal anchors. Only the text around
-anchors that several documents share goes on; equal pieces of it count once. The pieces of some
-anchors at a time are put in one string, and its suffixes are sorted in two stages: those smaller
-than their successor directly, all others by one scan that places each after its successor's
-order. Neighbours in that order with a common prefix of LENGTH bytes are the repeated runs.
+A passage is repeated where LENGTH bytes, a window, are the same. Each window has an anchor, the
+least hash among its short byte grams, so equal windows have equal anchors. A piece is the text of
+neighbouring windows with the same anchor. Where all pieces of an anchor are the same, their windows
+belong to the least document that has one. Where they differ, as at the edges of shared passages, one
+copy of each piece is fetched, and the pieces of some anchors at a time are put in one string. Its
+suffixes are sorted in two stages: those smaller than their successor directly, all others by scans
+of the buckets of their first bytes, each placed in the order of its successor. Neighbours in that
+order with a common prefix of LENGTH bytes are the same window.
+
+An anchor with more than SORTED_PIECES different pieces, such as the last words of a line that a
+large part of the documents share, is no group of its own: its windows are compared by their hashes,
+which Spark spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -14,45 +20,64 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.llm.tables import stored
-from cardlens.llm.textarrays import prefix_sums, span_hashes, text_slices, utf8, winnow
+from cardlens.llm.textarrays import least_of_neighbours, prefix_sums, span_hashes, text_slices, utf8
 
 LENGTH = 50
-GRAM = 24
-#: Different pieces whose suffixes are sorted together, on average.
+GRAM = 16
+#: Different pieces whose suffixes are sorted together, at most twice as many.
 SORTED_PIECES = 20_000
 
+_WINDOWS = LENGTH - GRAM + 1  # in one piece, at most
 _END = b"\xff"  # not in UTF-8
+_FIRSTS = "array<struct<at: int, n: int, first: bigint>>"
 
 
-def sort_suffixes(text: bytes, depth: int) -> np.ndarray:
-    """Starts of all suffixes, in the order of at least their first `depth` bytes."""
+def sort_suffixes(text: bytes, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Starts of all suffixes, or of those `wanted`, in the order of at least `depth` bytes."""
     data, n = np.frombuffer(text, np.uint8), len(text)
+    wanted = np.ones(n, bool) if wanted is None else wanted
     # A suffix is smaller than the next if the first byte that differs from its own is greater.
     change = np.flatnonzero(np.diff(data)) + 1
     after = np.append(change, n)[np.searchsorted(change, np.arange(n), "right")]
     smaller = np.append(data, 0)[after].astype(int) * (after < n) > data
-    direct = sorted(np.flatnonzero(smaller).tolist(), key=lambda i: text[i:i + depth])
-    sizes = np.bincount(data, minlength=256)
-    ends = np.cumsum(sizes)
-    firsts = data[direct]
-    counts = np.bincount(firsts, minlength=256)
-    order = np.full(n, -1)
-    # Within a first byte, suffixes larger than their successor come first.
-    order[(ends - counts)[firsts] + np.arange(len(direct)) - (np.cumsum(counts) - counts)[firsts]] = direct
-    order, larger, free = order.tolist(), (~smaller).tolist(), (ends - sizes).tolist()
-    if n:
-        order[free[text[-1]]] = n - 1
-        free[text[-1]] += 1
-    for i in range(n):
-        before = order[i] - 1
-        if before >= 0 and larger[before]:
-            order[free[text[before]]] = before
-            free[text[before]] += 1
-    return np.array(order, np.int64)
+    # Up to the next smaller one, each suffix takes its place from its successor.
+    steps = np.zeros(n + 1, int)
+    ends = np.append(np.flatnonzero(smaller), n - 1)
+    starts = np.flatnonzero(wanted)
+    steps[starts] += 1
+    np.subtract.at(steps, ends[np.searchsorted(ends[:-1], starts)] + 1, 1)
+    needed = np.cumsum(steps[:n]) > 0
+    direct, larger = np.flatnonzero(smaller & needed), ~smaller & needed
+    keys = sliding_window_view(np.append(data, np.zeros(depth, np.uint8)), depth)[direct]
+    direct = direct[np.argsort(keys.view(f"S{depth}").ravel(), kind="stable")]
+    bounds = np.searchsorted(data[direct], np.arange(257))
+    placed: list[list[np.ndarray]] = [[] for _ in range(256)]
+    if n and larger[-1]:
+        placed[text[-1]].append(np.array([n - 1]))
+    order = [np.zeros(0, np.int64)]
+    for byte in np.flatnonzero(np.bincount(data[needed], minlength=256)):
+        # Within a first byte, suffixes larger than their successor come first.
+        bucket = placed[byte]
+        last = np.concatenate([order[0][:0], *bucket])
+        while len(last):
+            last = last[last > 0] - 1
+            last = last[larger[last] & (data[last] == byte)]
+            bucket.append(last)
+        own = np.concatenate([order[0][:0], *bucket, direct[bounds[byte]:bounds[byte + 1]]])
+        order.append(own)
+        before = own[own > 0] - 1
+        before = before[larger[before] & (data[before] > byte)]
+        before = before[np.argsort(data[before], kind="stable")]
+        cuts = np.flatnonzero(np.diff(data[before])) + 1
+        for part in np.split(before, cuts) if len(before) else ():
+            placed[data[part[0]]].append(part)
+    order = np.concatenate(order)
+    return order[wanted[order]]
 
 
 def common_prefixes(text: bytes, order: np.ndarray, longest: int) -> np.ndarray:
@@ -65,54 +90,106 @@ def common_prefixes(text: bytes, order: np.ndarray, longest: int) -> np.ndarray:
     return shared
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place, number of windows, anchor and hash of every piece."""
     for batch in text_slices(batches, limit=1 << 20):
         data, offsets = utf8(batch.column("text"))
-        starts = np.arange(max(0, len(data) - GRAM + 1))
-        grams = span_hashes(prefix_sums(data), starts, starts + GRAM)
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        grams[starts + GRAM > offsets[rows + 1]] = np.uint64(2**64 - 1)
-        at = winnow(grams, LENGTH - GRAM + 1)
+        if len(data) < LENGTH:
+            continue
+        sums, starts = prefix_sums(data), np.arange(len(data) - GRAM + 1)
+        anchors = least_of_neighbours(span_hashes(sums, starts, starts + GRAM), _WINDOWS)
+        rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[:len(anchors)]
+        whole = np.arange(len(anchors)) + LENGTH <= offsets[rows + 1]
+        cut = ~whole
+        cut[0] = True
+        cut[1:] |= ~whole[:-1] | (anchors[1:] != anchors[:-1])
+        cuts = np.flatnonzero(cut)
+        sizes = np.diff(np.append(cuts, len(anchors)))[whole[cuts]]
+        cuts = cuts[whole[cuts]]
+        # A text that repeats itself can keep an anchor for long.
+        parts = -(-sizes // _WINDOWS)
+        step = _WINDOWS * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+        at, sizes = np.repeat(cuts, parts) + step, np.minimum(_WINDOWS, np.repeat(sizes, parts) - step)
+        own = pa.array(rows[at])
         yield pa.record_batch([
-            pa.array(grams[at].view(np.int64)), batch.column("doc_id").take(pa.array(rows[at])),
-            batch.column("row").take(pa.array(rows[at])),
-            pa.array(at - offsets[rows[at]], pa.int32())], ["anchor", "doc_id", "row", "at"])
+            pa.array(anchors[at].view(np.int64)),
+            pa.array(span_hashes(sums, at, at + sizes + LENGTH - 1).view(np.int64)),
+            batch.column("doc_id").take(own), batch.column("row").take(own),
+            pa.array(at - offsets[rows[at]], pa.int32()), pa.array(sizes, pa.int32())],
+            ["anchor", "piece", "doc_id", "row", "start", "n"])
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around each anchor that may be part of a run with it."""
+def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of the listed pieces."""
     for batch in text_slices(batches):
-        for i in range(batch.num_rows):
-            text = batch.column("text")[i].as_py().encode()
-            places = batch.column("places")[i].as_py()
-            starts = [max(0, p["at"] + GRAM - LENGTH) for p in places]
-            n = len(places)
-            yield pa.record_batch([
-                pa.array([p["anchor"] for p in places], pa.int64()),
-                pa.array([batch.column("doc_id")[i].as_py()] * n, pa.int64()),
-                pa.array([batch.column("row")[i].as_py()] * n, pa.int64()),
-                pa.array(starts, pa.int32()),
-                pa.array([text[s:p["at"] + LENGTH] for s, p in zip(starts, places)], pa.binary())],
-                ["anchor", "doc_id", "row", "start", "piece"])
-
-
-def _first_documents(table: pa.Table) -> pa.Table:
-    """For each piece, the least document that holds the run from each of its bytes on."""
-    pieces = table["piece"].to_pylist()
+        data, offsets = utf8(batch.column("text"))
+        data, places = data.tobytes(), batch.column("places")
+        sizes = np.diff(places.offsets.to_numpy())
+        places = places.flatten()
+        starts = places.field("start").to_numpy() + np.repeat(offsets[:-1], sizes)
+        ends = starts + places.field("n").to_numpy() + LENGTH - 1
+        yield pa.record_batch(
+            [*(places.field(c) for c in ("anchor", "piece", "crowded")),
+             batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
+             pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
+            ["anchor", "piece", "crowded", "first", "text"])
+
+
+def _first_documents(table: pa.Table) -> pa.RecordBatch:
+    """For each piece, the least document that holds each of its windows, run by run."""
+    pieces = table["text"].to_pylist()
     text = _END.join(pieces) + _END
     sizes = np.array([len(p) + 1 for p in pieces])
     of = np.repeat(np.arange(len(pieces)), sizes)
-    room = np.cumsum(sizes)[of] - 1 - np.arange(len(text))
-    order = sort_suffixes(text, LENGTH)
-    shared = common_prefixes(text, order, LENGTH)
-    opens = np.flatnonzero((shared < LENGTH) | (room[order] < LENGTH))
+    wanted = np.cumsum(sizes)[of] - 1 - np.arange(len(text)) >= LENGTH
+    order = sort_suffixes(text, LENGTH, wanted)
+    opens = np.flatnonzero(common_prefixes(text, order, LENGTH) < LENGTH)
     documents = table["first"].to_numpy()[of[order]]
     least = np.empty(len(text), np.int64)
     least[order] = np.repeat(np.minimum.reduceat(documents, opens),
                              np.diff(np.append(opens, len(order))))
-    begins = np.cumsum(sizes) - sizes
-    return pa.table({"anchor": table["anchor"], "piece_hash": table["piece_hash"], "firsts": pa.array(
-        [least[b:b + max(0, s - LENGTH)] for b, s in zip(begins, sizes)], pa.list_(pa.int64()))})
+    at = np.flatnonzero(wanted)
+    least, of = least[at], of[at]
+    runs = np.flatnonzero(np.append(True, (of[1:] != of[:-1]) | (least[1:] != least[:-1])))
+    firsts = pa.StructArray.from_arrays([
+        pa.array((at - (np.cumsum(sizes) - sizes)[of])[runs], pa.int32()),
+        pa.array(np.diff(np.append(runs, len(at))), pa.int32()), pa.array(least[runs])],
+        ["at", "n", "first"])
+    bounds = np.searchsorted(of[runs], np.arange(len(pieces) + 1))
+    return pa.record_batch([
+        *(table[c].combine_chunks() for c in ("anchor", "piece")),
+        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), firsts)], ["anchor", "piece", "firsts"])
+
+
+def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Takes pieces in the order of their anchors, and sorts those of some anchors at a time."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count >= SORTED_PIECES:
+            table = pa.Table.from_batches(waiting)
+            anchors = table["anchor"].to_numpy()
+            end = int(np.searchsorted(anchors, anchors[-1]))
+            if end:
+                yield _first_documents(table.slice(0, end))
+            waiting, count = table.slice(end).to_batches(), count - end
+    if count:
+        yield _first_documents(pa.Table.from_batches(waiting))
+
+
+def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        data, offsets = utf8(batch.column("text"))
+        sizes = np.diff(offsets) - LENGTH + 1
+        own = np.repeat(np.arange(len(sizes)), sizes)
+        at = np.arange(len(own)) - (np.cumsum(sizes) - sizes)[own]
+        starts = offsets[own] + at
+        hashes = span_hashes(prefix_sums(data), starts, starts + LENGTH)
+        yield pa.record_batch([
+            *(batch.column(c).take(pa.array(own)) for c in ("anchor", "piece", "first")),
+            pa.array(at, pa.int32()), pa.array(hashes.view(np.int64))],
+            ["anchor", "piece", "first", "at", "window"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,11 +198,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans, kept = [], []
         for text, runs in zip(texts, batch.column("runs").to_pylist()):
             merged, parts, end = [], [], 0
-            for start in sorted(runs or []):
+            for start, n in sorted((r["start"], r["n"]) for r in runs or []):
                 if merged and start <= merged[-1]["end"]:
-                    merged[-1]["end"] = start + LENGTH
+                    merged[-1]["end"] = max(merged[-1]["end"], start + n + LENGTH - 1)
                 else:
-                    merged.append({"start": start, "end": start + LENGTH})
+                    merged.append({"start": start, "end": start + n + LENGTH - 1})
             for span in merged:
                 parts.append(text[end:span["start"]])
                 end = span["end"]
@@ -137,6 +214,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
 
+def _firsts_of_differing(places: DataFrame, documents: DataFrame) -> DataFrame:
+    """anchor, piece and `firsts` of all pieces whose anchor has others too."""
+    pieces = places.groupBy("anchor", "piece").agg(
+        F.min(F.struct("doc_id", "row", "start", "n")).alias("place"))
+    crowded = (pieces.groupBy("anchor").count().where(F.col("count") > SORTED_PIECES)
+               .select("anchor", F.lit(True).alias("crowded")))
+    listed = (pieces.join(crowded, "anchor", "left").groupBy(F.col("place.row").alias("row"))
+              .agg(F.collect_list(F.struct("anchor", "piece", F.coalesce("crowded", F.lit(False))
+                                           .alias("crowded"), "place.start", "place.n")).alias("places")))
+    texts = stored(documents.join(listed, "row").select("doc_id", "text", "places").mapInArrow(
+        _fetch, "anchor long, piece long, crowded boolean, first long, text binary"), "pieces")
+    result = f"anchor long, piece long, firsts {_FIRSTS}"
+    few = (texts.where("not crowded").select("anchor", "piece", "first", "text")
+           .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_sorted, result))
+    windows = texts.where("crowded").mapInArrow(
+        _window_hashes, "anchor long, piece long, first long, at int, window long")
+    least = windows.groupBy("window").agg(F.min("first").alias("least"))
+    many = windows.join(least, "window").groupBy("anchor", "piece").agg(F.collect_list(F.struct(
+        "at", F.lit(1).alias("n"), F.col("least").alias("first"))).alias("firsts"))
+    return few.unionByName(many)
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """What each document has that documents with a smaller doc_id do not.
 
@@ -150,27 +249,24 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
         "row", F.xxhash64("doc_id", "text"))
-    anchors = documents.where("doc_id is not null").mapInArrow(
-        _anchors, "anchor long, doc_id long, row long, at int").repartition("anchor")
-    shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-              .where("a < b").select("anchor"))
-    places = (anchors.join(shared, "anchor").groupBy("row")
-              .agg(F.collect_set(F.struct("anchor", "at")).alias("places")))
-    pieces = stored(documents.dropDuplicates(["row"]).join(places, "row")
-                    .select("doc_id", "row", "text", "places").mapInArrow(
-        _pieces, "anchor long, doc_id long, row long, start int, piece binary")
-        .withColumn("piece_hash", F.xxhash64("piece")), "pieces")
-    different = stored(pieces.groupBy("anchor", "piece_hash", "piece")
-                       .agg(F.min("doc_id").alias("first")), "different-pieces")
-    groups = max(1, different.count() // SORTED_PIECES)
-    firsts = (different.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"))
-              .applyInArrow(_first_documents,
-                            "anchor long, piece_hash long, firsts array<long>"))
-    runs = (pieces.select("anchor", "piece_hash", "doc_id", "row", "start")
-            .join(firsts, ["anchor", "piece_hash"])
-            .select("row", "doc_id", "start", F.posexplode("firsts").alias("at", "first"))
-            .where("first < doc_id").groupBy("row")
-            .agg(F.collect_set(F.col("start") + F.col("at")).alias("runs")))
+    pieces = documents.where("doc_id is not null").mapInArrow(
+        _pieces, "anchor long, piece long, doc_id long, row long, start int, n int").repartition("anchor")
+    anchors = pieces.groupBy("anchor").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+        (F.min("piece") < F.max("piece")).alias("differ")).where("first < last").drop("last")
+    shared = stored(pieces.join(anchors, "anchor").where("differ or first < doc_id")
+                    .drop("first"), "shared-pieces")
+
+    def run(start: Column, n: Column) -> Column:
+        return F.struct(start.alias("start"), n.alias("n"))
+
+    differing = shared.where("differ")
+    known = differing.join(_firsts_of_differing(differing, documents), ["anchor", "piece"]).select(
+        "row", F.transform(F.filter("firsts", lambda f: f["first"] < F.col("doc_id")),
+                           lambda f: run(F.col("start") + f["at"], f["n"])).alias("runs"))
+    same = shared.where("not differ").select("row", F.array(run(F.col("start"), F.col("n"))).alias("runs"))
+    runs = (known.where(F.size("runs") > 0).unionByName(same).groupBy("row")
+            .agg(F.flatten(F.collect_list("runs")).alias("runs")))
     return (documents.join(runs, "row", "left").select("doc_id", "text", "runs")
             .mapInArrow(_cut, "doc_id long, n_bytes long, "
                               "spans array<struct<start: bigint, end: bigint>>, kept binary"))

@@ -130,11 +130,16 @@ def winnow(grams: np.ndarray, width: int) -> np.ndarray:
     Two texts that share `width` neighbouring grams share a chosen one.
     """
     edge = np.full(width - 1, _LAST)
-    least = _sliding(np.minimum, np.concatenate([edge, grams, edge]), width)
+    least = least_of_neighbours(np.concatenate([edge, grams, edge]), width)
     highest = _sliding(np.maximum, least, width)
     return np.flatnonzero((grams == highest) & (grams != _LAST))
 
 
+def least_of_neighbours(grams: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` neighbours."""
+    return _sliding(np.minimum, grams, width)
+
+
 def _sliding(least: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The least (or highest) of every `width` neighbours, from that of ever longer runs."""
     size = 1

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from cardlens.llm import repeated_text
 from cardlens.llm.repeated_text import common_prefixes, remove_repeats, sort_suffixes
 
 
@@ -40,12 +43,27 @@ def test_equals_all_windows(spark):
     assert remove_repeats(frame.limit(0)).count() == 0
 
 
+def test_line_of_many_documents_with_other_text_beside_it(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "SORTED_PIECES", 100)
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line = text(90)
+    rows = [(i, text(rng.randrange(60)) + line + text(rng.randrange(60))) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = sorted((str(r.doc_id), r.n_bytes, sum(s.end - s.start for s in r.spans), len(r.spans),
+                  bytes(r.kept)) for r in remove_repeats(frame).collect())
+    assert got == expected(rows)
+    assert sum(removed >= 90 for _, _, removed, _, _ in got) == 2999
+
+
 def test_suffix_order_and_prefixes():
     rng = random.Random(3)
     for n in (0, 1, 2, 50, 400):
         text = bytes(rng.choice(b"aabc\xff") for _ in range(n))
         order = sort_suffixes(text, n + 1)
         assert order.tolist() == sorted(range(n), key=lambda i: text[i:])
+        wanted = np.array([rng.random() < 0.3 for _ in range(n)], bool)
+        assert sort_suffixes(text, n + 1, wanted).tolist() == [i for i in order if wanted[i]]
         for a, b, shared in zip(order, order[1:], common_prefixes(text, order, 9)[1:]):
             k = 0
             while k < 9 and text[a + k:a + k + 1] == text[b + k:b + k + 1] != b"":
