@@ -23,12 +23,13 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cardlens.llm.tables import stored
 from cardlens.llm.textarrays import least_of_neighbours, prefix_sums, span_hashes, text_slices, utf8
 
 LENGTH = 50
-GRAM = 16
+GRAM = 12
 #: Different pieces whose suffixes are sorted together, at most twice as many.
 SORTED_PIECES = 20_000
 
@@ -220,10 +221,10 @@ def _firsts_of_differing(places: DataFrame, documents: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "row", "start", "n")).alias("place"))
     crowded = (pieces.groupBy("anchor").count().where(F.col("count") > SORTED_PIECES)
                .select("anchor", F.lit(True).alias("crowded")))
-    listed = (pieces.join(crowded, "anchor", "left").groupBy(F.col("place.row").alias("row"))
+    listed = (pieces.join(crowded, "anchor", "left").groupBy("place.doc_id", "place.row")
               .agg(F.collect_list(F.struct("anchor", "piece", F.coalesce("crowded", F.lit(False))
                                            .alias("crowded"), "place.start", "place.n")).alias("places")))
-    texts = stored(documents.join(listed, "row").select("doc_id", "text", "places").mapInArrow(
+    texts = stored(documents.join(listed, ["doc_id", "row"]).select("doc_id", "text", "places").mapInArrow(
         _fetch, "anchor long, piece long, crowded boolean, first long, text binary"), "pieces")
     result = f"anchor long, piece long, firsts {_FIRSTS}"
     few = (texts.where("not crowded").select("anchor", "piece", "first", "text")
@@ -247,26 +248,29 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     no bytes. Rows with the same doc_id are no earlier documents for each other, and rows with a
     null doc_id keep all their text and are no source for others.
     """
+    # Rows with the same doc_id are told apart by `row`, a hash of their text.
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
-        "row", F.xxhash64("doc_id", "text"))
+        "row", F.hash("text"))
     pieces = documents.where("doc_id is not null").mapInArrow(
-        _pieces, "anchor long, piece long, doc_id long, row long, start int, n int").repartition("anchor")
-    anchors = pieces.groupBy("anchor").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
-        (F.min("piece") < F.max("piece")).alias("differ")).where("first < last").drop("last")
-    shared = stored(pieces.join(anchors, "anchor").where("differ or first < doc_id")
-                    .drop("first"), "shared-pieces")
+        _pieces, "anchor long, piece long, doc_id long, row int, start int, n int")
+    # A window reads the pieces once and spills what an anchor has too many of.
+    anchor = Window.partitionBy("anchor")
+    shared = stored(pieces.select(
+        "*", F.min("doc_id").over(anchor).alias("first"), F.max("doc_id").over(anchor).alias("last"),
+        (F.min("piece").over(anchor) < F.max("piece").over(anchor)).alias("differ"))
+        .where("first < last and (differ or first < doc_id)").drop("first", "last"), "shared-pieces")
 
     def run(start: Column, n: Column) -> Column:
         return F.struct(start.alias("start"), n.alias("n"))
 
     differing = shared.where("differ")
     known = differing.join(_firsts_of_differing(differing, documents), ["anchor", "piece"]).select(
-        "row", F.transform(F.filter("firsts", lambda f: f["first"] < F.col("doc_id")),
+        "doc_id", "row", F.transform(F.filter("firsts", lambda f: f["first"] < F.col("doc_id")),
                            lambda f: run(F.col("start") + f["at"], f["n"])).alias("runs"))
-    same = shared.where("not differ").select("row", F.array(run(F.col("start"), F.col("n"))).alias("runs"))
-    runs = (known.where(F.size("runs") > 0).unionByName(same).groupBy("row")
+    same = shared.where("not differ").select(
+        "doc_id", "row", F.array(run(F.col("start"), F.col("n"))).alias("runs"))
+    runs = (known.where(F.size("runs") > 0).unionByName(same).groupBy("doc_id", "row")
             .agg(F.flatten(F.collect_list("runs")).alias("runs")))
-    return (documents.join(runs, "row", "left").select("doc_id", "text", "runs")
+    return (documents.join(runs, ["doc_id", "row"], "left").select("doc_id", "text", "runs")
             .mapInArrow(_cut, "doc_id long, n_bytes long, "
                               "spans array<struct<start: bigint, end: bigint>>, kept binary"))
