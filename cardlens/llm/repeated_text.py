@@ -29,7 +29,7 @@ from cardlens.llm.tables import stored
 from cardlens.llm.textarrays import least_of_neighbours, prefix_sums, span_hashes, text_slices, utf8
 
 LENGTH = 50
-GRAM = 12
+GRAM = 16
 #: Different pieces whose suffixes are sorted together, at most twice as many.
 SORTED_PIECES = 20_000
 

@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 
 from cardlens.session import work_path
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes the rows as Parquet in the shared checkpoint folder and returns them read back.
 
-    Later steps then neither compute them again nor lose them with an executor.
+    Later steps then neither compute them again nor lose them with an executor. Once they are
+    written, Spark deletes the shuffle files that led to them.
     """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = work_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
