@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -118,7 +120,10 @@ def plain_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
 
 
 def _numbers(text: str, start: int, end: int) -> Iterator[Span]:
-    """Every stretch of whole digit groups with 4 to 19 digits, once for each possible kind."""
+    """Every stretch of whole digit groups with 4 to 19 digits, once for each possible kind.
+
+    A number whose check digit is wrong is no card number in any format.
+    """
     groups = [(*m.span(), m.end() - m.start(1)) for m in _GROUP.finditer(text, start, end)]
     for i, (first, *_) in enumerate(groups):
         digits = 0
@@ -130,7 +135,7 @@ def _numbers(text: str, start: int, end: int) -> Iterator[Span]:
                 parts = re.split("[^0-9]+", text[first:high])
                 if text.count(".", first, high) == 3 and _is_ip(".".join(parts)):
                     yield Span("ip", first, high)
-            if digits >= 14 and text[first] not in "+(":
+            if digits >= 14 and text[first] not in "+(" and _luhn(_digits(text[first:high])):
                 yield Span("card", first, high)
             if 10 <= digits <= 15:
                 yield Span("phone", first, high)
@@ -143,6 +148,12 @@ def _proposals(text: str, runs: list[tuple[int, int]] = ()) -> list[Span]:
     return list(dict.fromkeys(spans + [s for run in runs for s in _numbers(text, *run)]))
 
 
+def _apart(spans: list[Span], taken: list[Span]) -> list[Span]:
+    """The spans that overlap none of `taken`, which come in order of their start."""
+    starts, reach = [t.start for t in taken], [0, *accumulate((t.end for t in taken), max)]
+    return [s for s in spans if reach[bisect_left(starts, s.end)] <= s.start]
+
+
 def _format(text: str, span: Span) -> tuple:
     """What is left of a proposal without its own letters and digits, and whether it stands alone."""
     part = text[span.start:span.end]
@@ -265,10 +276,7 @@ class SpanModel:
 
     def choose(self, text: str, runs: list[tuple[int, int]], taken: list[Span]) -> list[Span]:
         """The best proposals that overlap neither each other nor `taken`."""
-        spans = _proposals(text, runs)
-        if not spans:
-            return []
-        spans = [s for s in spans if not any(s.start < t.end and t.start < s.end for t in taken)]
+        spans = _apart(_proposals(text, runs), taken)
         if not spans:
             return []
         scores = self._trees.predict(np.array([_features(text, s) for s in spans]))
@@ -295,8 +303,8 @@ def fit_model(documents: DataFrame) -> SpanModel:
             for text in filter(None, batch.column("text").to_pylist()):
                 plain, _ = plain_spans(text)
                 found.update((s.kind, text[s.start:s.end]) for s in plain)
-                found.update(("", text[max(0, s.start - 24):s.end + 3]) for s in _proposals(text)
-                             if not any(s.start < t.end and t.start < s.end for t in plain))
+                found.update(("", text[max(0, s.start - 24):s.end + 3])
+                             for s in _apart(_proposals(text), plain))
             yield pa.record_batch([pa.array([f[i] for f in found], pa.string())
                                    for i in (0, 1)], ["kind", "part"])
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from cardlens.llm import personal_data as module
 from cardlens.llm.personal_data import (
@@ -91,6 +92,18 @@ def test_other_formats_are_found(spark):
         ["jroe [at] example [dot] org"], [], [], []]
 
 
+def test_numbers_that_are_no_cards_are_left_and_long_texts_take_linear_time():
+    model = module.SpanModel([], [])
+    # Made-up order numbers of 16 digits, whose check digit is wrong.
+    for text in ("order 4000056655665557 sent", "4000 0566 5566 5557", "ref:4000-0566-5566-5557."):
+        plain, added = module._spans(text, model)
+        assert not plain and all(s.kind != "card" for s in added)
+    text = " and ".join(f"+49 30 {1_000_000 + i}" for i in range(100_000))
+    began = time.monotonic()
+    assert len(module._spans(text, model)[0]) == 100_000
+    assert time.monotonic() - began < 30
+
+
 def test_rare_numbers_are_learned_from(spark, monkeypatch):
     monkeypatch.setattr(module, "SpanModel", lambda cases, *_: cases)
     rng = random.Random(5)
