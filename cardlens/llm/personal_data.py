@@ -39,7 +39,7 @@ LEAST_CASES = 200
 #: Share of right choices that the threshold of each kind must reach on runs held back.
 PRECISION = 0.99
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]*")
 _EMAIL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+@-")
 # Possessive, and tried only at the first digit of a run, so that long runs cost linear time.
@@ -94,16 +94,21 @@ def _is_phone(text: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[Span]:
-    """Matches of the pattern, looked for only in the runs of its characters around an @."""
+    """A name, an @ and a host, looked for only in the runs of their characters around an @."""
     at = text.find("@")
     while at >= 0:
         start = at
         while start and text[start - 1] in _EMAIL_CHARACTERS:
             start -= 1
         end = _EMAIL_RUN.match(text, at).end()
-        for match in _EMAIL.finditer(text[start:end]):
-            yield Span("email", start + match.start(), start + match.end())
-        at = text.find("@", end)
+        while 0 <= at < end:
+            # The name begins after the last address or @.
+            start = max(start, text.rfind("@", start, at) + 1)
+            host = _HOST.match(text, at + 1, end)
+            if host and start < at:
+                yield Span("email", start, host.end())
+                start = host.end()
+            at = text.find("@", at + 1)
 
 
 def plain_spans(text: str) -> tuple[list[Span], list[tuple[int, int]]]:
