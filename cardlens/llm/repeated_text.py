@@ -12,11 +12,16 @@ order with a common prefix of LENGTH bytes are the same window.
 An anchor with more than SORTED_PIECES different pieces, such as the last words of a line that a
 large part of the documents share, is no group of its own: its windows are compared by their hashes,
 which Spark spreads over all tasks.
+
+The pieces of all texts take several times the room of the texts. So they are looked through in
+ROUNDS parts, each with its own anchors, and only what documents share is kept of each part before
+the next one is made.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +31,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cardlens.llm.tables import stored
-from cardlens.llm.textarrays import least_of_neighbours, prefix_sums, span_hashes, text_slices, utf8
+from cardlens.llm.textarrays import (
+    gram_hashes_of_bytes, least_of_neighbours, prefix_sums, span_hashes, text_slices, utf8)
 
 LENGTH = 50
-GRAM = 16
+#: Bytes of an anchor. Shorter ones make fewer pieces, but the more texts there are, the more of them
+#: have a short gram in common and nothing around it.
+GRAM = 24
+#: Parts in which pieces are looked through.
+ROUNDS = 2
 #: Different pieces whose suffixes are sorted together, at most twice as many.
 SORTED_PIECES = 20_000
 
@@ -91,32 +101,35 @@ def common_prefixes(text: bytes, order: np.ndarray, longest: int) -> np.ndarray:
     return shared
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Place, number of windows, anchor and hash of every piece."""
-    for batch in text_slices(batches, limit=1 << 20):
+def _pieces(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
+    """Place, number of windows, anchor and hash of every piece whose anchor is in the part."""
+    # The arrays of a small slice stay in the processor's cache.
+    for batch in text_slices(batches, limit=1 << 16):
         data, offsets = utf8(batch.column("text"))
         if len(data) < LENGTH:
             continue
-        sums, starts = prefix_sums(data), np.arange(len(data) - GRAM + 1)
-        anchors = least_of_neighbours(span_hashes(sums, starts, starts + GRAM), _WINDOWS)
-        rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))[:len(anchors)]
-        whole = np.arange(len(anchors)) + LENGTH <= offsets[rows + 1]
-        cut = ~whole
-        cut[0] = True
-        cut[1:] |= ~whole[:-1] | (anchors[1:] != anchors[:-1])
+        sums = prefix_sums(data)
+        anchors = least_of_neighbours(gram_hashes_of_bytes(sums, GRAM), _WINDOWS)
+        cut = np.append(True, anchors[1:] != anchors[:-1])
+        # The last windows of a text, which reach into the next one, are no part of a piece.
+        edges = np.concatenate([offsets, np.maximum(offsets[1:] - LENGTH + 1, offsets[:-1])])
+        cut[edges[edges < len(cut)]] = True
         cuts = np.flatnonzero(cut)
-        sizes = np.diff(np.append(cuts, len(anchors)))[whole[cuts]]
-        cuts = cuts[whole[cuts]]
+        rows = np.searchsorted(offsets, cuts, "right") - 1
+        inside = (cuts + LENGTH <= offsets[rows + 1]) & (anchors[cuts] % np.uint64(ROUNDS) == part)
+        sizes = np.diff(np.append(cuts, len(anchors)))[inside]
+        cuts, rows = cuts[inside], rows[inside]
         # A text that repeats itself can keep an anchor for long.
         parts = -(-sizes // _WINDOWS)
         step = _WINDOWS * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
         at, sizes = np.repeat(cuts, parts) + step, np.minimum(_WINDOWS, np.repeat(sizes, parts) - step)
-        own = pa.array(rows[at])
+        rows = np.repeat(rows, parts)
+        own = pa.array(rows)
         yield pa.record_batch([
             pa.array(anchors[at].view(np.int64)),
             pa.array(span_hashes(sums, at, at + sizes + LENGTH - 1).view(np.int64)),
             batch.column("doc_id").take(own), batch.column("row").take(own),
-            pa.array(at - offsets[rows[at]], pa.int32()), pa.array(sizes, pa.int32())],
+            pa.array(at - offsets[rows], pa.int32()), pa.array(sizes, pa.int32())],
             ["anchor", "piece", "doc_id", "row", "start", "n"])
 
 
@@ -215,6 +228,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
 
+def _shared_pieces(documents: DataFrame, part: int) -> DataFrame:
+    """The pieces of a part that may repeat others; `differ` tells whether their anchor has several."""
+    pieces = documents.where("doc_id is not null").mapInArrow(
+        partial(_pieces, part=part), "anchor long, piece long, doc_id long, row int, start int, n int")
+    # A window reads the pieces once and spills what an anchor has too many of.
+    anchor = Window.partitionBy("anchor")
+    found = pieces.select(
+        "*", F.min("doc_id").over(anchor).alias("first"), F.max("doc_id").over(anchor).alias("last"),
+        (F.min("piece").over(anchor) < F.max("piece").over(anchor)).alias("differ")).where(
+        "first < last and (differ or first < doc_id)")
+    # Equal pieces are told by their place alone from here on.
+    return stored(found.select(*(F.when(F.col("differ"), F.col(c)).alias(c) for c in ("anchor", "piece")),
+                               "doc_id", "row", "start", "n", "differ"), "shared-pieces")
+
+
 def _firsts_of_differing(places: DataFrame, documents: DataFrame) -> DataFrame:
     """anchor, piece and `firsts` of all pieces whose anchor has others too."""
     pieces = places.groupBy("anchor", "piece").agg(
@@ -251,14 +279,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     # Rows with the same doc_id are told apart by `row`, a hash of their text.
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
         "row", F.hash("text"))
-    pieces = documents.where("doc_id is not null").mapInArrow(
-        _pieces, "anchor long, piece long, doc_id long, row int, start int, n int")
-    # A window reads the pieces once and spills what an anchor has too many of.
-    anchor = Window.partitionBy("anchor")
-    shared = stored(pieces.select(
-        "*", F.min("doc_id").over(anchor).alias("first"), F.max("doc_id").over(anchor).alias("last"),
-        (F.min("piece").over(anchor) < F.max("piece").over(anchor)).alias("differ"))
-        .where("first < last and (differ or first < doc_id)").drop("first", "last"), "shared-pieces")
+    shared = reduce(DataFrame.union, [_shared_pieces(documents, part) for part in range(ROUNDS)])
 
     def run(start: Column, n: Column) -> Column:
         return F.struct(start.alias("start"), n.alias("n"))
@@ -269,8 +290,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                            lambda f: run(F.col("start") + f["at"], f["n"])).alias("runs"))
     same = shared.where("not differ").select(
         "doc_id", "row", F.array(run(F.col("start"), F.col("n"))).alias("runs"))
-    runs = (known.where(F.size("runs") > 0).unionByName(same).groupBy("doc_id", "row")
-            .agg(F.flatten(F.collect_list("runs")).alias("runs")))
+    runs = stored(known.where(F.size("runs") > 0).unionByName(same).groupBy("doc_id", "row")
+                  .agg(F.flatten(F.collect_list("runs")).alias("runs")), "repeated-runs")
     return (documents.join(runs, ["doc_id", "row"], "left").select("doc_id", "text", "runs")
             .mapInArrow(_cut, "doc_id long, n_bytes long, "
                               "spans array<struct<start: bigint, end: bigint>>, kept binary"))

@@ -106,6 +106,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
                + (ends - starts).astype(np.uint64))
 
 
+def gram_hashes_of_bytes(sums: np.ndarray, n: int) -> np.ndarray:
+    """The hash, as in `span_hashes`, of every span of n bytes."""
+    count = len(sums) - n
+    return mix((sums[n:] - sums[:count]) * _powers_up_to(len(sums) - 1)[1][:count] + np.uint64(n))
+
+
 def gram_hashes(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of n consecutive words from each word on, and whether these lie in one row.
 

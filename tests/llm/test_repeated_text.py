@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cardlens.llm import repeated_text
 from cardlens.llm.repeated_text import common_prefixes, remove_repeats, sort_suffixes
@@ -56,6 +57,20 @@ def test_line_of_many_documents_with_other_text_beside_it(spark, monkeypatch):
     assert sum(removed >= 90 for _, _, removed, _, _ in got) == 2999
 
 
+def test_texts_with_a_short_phrase_in_common_are_not_compared(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(chr(rng.randrange(33, 127)) for _ in range(n))
+    phrase, passage = text(19), text(200)
+    rows = [(i, text(60) + phrase + text(60)) for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit(0))
+    parts = range(repeated_text.ROUNDS)
+    assert [repeated_text._shared_pieces(frame, part).count() for part in parts] == [0 for _ in parts]
+    same = spark.createDataFrame([(1, passage), (2, passage)], "doc_id long, text string")
+    found = [repeated_text._shared_pieces(same.withColumn("row", F.lit(0)), part)
+             .agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] for part in parts]
+    assert sum(found) == 151 and max(found) < 151
+
+
 def test_suffix_order_and_prefixes():
     rng = random.Random(3)
     for n in (0, 1, 2, 50, 400):
