@@ -24,7 +24,8 @@ KEY = "card_id"
 
 
 def weight_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return preparation.weight_features(tables.card_features(spark, data_dir, with_median=False))
+    return preparation.weight_features(tables.card_features(
+        spark, data_dir, with_median=False, with_diversity=False))
 
 
 def winsorize_features(spark: SparkSession, data_dir: str,
@@ -51,7 +52,8 @@ def sanitize_nonfinite(spark: SparkSession, data_dir: str,
 def model_cards(clean: DataFrame, columns, config: SegmentationConfig = DEFAULT_CONFIG
                 ) -> DataFrame:
     """The named card features as doubles, materialised; no others are worked out."""
-    cf = client_features(clean, config, with_median=False)
+    cf = client_features(clean, config, with_median=False,
+                         with_diversity=not {"unique_merchants", "unique_cities"}.isdisjoint(columns))
     return cut_lineage(cf.select(KEY, *[F.col(c).cast("double").alias(c) for c in columns]))
 
 
@@ -120,7 +122,7 @@ def pca_explained_variance(spark: SparkSession, data_dir: str,
 
 
 def minmax_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
-    cf = tables.card_features(spark, data_dir, with_median=False)
+    cf = tables.card_features(spark, data_dir, with_median=False, with_diversity=False)
     return projection.minmax_rescale(cut_lineage(cf.select(KEY, "total_amount",
                                                            "transaction_count")))
 

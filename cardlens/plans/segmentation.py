@@ -132,7 +132,8 @@ def segment_all_cards(spark: SparkSession, data_dir: str, out_dir: str | None =
     run = fit_segmentation(spark, data_dir, config)
     model = run.model
     segments.models_table(spark, [model]).write.mode("overwrite").parquet(f"{out}/model")
-    cf_all = features.client_features(tables.clean(spark, data_dir), config, with_median=False)
+    cf_all = features.client_features(tables.clean(spark, data_dir), config, with_median=False,
+                                      with_diversity=False)
     scored = segments.score_cards(cf_all.select(KEY, *config.model_features), [model])
     described = segments.describe_segments(scored, run.labels, config).select(
         KEY, "cluster", "cluster_label", "segment_description")

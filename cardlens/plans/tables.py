@@ -60,5 +60,7 @@ def segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_segment_models(spark, table_path(data_dir, "segment_models"))
 
 
-def card_features(spark: SparkSession, data_dir: str, with_median: bool = True) -> DataFrame:
-    return client_features(clean(spark, data_dir), with_median=with_median)
+def card_features(spark: SparkSession, data_dir: str, with_median: bool = True,
+                  with_diversity: bool = True) -> DataFrame:
+    return client_features(clean(spark, data_dir), with_median=with_median,
+                           with_diversity=with_diversity)
