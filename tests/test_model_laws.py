@@ -176,6 +176,22 @@ def test_silhouette_matches_brute_force(spark, block_size):
     assert got[0]["cards"] == n
 
 
+def test_silhouette_sends_a_card_to_few_blocks():
+    counts = [clustering._block_count(n, 2048) for n in (1, 5_000, 300_000, 2_000_000)]
+    assert counts == [1, 3, clustering.BLOCKS, clustering.BLOCKS]
+    assert clustering._block_count(100 * clustering.LARGEST_BLOCK, 2048) == 100
+
+
+def test_distance_sums_by_tiles(monkeypatch):
+    monkeypatch.setattr(clustering, "TILE", 7)
+    rng = np.random.default_rng(4)
+    one, two = rng.normal(size=(20, 3)), rng.normal(size=(9, 3))
+    ones, twos = (np.eye(2)[rng.integers(0, 2, len(x))] for x in (one, two))
+    far = np.sqrt(((one[:, None] - two) ** 2).sum(2))
+    sums = clustering._distance_sums(one, two, ones, twos)
+    assert np.allclose(sums[0], far @ twos) and np.allclose(sums[1], far.T @ ones)
+
+
 def test_silhouette_single_cluster_is_null(spark):
     df = spark.createDataFrame([(1, 0.0, [0]), (2, 1.0, [0])],
                                "card_id bigint, v double, labels array<int>")
