@@ -3,46 +3,43 @@
 A text is a row of tokens: its words, split at ASCII white space with A-Z in lower case, and one
 end. All tokens that no training text holds count as one unknown token.
 
-The tree has a state for each context of up to DEPTH preceding tokens that is frequent enough and
-whose next tokens differ from those after its own suffix by a likelihood ratio test. Each state's
-distribution is smoothed with that of its suffix, and a token is scored in the longest state that
-fits. The states tell apart the most frequent tokens and take all others as one; within these,
-counts decide, each lowered by a discount that makes up the unknown token's share.
-
-All training texts are counted. The tree's size is bounded, as a context must make up a fixed
-share of all positions. The table of tokens grows with the texts; the most frequent ones, a bounded
-number, are sent to all tasks, and the others are joined.
+The tree has a state for each context of up to DEPTH preceding tokens whose next tokens differ from
+those after its own suffix by a likelihood ratio test. A state lowers the count of each run of its
+context and a next token by DISCOUNT. What that frees goes, with the share of next tokens seen there
+fewer than LEAST times, to the distribution of the suffix, so the chances of all next tokens sum to 1.
+A token is scored in the longest state that fits.
+
+All training texts and all tokens are counted, and the tree is a table that grows with the texts. The
+score of a text is a sum over its tokens and runs of tokens, each with a fixed part. Parts of the most
+frequent ones, a bounded number, are sent to all tasks, and the others are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.llm.tables import stored
+from cardlens.llm.tables import hash_bitmap, in_bitmap, stored
 from cardlens.llm.textarrays import (
-    LOWER, NOT_BLANK, prefix_sums, span_hashes, text_slices, utf8, word_spans)
-
-#: Tokens in the longest context, and the number of tokens that contexts are made of.
-DEPTH = 2
-SYMBOLS = 1_000
-#: A context with a smaller share of all positions is no state, so there are at most
-#: DEPTH / LEAST_SHARE states.
-LEAST_SHARE = 2e-6
+    LOWER, NOT_BLANK, gram_hashes, prefix_sums, span_hashes, text_slices, utf8, word_spans)
+
+#: Tokens in the longest context.
+DEPTH = 3
+#: A run of tokens has a count of its own in the tree if it occurs so often, however large the corpus.
+LEAST = 4
+DISCOUNT = 0.75
 #: A context is a state if its next tokens are so much likelier by its own counts, in nats.
 DIVERGENCE = 6.0
-#: Tokens whose figures are sent to all tasks, at most.
-FREQUENT_TOKENS = 400_000
-
-#: Symbols of 16 bits: none, the beginning of a text, any token that is not among the most
-#: frequent ones, and from then on these.
-_BEGIN, _OTHER, _FIRST = 1, 2, 3
-_WIDTH = 16
-_ONE = np.uint64(_WIDTH)
+#: Tokens and runs whose figures are sent to all tasks, at most.
+FREQUENT_TOKENS = 1_500_000
+#: Runs that a task gathers before it counts them, and about how many are counted in one group.
+_GATHERED, _GROUPED = 1 << 22, 1 << 20
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, ...]:
@@ -73,112 +70,143 @@ def count_tokens(documents: DataFrame, training: Column) -> DataFrame:
             .groupBy("hash").agg(F.sum("count").alias("count")))
 
 
-def _contexts(rows: np.ndarray, starts: np.ndarray, hashes: np.ndarray,
-              symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, the text, and the symbols up to it packed into one number, its own lowest.
+def _sequence(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text of every token in order; a text begins as if after the end of another one."""
+    *_, rows, hashes = _tokens(column)
+    texts, words = len(column), len(hashes) - len(column)
+    ordered = np.zeros(words + 2 * texts, np.uint64)
+    ordered[np.arange(words) + 2 * rows[:words] + 1] = hashes[:words]
+    return ordered, np.repeat(np.arange(texts), np.bincount(rows, minlength=texts) + 1)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], length: int, likely: np.ndarray,
+          by_parts: bool) -> Iterator[np.ndarray]:
+    """Hashes of runs, of each without its last token, and of each without its first, in three rows.
 
-    They reach back to the beginning of the text or to the last token without a symbol of its own.
+    Only runs that the bitmap `likely` may hold, or both of whose parts it may hold.
     """
-    # An end has no place in the text, so tokens are put in order by text and place.
-    place = np.where(hashes == 0, np.iinfo(np.int64).max, starts)
-    order = np.lexsort((place, rows))
-    rows, hashes = rows[order], hashes[order]
-    at = np.minimum(np.searchsorted(symbols, hashes), max(0, len(symbols) - 1))
-    known = symbols[at] == hashes if len(symbols) else np.zeros(len(hashes), bool)
-    own = np.where(known, at + _FIRST, _OTHER).astype(np.uint64)
-    packed, open_ = own.copy(), np.ones(len(own), bool)
-    for back in range(1, DEPTH + 1):
-        before = np.zeros_like(own)
-        before[back:] = np.where(rows[back:] == rows[:len(rows) - back],
-                                 own[:max(0, len(own) - back)], 0)
-        nearer = (packed >> np.uint64(_WIDTH * (back - 1))) & np.uint64(0xFFFF)
-        first = open_ & (before == 0) & (nearer != _BEGIN)
-        before[first] = _BEGIN
-        open_ &= (before != 0) & (before != _OTHER)
-        packed |= np.where(open_, before, 0) << np.uint64(_WIDTH * back)
-        open_ &= before != _BEGIN
-    return rows, packed
-
-
-def _of_depth(packed: np.ndarray, depth: int) -> np.ndarray:
-    return packed & np.uint64((1 << _WIDTH * (depth + 1)) - 1)
-
-
-class SuffixTree:
-    """States by depth; each has the count of its context and of the symbols after it."""
-
-    def __init__(self, packed: np.ndarray, counts: np.ndarray):
-        """`packed` has contexts with their next symbol, as in `_contexts`, of every depth.
-
-        A suffix is counted wherever one of its longer contexts is, so every depth is complete.
-        """
-        order = np.argsort(packed)
-        self._next, self._counts = packed[order], counts[order].astype(np.float64)
-        contexts, first = np.unique(self._next >> _ONE, return_index=True)
-        self._contexts = contexts
-        self._totals = np.add.reduceat(self._counts, first) if len(first) else np.zeros(0)
-        self._kinds = np.diff([*first, len(self._next)]).astype(np.float64)
-        self._kept = np.ones(len(contexts), bool)
-        of = np.repeat(np.arange(len(contexts)), self._kinds.astype(int))
-        depths = sum((contexts >> np.uint64(_WIDTH * d)) > 0 for d in range(DEPTH))
-        for depth in range(1, DEPTH + 1):
-            own = np.flatnonzero(depths[of] == depth)
-            if not len(own):
-                continue
-            nearer = self.chance(_of_depth(self._next[own], depth - 1), depth - 1)
-            share = self._counts[own] / self._totals[of[own]]
-            gain = np.bincount(of[own], self._counts[own] * np.log(share / nearer), len(contexts))
-            self._kept[(depths == depth) & (gain < DIVERGENCE)] = False
-        kept = self._kept[of]
-        self._next, self._counts = self._next[kept], self._counts[kept]
-        self._contexts, self._totals, self._kinds = (
-            x[self._kept] for x in (self._contexts, self._totals, self._kinds))
-
-    @staticmethod
-    def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(table, wanted), max(0, len(table) - 1))
-        return at, (table[at] == wanted) if len(table) else np.zeros(len(wanted), bool)
-
-    def chance(self, packed: np.ndarray, deepest: int = DEPTH) -> np.ndarray:
-        """Probability of each symbol in the longest state up to a depth."""
-        chance = np.full(len(packed), 1 / (SYMBOLS + 2))
-        for depth in range(deepest + 1):
-            own = _of_depth(packed, depth)
-            state, known = self._find(self._contexts, own >> _ONE)
-            if depth:
-                known &= own >> np.uint64(_WIDTH * depth) > 0
-            if not known.any():
-                continue
-            at, seen = self._find(self._next, own[known])
-            state = state[known]
-            chance[known] = ((np.where(seen, self._counts[at], 0) + self._kinds[state] * chance[known])
-                             / (self._totals[state] + self._kinds[state]))
-        return chance
-
-
-def fit_tree(documents: DataFrame, training: Column, symbols: np.ndarray) -> SuffixTree:
-    """Counts the contexts in all training texts and builds the tree on the driver."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            _, starts, _, rows, hashes = _tokens(batch.column("text"))
-            _, packed = _contexts(rows, starts, hashes, symbols)
-            parts = []
-            for depth in range(DEPTH + 1):
-                deep = packed[packed >> np.uint64(_WIDTH * depth) > 0]
-                parts.append(np.unique(_of_depth(deep, depth), return_counts=True))
-            keys, counts = map(np.concatenate, zip(*parts))
-            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())],
-                                  ["packed", "count"])
-
-    counts = stored(documents.where(training).select("text")
-                    .mapInArrow(run, "packed long, count long")
-                    .groupBy("packed").agg(F.sum("count").alias("count")), "contexts")
-    context = F.shiftrightunsigned("packed", _WIDTH)
-    total = counts.where(context == 0).agg(F.sum("count")).first()[0] or 0
-    frequent = (counts.groupBy(context.alias("context")).agg(F.sum("count").alias("total"))
-                .where(F.col("total") >= max(2, LEAST_SHARE * total)).select("context"))
-    rows = counts.withColumn("context", context).join(frequent, "context").toArrow()
-    return SuffixTree(rows["packed"].to_numpy().view(np.uint64), rows["count"].to_numpy())
+    found, size = [], 0
+    for batch in text_slices(batches):
+        hashes, rows = _sequence(batch.column("text"))
+        parts = hashes if length == 2 else gram_hashes(hashes, rows, length - 1)[0]
+        runs, whole = gram_hashes(hashes, rows, length)
+        if by_parts:
+            known = in_bitmap(likely, parts)
+            whole[:-1] &= known[:-1] & known[1:]
+        else:
+            whole &= in_bitmap(likely, runs)
+        at = np.flatnonzero(whole)
+        found.append(np.stack([runs[at], parts[at], parts[at + 1]][:1 if by_parts else 3]))
+        size += len(at)
+        if size >= _GATHERED:
+            yield np.concatenate(found, axis=1)
+            found, size = [], 0
+    if size:
+        yield np.concatenate(found, axis=1)
+
+
+def _by_hash(texts: DataFrame, tokens: int, columns: list[str], lists: Callable, whole: Callable,
+             schema: str) -> DataFrame:
+    """Sends arrays that `lists` makes of texts, sorted by the first one, to groups by its values.
+
+    `whole` makes rows of all arrays of a group. The groups grow in number with `tokens`, not in size.
+    """
+    groups = tokens // _GROUPED + 1
+    edges = np.array([(i << 64) // groups for i in range(groups)], np.uint64)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for arrays in lists(batches):
+            bounds = np.append(np.searchsorted(arrays[0], edges), len(arrays[0])).astype(np.int32)
+            yield pa.record_batch([pa.array(np.arange(groups)), *(
+                pa.ListArray.from_arrays(bounds, pa.array(x.view(np.int64))) for x in arrays)],
+                ["group", *columns])
+
+    def gather(rows: pa.Table) -> pa.Table:
+        return pa.table(whole(*(pc.list_flatten(rows[c]).to_numpy() for c in columns)))
+
+    return (texts.mapInArrow(spread, ", ".join(["group long", *(f"{c} array<long>" for c in columns)]))
+            .groupBy("group").applyInArrow(gather, schema))
+
+
+def recurring_runs(texts: DataFrame, length: int, parts: np.ndarray, tokens: int) -> DataFrame:
+    """Hashes of all runs of some length that occur LEAST times, given a bitmap of shorter ones.
+
+    `tokens` is the number of tokens in the texts.
+    """
+    likely = texts.sparkSession.sparkContext.broadcast(parts)
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        for runs, in _runs(batches, length, likely.value, True):
+            found, counts = np.unique(runs, return_counts=True)
+            # LEAST copies are as good as more.
+            yield [np.repeat(found, np.minimum(counts, LEAST))]
+
+    def recurring(runs: np.ndarray) -> dict[str, np.ndarray]:
+        found, counts = np.unique(runs, return_counts=True)
+        return {"hash": found[counts >= LEAST]}
+
+    return _by_hash(texts, tokens, ["hash"], lists, recurring, "hash long")
+
+
+def count_runs(texts: DataFrame, length: int, recurring: np.ndarray, tokens: int) -> DataFrame:
+    """hash, context, suffix and count of the runs that occur LEAST times, given a bitmap of them."""
+    likely = texts.sparkSession.sparkContext.broadcast(recurring)
+    columns = ["hash", "context", "suffix", "count"]
+
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        for runs in _runs(batches, length, likely.value, False):
+            found, first, counts = np.unique(runs[0], return_index=True, return_counts=True)
+            yield [found, runs[1][first], runs[2][first], counts]
+
+    def total(runs: np.ndarray, *others: np.ndarray) -> dict[str, np.ndarray]:
+        found, first, which = np.unique(runs, return_index=True, return_inverse=True)
+        sums = np.bincount(which, others[-1], len(found)).astype(np.int64)
+        often = sums >= LEAST
+        first = first[often]
+        return dict(zip(columns, [found[often], others[0][first], others[1][first], sums[often]]))
+
+    return _by_hash(texts, tokens, columns, lists, total, ", ".join(f"{c} long" for c in columns))
+
+
+def fit_tree(documents: DataFrame, training: Column,
+             tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs and states of the tree, each with hash, count and score.
+
+    `tokens` has hash, count and chance of the tokens in the training texts. In a state, a next
+    token's log10 chance is that in the state's suffix, plus the state's score, plus the score of the
+    run that both make up, if the tree has it.
+    """
+    texts = documents.where(training).select("text")
+    total = tokens.agg(F.sum("count")).first()[0] or 0
+    bits = min(29, max(20, total.bit_length()))
+    shorter = tokens.where(F.col("count") >= LEAST)
+    likely, runs, states = hash_bitmap(shorter, "hash", bits), [], []
+    for length in range(2, DEPTH + 2):
+        likely = hash_bitmap(
+            stored(recurring_runs(texts, length, likely, total), "recurring"), "hash", bits)
+        # The parts of a run occur at least as often as the run, so both joins find all of them.
+        counts = stored(
+            count_runs(texts, length, likely, total)
+            .join(shorter.select(F.col("hash").alias("context"), F.col("count").alias("total")),
+                  "context")
+            .join(shorter.select(F.col("hash").alias("suffix"), F.col("chance").alias("nearer")),
+                  "suffix").drop("suffix"), "runs")
+        rest = F.col("total") - F.sum("count")
+        gain = (F.sum(F.col("count") * F.log(F.col("count") / F.col("total") / F.col("nearer")))
+                + F.when(rest > 0, rest * F.log(
+                    rest / F.col("total") / F.greatest(F.lit(1e-12), 1 - F.sum("nearer")))).otherwise(0))
+        own = stored(counts.groupBy("context", "total").agg(
+            gain.alias("gain"), ((rest + DISCOUNT * F.count("*")) / F.col("total")).alias("left"))
+            .where(F.col("gain") >= DIVERGENCE).drop("gain"), "states")
+        below = F.col("left") * F.col("nearer")
+        chance = (F.col("count") - DISCOUNT) / F.col("total") + below
+        shorter = stored(counts.join(own.drop("total"), "context", "left").select(
+            "hash", "count", F.coalesce(chance, "nearer").alias("chance"),
+            F.log10(chance / below).alias("score")), "chances")
+        runs.append(shorter.where("score is not null").select("hash", "count", "score"))
+        states.append(own.select(F.col("context").alias("hash"), F.col("total").alias("count"),
+                                 F.log10("left").alias("score")))
+    return reduce(DataFrame.union, runs), reduce(DataFrame.union, states)
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -197,13 +225,24 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
         F.count_if(F.col("count") == 2)).first()
     total = total or 0
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
-    top = tokens.where("count > 0").orderBy(F.desc("count"), "hash").limit(SYMBOLS).collect()
-    symbols = np.sort(np.array([r.hash for r in top], np.int64).view(np.uint64))
-    tree = documents.sparkSession.sparkContext.broadcast(fit_tree(documents, training, symbols))
-
     share = F.when(F.col("count") > 0, F.col("count") - discount).otherwise(discount * max(1, kinds))
-    rated = tokens.select("hash", "count", F.log10((F.col("count") + 0.1) / (total + 0.1 * (kinds + 1)))
-                          .alias("base"), F.log10(share / max(1, total)).alias("score"))
+    tokens = tokens.withColumn("chance", share / max(1, total))
+    runs, states = fit_tree(documents, training, tokens.where("count > 0"))
+
+    # A run that is also a state has both scores wherever it occurs, as a token always follows it.
+    nothing = F.lit(0.0).alias("base")
+    rated = stored(
+        tokens.select("hash", "count", F.lit(1).alias("token"), F.col("count").alias("known"),
+                      F.log10((F.col("count") + 0.1) / (total + 0.1 * (kinds + 1))).alias("base"),
+                      F.log10("chance").alias("score"))
+        .union(runs.union(states).select("hash", "count", F.lit(0), F.lit(0), nothing, "score"))
+        .groupBy("hash").agg(F.max("count").alias("count"), F.max("token").alias("token"),
+                             (F.max("known") > 0).cast("long").alias("known"),
+                             F.sum("base").alias("base"), F.sum("score").alias("score")), "rated")
+    # Two bits for each run, from both halves of its hash, let fewer others through.
+    bitmap = hash_bitmap(rated.where("token = 0").select(
+        F.explode(F.array("hash", F.shiftleft("hash", 32))).alias("hash")), "hash",
+        min(29, max(20, total.bit_length())))
     sizes = rated.groupBy(F.floor(F.log2(F.col("count") + 1) * 8).alias("size")).count().collect()
     least, room = 10_000, FREQUENT_TOKENS
     for row in sorted(sizes, reverse=True):
@@ -212,30 +251,38 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
             break
         least = row["size"]
     often = F.floor(F.log2(F.col("count") + 1) * 8) >= least
-    top = rated.where(often).toArrow()
+    top = rated.where(often).select("hash", "known", "base", "score").toArrow()
     order = np.argsort(top["hash"].to_numpy())
     table = documents.sparkSession.sparkContext.broadcast(
-        [top[c].to_numpy()[order] for c in ("hash", "count", "base", "score")])
+        [bitmap, *(top[c].to_numpy()[order] for c in top.column_names)])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, bases, scores = table.value
+        likely, keys, known, bases, scores = table.value
         for batch in text_slices(batches):
-            _, starts, _, rows, hashes = _tokens(batch.column("text"))
-            ordered, packed = _contexts(rows, starts, hashes, symbols)
-            # What the longest state makes of each token, against the state without context.
-            gain = np.log10(tree.value.chance(packed) / tree.value.chance(packed, 0))
-            hashes = hashes.view(np.int64)
+            n = batch.num_rows
+            hashes, rows = _sequence(batch.column("text"))
+            # The end before each text is a context only.
+            own = np.diff(rows, prepend=-1) == 0
+            wanted, texts = [hashes[own]], [rows[own]]
+            for length in range(2, DEPTH + 2):
+                runs, whole = gram_hashes(hashes, rows, length)
+                whole &= in_bitmap(likely, runs) & in_bitmap(likely, runs << np.uint64(32))
+                wanted.append(runs[whole])
+                texts.append(rows[whole])
+            hashes, of = np.concatenate(wanted).view(np.int64), np.concatenate(texts)
+            # Sorted ones are looked up several times faster.
+            order = np.argsort(hashes)
+            hashes, of = hashes[order], of[order]
             at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
             found = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-            at, own = at[found], rows[found]
-            rare, of = hashes[~found], rows[~found]
-            order, n = np.argsort(of, kind="stable"), batch.num_rows
-            bounds = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=n))])
+            rare, where = hashes[~found], of[~found]
+            at, of = at[found], of[found]
+            order = np.argsort(where, kind="stable")
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(where, minlength=n))])
             yield pa.record_batch([
-                batch.column("doc_id"), pa.array(np.bincount(rows, minlength=n)),
-                pa.array(np.bincount(own, counts[at] > 0, n).astype(np.int64)),
-                pa.array(np.bincount(own, bases[at], n)),
-                pa.array(np.bincount(own, scores[at], n) + np.bincount(ordered, gain, n)),
+                batch.column("doc_id"), pa.array(np.bincount(texts[0], minlength=n)),
+                pa.array(np.bincount(of, known[at], n).astype(np.int64)),
+                pa.array(np.bincount(of, bases[at], n)), pa.array(np.bincount(of, scores[at], n)),
                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(rare[order]))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
@@ -244,7 +291,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
         look_up, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, "
                  "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "texts")
     rest = (texts.select("row", F.explode("rare").alias("hash")).join(rated.where(~often), "hash")
-            .groupBy("row").agg(F.sum((F.col("count") > 0).cast("long")).alias("more_known"),
+            .groupBy("row").agg(F.sum("known").alias("more_known"),
                                 F.sum("base").alias("more_base"), F.sum("score").alias("more")))
 
     def plus(one: str, two: str) -> Column:

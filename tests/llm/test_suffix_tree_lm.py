@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cardlens.llm import suffix_tree_lm
-from cardlens.llm.suffix_tree_lm import _tokens, fit_tree, score_texts
+from cardlens.llm.suffix_tree_lm import (
+    DEPTH, DISCOUNT, DIVERGENCE, LEAST, _tokens, count_tokens, fit_tree, score_texts)
+from cardlens.llm.textarrays import gram_hashes
 
 
 def tokens(text):
@@ -44,13 +46,81 @@ def test_next_tokens_are_a_distribution_and_follow_context(spark):
     rng = random.Random(1)
     text = lambda: " ".join(rng.choice(["a b", "c d", "e"]) for _ in range(30))
     frame = spark.createDataFrame([(text(),) for _ in range(200)], "text string")
-    names = np.sort(_tokens(pa.array(["a b c d e"]))[-1])
-    tree = fit_tree(frame, F.lit(True), names)
-    a, b, c = (int(np.searchsorted(names, _tokens(pa.array([x]))[-1][0])) + 3 for x in "abc")
-    for context in (0, a, c << 16 | a, 1, 7):
-        every = np.array([context << 16 | n for n in range(1, suffix_tree_lm.SYMBOLS + 3)], np.uint64)
-        assert abs(tree.chance(every).sum() - 1) < 0.01
-    assert tree.chance(np.array([a << 16 | b], np.uint64))[0] > 0.95
+    counted = count_tokens(frame, F.lit(True))
+    total = counted.agg(F.sum("count")).first()[0]
+    known = {r.hash: r.count_ / total for r in counted.withColumnRenamed("count", "count_").collect()}
+    runs, states = ({r.hash: r.score for r in part.collect()} for part in fit_tree(
+        frame, F.lit(True), counted.withColumn("chance", F.col("count") / total)))
+    names = dict(zip("abcde.", _tokens(pa.array(["a b c d e"]))[-1]))
+
+    def key(run):
+        hashes = np.array([names[x] for x in run], np.uint64)
+        own = hashes if len(run) == 1 else gram_hashes(hashes, np.zeros(len(run)), len(run))[0]
+        return int(own[:1].view(np.int64)[0])
+
+    def chance(context, token):
+        score = math.log10(known[key(token)])
+        for suffix in (context[i:] for i in range(len(context)) if key(context[i:]) in states):
+            score += states[key(suffix)] + runs.get(key(suffix + token), 0)
+        return 10 ** score
+
+    for context in ("", "a", "ab", "ca", ".", ".a", "bcd", "eee", "ace"):
+        assert abs(sum(chance(context, token) for token in names) - 1) < 1e-9
+    assert chance("a", "b") > 0.95
+
+
+def test_scores_are_those_of_a_tree_in_plain_python(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "FREQUENT_TOKENS", 100)
+    monkeypatch.setattr(suffix_tree_lm, "_GROUPED", 1_000)
+    rng = random.Random(4)
+    phrases = [" ".join(f"w{rng.randrange(3000)}" for _ in range(rng.randint(1, 6)))
+               for _ in range(800)]
+    rows = [(i, " ".join(phrases[int(800 * rng.random() ** 1.5)] for _ in range(rng.randint(0, 60))))
+            for i in range(500)]
+    rows += [(500, None), (501, "")] + [
+        (i, f"rare{i // 2} p b c x q b c y rare{i}") for i in range(502, 540)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.score for r in score_texts(frame, F.col("doc_id") % 5 != 0).collect()}
+
+    count = Counter()
+    for i, text in rows:
+        if i % 5:
+            row = [None, *tokens(text)]
+            count.update((x,) for x in row[1:])
+            count.update(tuple(row[j:j + n]) for n in range(2, DEPTH + 2)
+                         for j in range(len(row) - n + 1))
+    single = [n for run, n in count.items() if len(run) == 1]
+    total, once, twice = sum(single), single.count(1), single.count(2)
+    discount = min(0.9, max(0.1, once / (once + 2 * twice)))
+    followers, states = {}, {}
+    for run, n in count.items():
+        if len(run) > 1 and n >= LEAST:
+            followers.setdefault(run[:-1], []).append(run[-1])
+
+    def chance(context, token):
+        if not context:
+            return (count[token,] - discount if count[token,] else discount * len(single)) / total
+        below = chance(context[1:], token)
+        if context not in states:
+            return below
+        n = count[context + (token,)]
+        return (n - DISCOUNT if n >= LEAST else 0) / count[context] + states[context] * below
+
+    for context in sorted(followers, key=len):
+        seen = [(count[context + (t,)], chance(context[1:], t)) for t in followers[context]]
+        rest = count[context] - sum(n for n, _ in seen)
+        gain = sum(n * math.log(n / count[context] / p) for n, p in seen)
+        if rest:
+            gain += rest * math.log(rest / count[context] / (1 - sum(p for _, p in seen)))
+        if gain >= DIVERGENCE:
+            states[context] = (rest + DISCOUNT * len(seen)) / count[context]
+    assert len({len(context) for context in states}) == DEPTH
+    assert sum(len(context) == 1 for context in states) > 1000
+    for i, text in rows:
+        row = [None, *tokens(text)]
+        expect = sum(math.log10(chance(tuple(row[max(0, j - DEPTH):j]), row[j]))
+                     for j in range(1, len(row)))
+        assert math.isclose(got[i], expect, rel_tol=1e-9)
 
 
 def test_no_rows_and_no_training_rows(spark):
