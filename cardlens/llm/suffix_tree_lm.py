@@ -16,7 +16,7 @@ frequent ones, a bounded number, are sent to all tasks, and the others are joine
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.tables import hash_bitmap, in_bitmap, stored
 from cardlens.llm.textarrays import (
-    LOWER, NOT_BLANK, gram_hashes, prefix_sums, span_hashes, text_slices, utf8, word_spans)
+    LOWER, NOT_BLANK, gram_hashes, mix, prefix_sums, span_hashes, text_slices, utf8, word_spans)
 
 #: Tokens in the longest context.
 DEPTH = 3
@@ -79,93 +79,156 @@ def _sequence(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ordered, np.repeat(np.arange(texts), np.bincount(rows, minlength=texts) + 1)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], length: int, likely: np.ndarray,
-          by_parts: bool) -> Iterator[np.ndarray]:
-    """Hashes of runs, of each without its last token, and of each without its first, in three rows.
+def _texts_of(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For every token a number under 65,536 that its text's tokens alone decide."""
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    return (mix(np.add.reduceat(hashes, first)) >> np.uint64(48))[rows]
 
-    Only runs that the bitmap `likely` may hold, or both of whose parts it may hold.
-    """
-    found, size = [], 0
-    for batch in text_slices(batches):
-        hashes, rows = _sequence(batch.column("text"))
-        parts = hashes if length == 2 else gram_hashes(hashes, rows, length - 1)[0]
-        runs, whole = gram_hashes(hashes, rows, length)
-        if by_parts:
-            known = in_bitmap(likely, parts)
-            whole[:-1] &= known[:-1] & known[1:]
-        else:
-            whole &= in_bitmap(likely, runs)
-        at = np.flatnonzero(whole)
-        found.append(np.stack([runs[at], parts[at], parts[at + 1]][:1 if by_parts else 3]))
-        size += len(at)
-        if size >= _GATHERED:
-            yield np.concatenate(found, axis=1)
-            found, size = [], 0
-    if size:
-        yield np.concatenate(found, axis=1)
-
-
-def _by_hash(texts: DataFrame, tokens: int, columns: list[str], lists: Callable, whole: Callable,
-             schema: str) -> DataFrame:
-    """Sends arrays that `lists` makes of texts, sorted by the first one, to groups by its values.
-
-    `whole` makes rows of all arrays of a group. The groups grow in number with `tokens`, not in size.
-    """
-    groups = tokens // _GROUPED + 1
-    edges = np.array([(i << 64) // groups for i in range(groups)], np.uint64)
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for arrays in lists(batches):
-            bounds = np.append(np.searchsorted(arrays[0], edges), len(arrays[0])).astype(np.int32)
-            yield pa.record_batch([pa.array(np.arange(groups)), *(
-                pa.ListArray.from_arrays(bounds, pa.array(x.view(np.int64))) for x in arrays)],
-                ["group", *columns])
+def _places(runs: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Hashes of runs together with numbers of texts."""
+    return mix(runs + (texts << np.uint64(40)) + np.uint64(1))
 
-    def gather(rows: pa.Table) -> pa.Table:
-        return pa.table(whole(*(pc.list_flatten(rows[c]).to_numpy() for c in columns)))
 
-    return (texts.mapInArrow(spread, ", ".join(["group long", *(f"{c} array<long>" for c in columns)]))
-            .groupBy("group").applyInArrow(gather, schema))
+def _group_bits(tokens: int) -> int:
+    """Leading bits of a hash that number its group; groups grow in number, not in size."""
+    return max(1, (tokens // _GROUPED).bit_length())
 
 
-def recurring_runs(texts: DataFrame, length: int, parts: np.ndarray, tokens: int) -> DataFrame:
-    """Hashes of all runs of some length that occur LEAST times, given a bitmap of shorter ones.
+def _spread(arrays: list[np.ndarray], names: list[str], bits: int) -> pa.RecordBatch:
+    """A row of lists for each group of hashes, from arrays in the order of the first one, hashes."""
+    edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    bounds = pa.array(np.append(np.searchsorted(arrays[0], edges), len(arrays[0])), pa.int32())
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in
+             (arrays[0].view(np.int64), *arrays[1:])]
+    filled = np.flatnonzero(np.diff(bounds.to_numpy()))
+    return pa.record_batch([pa.array(np.arange(1 << bits)), *lists], ["group", *names]).take(
+        pa.array(filled))
 
-    `tokens` is the number of tokens in the texts.
+
+def count_runs(texts: DataFrame, length: int, parts: np.ndarray, tokens: int) -> DataFrame:
+    """hash and count of all runs of some length that occur LEAST times, and a place of each.
+
+    `parts` is a bitmap of the shorter runs that do, and `tokens` the number of tokens in the texts.
+    The place is the hash of the run and of one text that holds it.
     """
     likely = texts.sparkSession.sparkContext.broadcast(parts)
+    bits = _group_bits(tokens)
+
+    def counted(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        runs, holders = map(np.concatenate, zip(*found))
+        runs, first, counts = np.unique(runs, return_index=True, return_counts=True)
+        return _spread([runs, counts.astype(np.int32), holders[first].astype(np.int16)],
+                       ["hash", "count", "text"], bits)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in text_slices(batches):
+            hashes, rows = _sequence(batch.column("text"))
+            shorter = hashes if length == 2 else gram_hashes(hashes, rows, length - 1)[0]
+            runs, whole = gram_hashes(hashes, rows, length)
+            known = in_bitmap(likely.value, shorter)
+            whole[:-1] &= known[:-1] & known[1:]
+            found.append((runs[whole], _texts_of(hashes, rows)[whole]))
+            size += len(found[-1][0])
+            if size >= _GATHERED:
+                yield counted(found)
+                found, size = [], 0
+        if size:
+            yield counted(found)
+
+    def total(rows: pa.Table) -> pa.Table:
+        runs, counts, holders = (pc.list_flatten(rows[c]).to_numpy() for c in ("hash", "count", "text"))
+        found, first, which = np.unique(runs, return_index=True, return_inverse=True)
+        sums = np.bincount(which, counts, len(found)).astype(np.int64)
+        often = sums >= LEAST
+        places = _places(found.view(np.uint64), holders[first].astype(np.uint16).astype(np.uint64)).view(np.int64)
+        return pa.table({"hash": found[often], "count": sums[often], "place": places[often]})
 
-    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        for runs, in _runs(batches, length, likely.value, True):
-            found, counts = np.unique(runs, return_counts=True)
-            # LEAST copies are as good as more.
-            yield [np.repeat(found, np.minimum(counts, LEAST))]
+    return (texts.mapInArrow(spread, "group long, hash array<long>, count array<int>, text array<short>")
+            .groupBy("group").applyInArrow(total, "hash long, count long, place long"))
 
-    def recurring(runs: np.ndarray) -> dict[str, np.ndarray]:
-        found, counts = np.unique(runs, return_counts=True)
-        return {"hash": found[counts >= LEAST]}
 
-    return _by_hash(texts, tokens, ["hash"], lists, recurring, "hash long")
+def run_parts(texts: DataFrame, length: int, places: np.ndarray) -> DataFrame:
+    """hash, context and suffix of the runs whose places a bitmap holds, and of a few others.
 
+    As a place names one text, a run comes from few of the texts that hold it.
+    """
+    chosen = texts.sparkSession.sparkContext.broadcast(places)
 
-def count_runs(texts: DataFrame, length: int, recurring: np.ndarray, tokens: int) -> DataFrame:
-    """hash, context, suffix and count of the runs that occur LEAST times, given a bitmap of them."""
-    likely = texts.sparkSession.sparkContext.broadcast(recurring)
-    columns = ["hash", "context", "suffix", "count"]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            hashes, rows = _sequence(batch.column("text"))
+            shorter = hashes if length == 2 else gram_hashes(hashes, rows, length - 1)[0]
+            runs, whole = gram_hashes(hashes, rows, length)
+            at = np.flatnonzero(whole & in_bitmap(
+                chosen.value, _places(runs, _texts_of(hashes, rows))))
+            yield pa.record_batch([pa.array(x.view(np.int64)) for x in (
+                runs[at], shorter[at], shorter[at + 1])], ["hash", "context", "suffix"])
 
-    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        for runs in _runs(batches, length, likely.value, False):
-            found, first, counts = np.unique(runs[0], return_index=True, return_counts=True)
-            yield [found, runs[1][first], runs[2][first], counts]
+    return (texts.mapInArrow(run, "hash long, context long, suffix long")
+            .dropDuplicates(["hash"]))
 
-    def total(runs: np.ndarray, *others: np.ndarray) -> dict[str, np.ndarray]:
-        found, first, which = np.unique(runs, return_index=True, return_inverse=True)
-        sums = np.bincount(which, others[-1], len(found)).astype(np.int64)
-        often = sums >= LEAST
-        first = first[often]
-        return dict(zip(columns, [found[often], others[0][first], others[1][first], sums[often]]))
 
-    return _by_hash(texts, tokens, columns, lists, total, ", ".join(f"{c} long" for c in columns))
+def add_up(texts: DataFrame, rated: DataFrame, tokens: int) -> DataFrame:
+    """Sums of `known`, `base` and `score` over the hashes in `rare` of each text, by `row`.
+
+    `rated` has these figures of each hash, and `row` comes from `monotonically_increasing_id`.
+    Hashes and sums travel as lists: a group of hashes meets its own part of `rated`, and then the
+    texts of one partition meet their sums.
+    """
+    bits, figure = _group_bits(tokens // 4), {"known": np.int32, "base": float, "score": float}
+
+    def sums(at: np.ndarray, values: dict[str, np.ndarray]) -> tuple[np.ndarray, dict]:
+        found, which = np.unique(at, return_inverse=True)
+        return found, {c: np.bincount(which, values[c], len(found)).astype(kind)
+                       for c, kind in figure.items()}
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column("rare").flatten().to_numpy().view(np.uint64)
+            rows = np.repeat(batch.column("row").to_numpy(),
+                             pc.list_value_length(batch.column("rare")).to_numpy())
+            order = np.argsort(hashes)
+            hashes, rows = hashes[order], rows[order]
+            for part in np.unique(rows >> 33):
+                own = rows >> 33 == part
+                lists = _spread([hashes[own], (rows[own] - (part << 33)).astype(np.int32)],
+                                ["hash", "text"], bits)
+                yield lists.append_column("part", pa.array(np.full(len(lists), part)))
+
+    def meet(lists: pa.Table, figures: pa.Table) -> pa.Table:
+        figures = figures.sort_by("hash")
+        hashes, rows = (pc.list_flatten(lists[c]).to_numpy() for c in ("hash", "text"))
+        rows = rows + (np.repeat(lists["part"].to_numpy(),
+                                 pc.list_value_length(lists["hash"]).to_numpy()) << 33)
+        # The last key stands for none.
+        keys = np.append(figures["hash"].to_numpy(), 0)
+        at = np.searchsorted(keys[:-1], hashes)
+        same = (keys[at] == hashes) & (at < len(figures))
+        found, summed = sums(rows[same], {c: figures[c].to_numpy()[at[same]] for c in figure})
+        parts, first = np.unique(found >> 33, return_index=True)
+        bounds = pa.array(np.append(first, len(found)), pa.int32())
+        return pa.table({"part": parts} | {
+            c: pa.ListArray.from_arrays(bounds, pa.array(x)) for c, x in
+            {"text": (found & (1 << 33) - 1).astype(np.int32), **summed}.items()})
+
+    def total(lists: pa.Table) -> pa.Table:
+        texts, *values = (pc.list_flatten(lists[c]).to_numpy() for c in ("text", *figure))
+        found, summed = sums(texts.astype(np.int64), dict(zip(figure, values)))
+        return pa.table({"row": found + (lists["part"][0].as_py() << 33),
+                         "more_known": summed["known"].astype(np.int64),
+                         "more_base": summed["base"], "more": summed["score"]})
+
+    group = F.expr(f"shiftrightunsigned(hash, {64 - bits})").alias("group")
+    return (texts.select("row", "rare")
+            .mapInArrow(spread, "group long, hash array<long>, text array<int>, part long")
+            .groupBy("group")
+            .cogroup(rated.select(group, "hash", *figure).groupBy("group"))
+            .applyInArrow(meet, "part long, text array<int>, known array<int>, base array<double>, "
+                                "score array<double>")
+            .groupBy("part")
+            .applyInArrow(total, "row long, more_known long, more_base double, more double"))
 
 
 def fit_tree(documents: DataFrame, training: Column,
@@ -182,11 +245,12 @@ def fit_tree(documents: DataFrame, training: Column,
     shorter = tokens.where(F.col("count") >= LEAST)
     likely, runs, states = hash_bitmap(shorter, "hash", bits), [], []
     for length in range(2, DEPTH + 2):
-        likely = hash_bitmap(
-            stored(recurring_runs(texts, length, likely, total), "recurring"), "hash", bits)
+        counted = stored(count_runs(texts, length, likely, total), "counted")
+        likely = hash_bitmap(counted, "hash", bits)
         # The parts of a run occur at least as often as the run, so both joins find all of them.
         counts = stored(
-            count_runs(texts, length, likely, total)
+            counted.drop("place")
+            .join(run_parts(texts, length, hash_bitmap(counted, "place", bits)), "hash")
             .join(shorter.select(F.col("hash").alias("context"), F.col("count").alias("total")),
                   "context")
             .join(shorter.select(F.col("hash").alias("suffix"), F.col("chance").alias("nearer")),
@@ -290,9 +354,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     texts = stored(documents.select("doc_id", "text").mapInArrow(
         look_up, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, "
                  "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "texts")
-    rest = (texts.select("row", F.explode("rare").alias("hash")).join(rated.where(~often), "hash")
-            .groupBy("row").agg(F.sum("known").alias("more_known"),
-                                F.sum("base").alias("more_base"), F.sum("score").alias("more")))
+    rest = add_up(texts, rated.where(~often), total)
 
     def plus(one: str, two: str) -> Column:
         return (F.col(one) + F.coalesce(two, F.lit(0))).alias(one)

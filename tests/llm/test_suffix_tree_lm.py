@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm import suffix_tree_lm
 from cardlens.llm.suffix_tree_lm import (
-    DEPTH, DISCOUNT, DIVERGENCE, LEAST, _tokens, count_tokens, fit_tree, score_texts)
+    DEPTH, DISCOUNT, DIVERGENCE, LEAST, _tokens, add_up, count_tokens, fit_tree, score_texts)
 from cardlens.llm.textarrays import gram_hashes
 
 
@@ -123,6 +123,21 @@ def test_scores_are_those_of_a_tree_in_plain_python(spark, monkeypatch):
         assert math.isclose(got[i], expect, rel_tol=1e-9)
 
 
+def test_sums_of_rare_hashes_make_no_row_for_each_of_them(spark):
+    rng = random.Random(3)
+    figures = {rng.getrandbits(64) - 2**63: (i % 2, i / 8, -i / 4) for i in range(300)}
+    known = list(figures)
+    texts = [(part * 2**33 + i, [rng.choice(known) for _ in range(rng.randint(0, 90))] + [0] * (i % 2))
+             for part in (0, 1, 5) for i in range(50)]
+    rated = spark.createDataFrame([(h, *f) for h, f in figures.items()],
+                                  "hash long, known long, base double, score double")
+    added = add_up(spark.createDataFrame(texts, "row long, rare array<long>").repartition(2), rated, 1)
+    assert {r.row: tuple(r)[1:] for r in added.collect()} == {
+        row: tuple(map(sum, zip(*(figures[h] for h in rare if h)))) for row, rare in texts if any(rare)}
+    plan = added._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
+
+
 def test_no_rows_and_no_training_rows(spark):
     frame = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row, = score_texts(frame, F.lit(False)).collect()
