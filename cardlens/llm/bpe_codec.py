@@ -7,21 +7,21 @@ put together; the result is the same as for the whole word.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models
 
 from cardlens.llm.pieces import NOT_LATIN, PieceIds, latin_pattern, spelled
-from cardlens.llm.textarrays import text_slices
+from cardlens.llm.textarrays import release_memory, text_slices
 
-#: Words whose ids a worker remembers at a time.
-KNOWN_WORDS = 200_000
+#: Words whose ids a task remembers at a time.
+KNOWN_WORDS = 100_000
 
 
 class ForcedCutCodec:
@@ -78,12 +78,6 @@ class ForcedCutCodec:
         return " ".join(map(self._names.__getitem__, array("I", ids)))
 
 
-@lru_cache(maxsize=2)
-def codec(file_text: str) -> ForcedCutCodec:
-    """The codec of a file, built once in each worker."""
-    return ForcedCutCodec(file_text)
-
-
 def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """The `ids` (binary, little-endian unsigned 32-bit integers) and `decoded` text of every row.
 
@@ -95,12 +89,16 @@ def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
+        own = ForcedCutCodec(shared.value)
         for batch in text_slices(batches):
             ids = [own.encode(text or "") for text in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary()),
                                    pa.array(map(own.decode, ids), pa.string())],
                                   ["doc_id", "ids", "decoded"])
+        # The worker goes on with other steps, which need the codec's memory.
+        del own
+        gc.collect()
+        release_memory()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(

@@ -21,6 +21,15 @@ _GRAM = np.uint64(0xA0761D6478BD642F)
 _LAST = np.uint64(2**64 - 1)
 
 
+def release_memory() -> None:
+    """Gives memory that this process has freed back to the system.
+
+    Python workers outlive their tasks, and their allocators would keep it through all later steps.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most `limit` bytes of text, or of one longer text."""
@@ -33,6 +42,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+        release_memory()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

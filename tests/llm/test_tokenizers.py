@@ -1,10 +1,12 @@
 """Both tokenizer operators against the tokenizers library run over whole texts."""
 
+import gc
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -45,6 +47,18 @@ def test_codec_equals_library(documents, texts):
         assert got[i].decoded == library.decode(ids, skip_special_tokens=False), text
 
 
+def test_workers_keep_no_codec_after_their_task(spark, documents):
+    def count(batches):
+        gc.collect()
+        held = sum(type(x).__name__ == "ForcedCutCodec" for x in gc.get_objects())
+        yield from (pa.record_batch([pa.array([held])], ["held"]) for _ in batches)
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert encode_and_decode(documents, path).where("length(ids) > 0").count()
+    held = spark.range(0, 8, 1, 8).mapInArrow(count, "held long").collect()
+    assert [r.held for r in held] == [0] * 8
+
+
 def test_words_are_cut_where_no_token_reaches():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
         own = ForcedCutCodec(file.read())
